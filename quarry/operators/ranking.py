@@ -81,10 +81,12 @@ def with_group_position(
     """Add ``name``: the 0-based position of each row inside its ``group`` by ``order``."""
     gpos = "__quarry_gpos"
     numbered = with_global_position(df, [*group, *order], gpos, num_partitions)
-    starts = numbered.groupBy(*group).agg(F.min(gpos).alias("__quarry_start"))
-    joined = numbered.join(starts, [numbered[g].eqNullSafe(starts[g]) for g in group], "inner")
-    out = joined.select(
-        *[numbered[c] for c in numbered.columns if c != gpos],
+    keys = {g: f"__quarry_key_{i}" for i, g in enumerate(group)}
+    starts = numbered.groupBy(*[F.col(g).alias(k) for g, k in keys.items()]).agg(
+        F.min(gpos).alias("__quarry_start")
+    )
+    joined = numbered.join(starts, [F.col(g).eqNullSafe(F.col(k)) for g, k in keys.items()], "inner")
+    return joined.select(
+        *[c for c in numbered.columns if c != gpos],
         (F.col(gpos) - F.col("__quarry_start")).alias(name),
     )
-    return out

@@ -34,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     for key, value in conf.items():
         defaults[key.replace("__", ".")] = value
