@@ -111,7 +111,14 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        changed = nxt.join(e, ["g", "a", "b"], "left_anti").limit(1).count() + e.join(nxt, ["g", "a", "b"], "left_anti").limit(1).count()
+        old = e.withColumn("__old", F.lit(True))
+        new = nxt.withColumn("__new", F.lit(True))
+        changed = (
+            old.join(new, ["g", "a", "b"], "full_outer")
+            .where(F.col("__old").isNull() | F.col("__new").isNull())
+            .limit(1)
+            .count()
+        )
         e = nxt
         if changed == 0:
             break
