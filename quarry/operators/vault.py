@@ -10,25 +10,15 @@ column, so failures are rows, not exceptions.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import fernet
+from quarry.sources.tables import read_if_exists
 
 STATUSES = ["no_key", "no_document", "bad_token", "bad_signature", "bad_json", "ok"]
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path``, or an empty one of ``schema`` when nothing is stored there yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 def issue_keys(doc_ids: DataFrame, stored_keys: DataFrame, new_keys_path: str) -> DataFrame:
     """Issue a key for every id in ``doc_ids`` without one, store it, and return the new keys as stored.
 
