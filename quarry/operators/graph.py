@@ -83,7 +83,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     adj = _symmetric(e)
     mins = adj.groupBy("g", "u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
     out = adj.join(mins, ["g", "u"]).where(F.col("v") > F.col("u"))
-    return out.select("g", F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    # Repeated edges are harmless here: the small-star step that follows takes
+    # minima and removes repeats itself, so this saves a shuffle per round.
+    return out.select("g", F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -94,13 +96,27 @@ def _small_star(e: DataFrame) -> DataFrame:
     return leaves.unionByName(centres).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """Whether every component of ``e`` is a star around its smallest vertex.
+
+    Edges are stored as ``(a, b)`` with ``a > b``. The set is a star forest when
+    every leaf ``a`` has exactly one edge and no vertex is both a leaf and a
+    centre; such a set is a fixed point of both star steps.
+    """
+    roles = e.select("g", F.col("a").alias("v"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        e.select("g", F.col("b").alias("v"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    per_vertex = roles.groupBy("g", "v").agg(F.sum("leaf").alias("leaf"), F.sum("centre").alias("centre"))
+    bad = per_vertex.where((F.col("leaf") > 1) | ((F.col("leaf") > 0) & (F.col("centre") > 0)))
+    return bad.limit(1).count() == 0
+
+
 def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``graph_id, node_id, component`` for every edge endpoint; the label is the smallest id.
 
     Each round applies large-star then small-star to the edge set and
-    checkpoints it, cutting the lineage; the loop ends when a round leaves the
-    edge set unchanged, at which point every component is a star around its
-    smallest vertex.
+    checkpoints it, cutting the lineage; the loop ends as soon as every
+    component is a star around its smallest vertex.
     """
     checkpoint_dir(edges.sparkSession)
     e = (
@@ -110,18 +126,9 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .checkpoint(eager=True)
     )
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        old = e.withColumn("__old", F.lit(True))
-        new = nxt.withColumn("__new", F.lit(True))
-        changed = (
-            old.join(new, ["g", "a", "b"], "full_outer")
-            .where(F.col("__old").isNull() | F.col("__new").isNull())
-            .limit(1)
-            .count()
-        )
-        e = nxt
-        if changed == 0:
+        if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     adj = _symmetric(e)
