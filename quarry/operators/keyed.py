@@ -138,11 +138,16 @@ def fold_by_key(
         for pdf in batches:
             if pdf.empty:
                 continue
-            out = pdf.groupby(key, dropna=False, sort=False)[value].agg(fold).reset_index()
-            yield out.rename(columns={value: name})
+            folded = pdf.groupby(key, dropna=False, sort=False)[value].agg(fold)
+            keys = [None if pd.isna(k) else k for k in folded.index.tolist()]
+            values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in folded.tolist()]
+            yield pd.DataFrame({key: pd.Series(keys, dtype=object), name: pd.Series(values, dtype=object)})
 
     def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({key: [pdf[key].iloc[0]], name: [fold(pdf[name])]})
+        k = pdf[key].iloc[0]
+        return pd.DataFrame(
+            {key: pd.Series([None if pd.isna(k) else k], dtype=object), name: pd.Series([fold(pdf[name])], dtype=object)}
+        )
 
     partials = df.select(key, value).mapInPandas(partial, partial_schema)
     return partials.groupBy(key).applyInPandas(final, partial_schema)
