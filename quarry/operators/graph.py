@@ -216,31 +216,53 @@ def euler_walk(edge_rows: list[tuple[int, str, str]], start: str) -> list[tuple[
     return [(walk[i][1], walk[i - 1][0], walk[i][0]) for i in range(1, len(walk))]
 
 
-def _trail_of_graph(pdf: pd.DataFrame) -> pd.DataFrame:
-    gid = pdf["graph_id"].iloc[0]
-    rows = list(zip(pdf["edge_id"].astype("int64"), pdf["src"], pdf["dst"], strict=True))
+def _trail_rows(gid: str, rows: list[tuple[int, str, str]]) -> list[tuple]:
     deg: dict[str, int] = defaultdict(int)
     for _, s, d in rows:
         deg[s] += 1
         deg[d] += 1
     odd = sorted(v for v, k in deg.items() if k % 2 == 1)
     start = odd[0] if odd else min(rows)[1]
-    steps = euler_walk(rows, start)
-    return pd.DataFrame(
-        {
-            "graph_id": [gid] * len(steps),
-            "step": list(range(len(steps))),
-            "edge_id": [s[0] for s in steps],
-            "from_node": [s[1] for s in steps],
-            "to_node": [s[2] for s in steps],
-        }
-    )
+    return [(gid, i, eid, a, b) for i, (eid, a, b) in enumerate(euler_walk(rows, start))]
+
+
+def _trails_of_partition(batches):
+    """Walks for the graphs of one partition, whose rows arrive sorted by graph.
+
+    A graph's rows may span Arrow batches, so rows are gathered until the graph
+    id changes; only one graph's edges are held at a time.
+    """
+    current, rows, out = None, [], []
+
+    def flush():
+        if rows:
+            out.extend(_trail_rows(current, rows))
+
+    for pdf in batches:
+        for gid, eid, s, d in zip(pdf["graph_id"], pdf["edge_id"].astype("int64"), pdf["src"], pdf["dst"], strict=True):
+            if gid != current:
+                flush()
+                current, rows = gid, []
+            rows.append((int(eid), s, d))
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=TRAIL_SCHEMA.fieldNames())
+            out = []
+    flush()
+    if out:
+        yield pd.DataFrame(out, columns=TRAIL_SCHEMA.fieldNames())
 
 
 def euler_trails(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """One Euler walk per graph whose connected verdict is circuit or path and that has edges."""
+    """One Euler walk per graph whose connected verdict is circuit or path and that has edges.
+
+    Edges are hashed on the graph and sorted by graph inside each partition, and
+    each partition walks its graphs one after another in pandas.
+    """
     verdicts = euler_classification_connected(edges, nodes).where(F.col("verdict").isin("circuit", "path"))
     walkable = edges.join(verdicts.select("graph_id"), "graph_id", "left_semi")
-    return walkable.select("graph_id", "edge_id", "src", "dst").groupBy("graph_id").applyInPandas(
-        _trail_of_graph, TRAIL_SCHEMA
+    clustered = (
+        walkable.select("graph_id", "edge_id", "src", "dst")
+        .repartition("graph_id")
+        .sortWithinPartitions("graph_id", "edge_id")
     )
+    return clustered.mapInPandas(_trails_of_partition, TRAIL_SCHEMA)

@@ -119,35 +119,34 @@ def fold_by_key(
 
     Works like ``reduceByKey``: each input partition first folds its own rows
     per key in pandas (the map-side combine), so the shuffle carries one row per
-    key and partition; a grouped fold then combines those partial results. A
-    hot key therefore reaches the final step as at most one row per input
-    partition. Keys whose values are all null give a null result.
+    key and partition; after hashing on the key, each partition folds those
+    partial results once more. A hot key therefore reaches the final step as at
+    most one row per input partition. Keys whose values are all null give a
+    null result. Each step keeps one running value per key of its partition.
     """
     key_type = df.schema[key].dataType
-    partial_schema = T.StructType(
-        [T.StructField(key, key_type, True), T.StructField(name, value_type, True)]
-    )
-
-    def fold(series: pd.Series) -> object:
-        values = series.dropna()
-        if values.empty:
-            return None
-        return functools.reduce(fn, values.tolist())
-
-    def partial(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            folded = pdf.groupby(key, dropna=False, sort=False)[value].agg(fold)
-            keys = [None if pd.isna(k) else k for k in folded.index.tolist()]
-            values = [None if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in folded.tolist()]
-            yield pd.DataFrame({key: pd.Series(keys, dtype=object), name: pd.Series(values, dtype=object)})
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf[key].iloc[0]
-        return pd.DataFrame(
-            {key: pd.Series([None if pd.isna(k) else k], dtype=object), name: pd.Series([fold(pdf[name])], dtype=object)}
-        )
-
-    partials = df.select(key, value).mapInPandas(partial, partial_schema)
-    return partials.groupBy(key).applyInPandas(final, partial_schema)
+    schema = T.StructType([T.StructField(key, key_type, True), T.StructField(name, value_type, True)])
+
+    def fold_partition(column: str):
+        def run(batches):
+            acc: dict = {}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                for k, series in pdf.groupby(key, dropna=False, sort=False)[column]:
+                    k = None if pd.isna(k) else k
+                    values = series.dropna().tolist()
+                    if not values:
+                        acc.setdefault(k, None)
+                        continue
+                    folded = functools.reduce(fn, values)
+                    acc[k] = folded if acc.get(k) is None else fn(acc[k], folded)
+            if acc:
+                yield pd.DataFrame(
+                    {key: pd.Series(list(acc.keys()), dtype=object), name: pd.Series(list(acc.values()), dtype=object)}
+                )
+
+        return run
+
+    partials = df.select(key, value).mapInPandas(fold_partition(value), schema)
+    return partials.repartition(key).mapInPandas(fold_partition(name), schema)
