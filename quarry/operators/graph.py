@@ -111,20 +111,54 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``graph_id, node_id, component`` for every edge endpoint; the label is the smallest id.
+# Largest graph, in distinct non-loop edges, labelled inside a single task.
+LOCAL_GRAPH_MAX_EDGES = 200_000
 
-    Each round applies large-star then small-star to the edge set and
-    checkpoints it, cutting the lineage; the loop ends as soon as every
-    component is a star around its smallest vertex.
-    """
-    checkpoint_dir(edges.sparkSession)
-    e = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.col("graph_id").alias("g"), F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+_LABEL_SCHEMA = T.StructType(
+    [
+        T.StructField("graph_id", T.StringType(), False),
+        T.StructField("node_id", T.StringType(), False),
+        T.StructField("component", T.StringType(), False),
+    ]
+)
+
+
+def _labels_of_partition(batches):
+    """Union-find per graph over ``(g, a, b)`` rows sorted by graph; roots are the smallest ids."""
+    out: list[tuple[str, str, str]] = []
+    current, parent = None, {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def flush():
+        for v in parent:
+            out.append((current, v, find(v)))
+
+    for pdf in batches:
+        for g, a, b in zip(pdf["g"], pdf["a"], pdf["b"], strict=True):
+            if g != current:
+                flush()
+                current, parent = g, {}
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                lo, hi = (ra, rb) if ra < rb else (rb, ra)
+                parent[hi] = lo
+        if len(out) >= 10_000:
+            yield pd.DataFrame(out, columns=_LABEL_SCHEMA.fieldNames())
+            out = []
+    flush()
+    if out:
+        yield pd.DataFrame(out, columns=_LABEL_SCHEMA.fieldNames())
+
+
+def _star_contraction_labels(e: DataFrame, max_rounds: int) -> DataFrame:
+    e = e.checkpoint(eager=True)
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
@@ -137,23 +171,54 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def component_labels(
+    edges: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES, max_rounds: int = 100
+) -> DataFrame:
+    """``graph_id, node_id, component`` for every endpoint of a non-loop edge; the label is the smallest id.
+
+    Graphs with at most ``local_max_edges`` distinct edges are hashed to
+    partitions and labelled one after another by union-find inside the task,
+    holding one graph at a time. Larger graphs go through large-star /
+    small-star rounds, each checkpointed to cut the lineage, until every
+    component is a star around its smallest vertex. Both give the same labels.
+    """
+    checkpoint_dir(edges.sparkSession)
+    e = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.col("graph_id").alias("g"), F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .distinct()
+    )
+    sizes = e.groupBy("g").agg(F.count(F.lit(1)).alias("__quarry_m"))
+    sized = e.join(sizes, "g")
+    small = sized.where(F.col("__quarry_m") <= local_max_edges).drop("__quarry_m")
+    local = small.repartition("g").sortWithinPartitions("g").mapInPandas(_labels_of_partition, _LABEL_SCHEMA)
+    large = sized.where(F.col("__quarry_m") > local_max_edges).drop("__quarry_m")
+    if large.limit(1).count() == 0:
+        return local
+    return local.unionByName(_star_contraction_labels(large, max_rounds))
+
+
+def connected_components(
+    edges: DataFrame, nodes: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES
+) -> DataFrame:
     """``graph_id, node_id, component`` for every vertex; an unconnected vertex is its own component."""
-    labels = component_labels(edges)
+    labels = component_labels(edges, local_max_edges)
     verts = vertices(edges, nodes)
     return verts.join(labels, ["graph_id", "node_id"], "left").select(
         "graph_id", "node_id", F.coalesce("component", "node_id").alias("component")
     )
 
 
-def euler_classification_connected(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def euler_classification_connected(
+    edges: DataFrame, nodes: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES
+) -> DataFrame:
     """``graph_id, odd_count, edge_components, verdict`` also requiring connected edges.
 
     A graph without edges is a circuit; edges in more than one component give
     neither; otherwise the parity verdict holds.
     """
     deg = degrees(edges, nodes)
-    labels = component_labels(edges)
+    labels = component_labels(edges, local_max_edges)
     # Components holding an edge: those of non-loop edges, plus lone vertices whose only edges are self-loops.
     looped = deg.where(F.col("degree") > 0).join(labels, ["graph_id", "node_id"], "left").select(
         "graph_id", F.coalesce("component", "node_id").alias("component")

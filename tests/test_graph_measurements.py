@@ -61,6 +61,17 @@ def test_components_and_parallel_edges(spark):
     assert ks == [("A", "B", 0), ("A", "B", 1), ("A", "C", 0), ("A", "C", 1), ("A", "D", 0), ("B", "D", 0), ("C", "D", 0)]
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_local_and_distributed_components_agree(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    e = spark.read.parquet(f"{base}/graph_edges.parquet")
+    n = spark.read.parquet(f"{base}/graph_nodes.parquet")
+    local = graph.connected_components(e, n).collect()
+    distributed = graph.connected_components(e, n, local_max_edges=0).collect()
+    mixed = graph.connected_components(e, n, local_max_edges=20).collect()
+    assert Counter(local) == Counter(distributed) == Counter(mixed)
+
+
 def check_walks(walks, edges):
     by_graph = defaultdict(list)
     for r in walks:
