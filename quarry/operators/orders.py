@@ -159,6 +159,29 @@ def validate_orders(orders: DataFrame, key: str = "order_id") -> tuple[DataFrame
     return loaded, quarantine
 
 
+# Declared column types of the orders table; Spark enforces the VARCHAR lengths on insert.
+ORDERS_TABLE_COLUMNS = """
+    order_id BIGINT NOT NULL,
+    customer_id BIGINT NOT NULL,
+    order_date DATE NOT NULL,
+    amount_cents INT NOT NULL,
+    status VARCHAR(12) NOT NULL,
+    notes VARCHAR(100),
+    created_at TIMESTAMP_NTZ
+"""
+
+
+def create_orders_table(spark: SparkSession, name: str, path: str) -> None:
+    """Create the typed orders table ``name`` stored as Parquet at ``path``."""
+    spark.sql(f"CREATE TABLE {name} ({ORDERS_TABLE_COLUMNS}) USING parquet LOCATION '{path}'")
+
+
+def load_typed(loaded: DataFrame, name: str) -> DataFrame:
+    """Insert validated rows into the typed table ``name`` and return the table."""
+    loaded.select(*ORDER_COLUMNS).write.insertInto(name)
+    return loaded.sparkSession.table(name)
+
+
 def write_clustered(
     orders: DataFrame,
     path: str,

@@ -209,7 +209,10 @@ def order_load_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw orders that pass the table rules; quarantine the rest with a reason."""
     loaded, quarantine = orders.validate_orders(_orders(spark, base_dir))
     quarantine.write.mode("errorifexists").parquet(work_path(spark, "shop_orders_quarantine"))
-    return _write_version(loaded, "shop_orders_loaded")
+    path = work_path(spark, "shop_orders_typed")
+    name = "shop_orders_typed_" + path.rsplit("-", 1)[-1]
+    orders.create_orders_table(spark, name, path)
+    return orders.load_typed(loaded, name)
 
 
 ORDER_LOAD_VALIDATED_SQL = """
