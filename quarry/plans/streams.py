@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quarry.session import work_path
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import jobs
-from quarry.streaming.sinks import last_committed, read_appended, read_latest, version_path
+from quarry.streaming.sinks import read_appended, read_latest
 
 WORD_COUNTS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 KEYWORD_ROWS = T.StructType(
@@ -38,7 +38,7 @@ def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running word counts over ``text_lines`` read as a stream."""
     root, ckpt = work_path(spark, "word_counts"), work_path(spark, "word_counts_checkpoint")
     _run(jobs.word_count_stream(stream_table(spark, base_dir, "text_lines"), root, ckpt))
-    return read_latest(spark, root, WORD_COUNTS)
+    return read_latest(spark, root, WORD_COUNTS, ["word"])
 
 
 def person_weight_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def person_weight_summary_stream(spark: SparkSession, base_dir: str) -> DataFram
             T.StructField("max_weight", schema["value_as_number"].dataType),
         ]
     )
-    return read_latest(spark, root, out)
+    return read_latest(spark, root, out, ["person_id"])
 
 
 def order_changes_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def order_changes_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame
     root, ckpt = work_path(spark, "orders_live"), work_path(spark, "orders_live_checkpoint")
     orders = read_table(spark, base_dir, "shop_orders")
     _run(jobs.order_changes_stream(orders, stream_table(spark, base_dir, "order_changes"), root, ckpt))
-    return spark.read.parquet(version_path(f"{root}/table", last_committed(spark, f"{root}/table")))
+    return jobs.orders_table(spark, root)
 
 
 def hourly_change_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct changes per event-time hour and op from ``order_changes`` read as a stream."""
     root, ckpt = work_path(spark, "hourly_changes"), work_path(spark, "hourly_changes_checkpoint")
     _run(jobs.hourly_change_counts(stream_table(spark, base_dir, "order_changes"), root, ckpt))
-    return read_latest(spark, root, HOURLY_COUNTS)
+    return read_latest(spark, root, HOURLY_COUNTS, ["window_start", "op"])
 
 
 def medline_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

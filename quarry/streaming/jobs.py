@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import split_spaces
@@ -21,7 +22,7 @@ from quarry.operators.joins import broadcast_if_small
 from quarry.operators.measurements import BODY_WEIGHT, concept_ids
 from quarry.sources.medline import parse_records
 from quarry.sources.tables import read_if_exists
-from quarry.streaming.sinks import AppendSink, KeyedUpsertSink, _commit, last_committed, read_version, version_path
+from quarry.streaming.sinks import DELETED, AppendSink, KeyedUpsertSink, _commit, last_committed, read_latest, version_path
 
 
 def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
@@ -121,17 +122,20 @@ class ChangeFeedMerger:
     """``foreachBatch`` function applying change-feed micro-batches to the orders table.
 
     Every batch's valid changes are appended to a change log under
-    ``<root>/changes``; the orders the batch touches are then recomputed from
-    their base rows and their whole logged history, so a late change still
-    takes effect by ``changed_at`` and a redelivered one (same ``change_id``)
-    applies once. Untouched orders are carried over from the previous version.
+    ``<root>/changes``. The orders the batch touches are recomputed from their
+    base rows and their whole logged history, so a late change still takes
+    effect by ``changed_at`` and a redelivered one (same ``change_id``)
+    applies once. Only those orders are written: their new rows, and a
+    deletion marker for orders that no longer exist, are appended to the table
+    under ``<root>/table`` (merge-on-read, see
+    :class:`quarry.streaming.sinks.KeyedUpsertSink`), so a micro-batch writes
+    in proportion to the orders it touched.
     """
 
     def __init__(self, base: DataFrame, root: str):
         self.base = base
-        self.root = root
         self.log_root = f"{root}/changes"
-        self.table_root = f"{root}/table"
+        self.table = KeyedUpsertSink(f"{root}/table", ["order_id"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -142,30 +146,46 @@ class ChangeFeedMerger:
         touched = valid.select("order_id").distinct()
         history = log.join(touched, "order_id", "left_semi").dropDuplicates(["change_id"])
         fresh = ch.apply_changes(self.base.join(touched, "order_id", "left_semi"), history)
-        prev_id = last_committed(spark, self.table_root, before=batch_id)
-        schema = fresh.schema
-        if prev_id is None:
-            prev = self.base.withColumn("last_change_id", F.lit(None).cast("long"))
-        else:
-            prev = read_version(spark, self.table_root, prev_id, schema)
-        table = prev.join(touched, "order_id", "left_anti").unionByName(fresh)
-        table.write.mode("overwrite").parquet(version_path(self.table_root, batch_id))
-        _commit(spark, self.table_root, batch_id)
+        gone = touched.join(fresh.select("order_id"), "order_id", "left_anti")
+        marked = fresh.withColumn(DELETED, F.lit(False)).unionByName(
+            gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
+        )
+        self.table(marked, batch_id)
 
 
 def order_changes_stream(
     orders: DataFrame, feed: DataFrame, root: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Apply a change-feed stream to the orders table under ``root`` (table in ``<root>/table``).
+    """Apply a change-feed stream to the orders table under ``root``.
 
-    The resolved base rows are stored once under ``<root>/base`` (kept across
-    restarts), so micro-batches read them instead of re-aggregating the raw
-    orders each time.
+    The resolved base rows are stored once (kept across restarts) as both the
+    starting table and the rows touched orders are recomputed from. Read the
+    table with :func:`orders_table`.
     """
     spark = orders.sparkSession
-    base_root = f"{root}/base"
+    base_root = f"{root}/table/_base"
     if last_committed(spark, base_root) is None:
-        ch.resolve_base(orders).write.mode("overwrite").parquet(version_path(base_root, 0))
-        _commit(spark, base_root, 0)
-    base = spark.read.parquet(version_path(base_root, 0))
+        start = ch.resolve_base(orders).withColumn("last_change_id", F.lit(None).cast("long"))
+        start.withColumn(DELETED, F.lit(False)).write.mode("overwrite").parquet(version_path(base_root, -1))
+        _commit(spark, base_root, -1)
+    base = spark.read.parquet(version_path(base_root, -1)).drop("last_change_id", DELETED)
     return _start(feed, ChangeFeedMerger(base, root), checkpoint, "append", available_now)
+
+
+MERGED_ORDERS = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("amount_cents", T.IntegerType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("notes", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("last_change_id", T.LongType()),
+    ]
+)
+
+
+def orders_table(spark, root: str) -> DataFrame:
+    """The current orders table kept by :func:`order_changes_stream` under ``root``."""
+    return read_latest(spark, f"{root}/table", MERGED_ORDERS, ["order_id"])

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from quarry.operators import changes, keyed, measurements
 from quarry.plans import literature
 from quarry.streaming import jobs
-from quarry.streaming.sinks import KeyedUpsertSink, read_appended, read_latest
+from quarry.streaming.sinks import KeyedUpsertSink, compact, read_appended, read_latest
 from tests.conftest import multiset
 
 CHUNKS = 4
@@ -56,7 +56,7 @@ def test_word_counts_survive_restart(spark, data_root, dirs):
     stage(table, landing, "line_id", 2, CHUNKS)
     run(jobs.word_count_stream(stream_of(spark, table, landing), out, ckpt))
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    got = read_latest(spark, out, schema).collect()
+    got = read_latest(spark, out, schema, ["word"]).collect()
     want = keyed.word_counts(spark.read.parquet(table)).collect()
     assert multiset(got) == multiset(want)
 
@@ -71,7 +71,7 @@ def test_weight_summary_survives_restart(spark, data_root, dirs, folder):
     stage(table, landing, "recorded_at", 1, CHUNKS)
     run(jobs.weight_summary_stream(stream_of(spark, table, landing), concepts, out, ckpt))
     want = measurements.weight_summary(spark.read.parquet(table), concepts)
-    got = read_latest(spark, out, want.schema)
+    got = read_latest(spark, out, want.schema, ["person_id"])
     assert multiset(got.collect()) == multiset(want.collect())
 
 
@@ -84,9 +84,7 @@ def test_order_changes_survive_restart(spark, data_root, dirs):
     run(jobs.order_changes_stream(orders, stream_of(spark, table, landing), out, ckpt))
     stage(table, landing, "ingested_at", 2, CHUNKS)
     run(jobs.order_changes_stream(orders, stream_of(spark, table, landing), out, ckpt))
-    from quarry.streaming.sinks import last_committed, version_path
-
-    got = spark.read.parquet(version_path(f"{out}/table", last_committed(spark, f"{out}/table")))
+    got = jobs.orders_table(spark, out)
     want = changes.merge_changes(orders, spark.read.parquet(table))
     assert multiset(got.collect()) == multiset(want.collect())
 
@@ -99,7 +97,7 @@ def test_hourly_counts_within_bounds(spark, data_root, dirs):
     schema = T.StructType(
         [T.StructField("window_start", T.TimestampNTZType()), T.StructField("op", T.StringType()), T.StructField("n_changes", T.LongType())]
     )
-    got = {(r.window_start, r.op): r.n_changes for r in read_latest(spark, out, schema).collect()}
+    got = {(r.window_start, r.op): r.n_changes for r in read_latest(spark, out, schema, ["window_start", "op"]).collect()}
     feed = spark.read.parquet(table).where("changed_at IS NOT NULL")
     first_seen = feed.groupBy("change_id", "changed_at", F.lower("op").alias("op")).agg(F.min("ingested_at").alias("first"))
     bounds = first_seen.groupBy(F.date_trunc("hour", "changed_at").alias("w"), "op").agg(
@@ -125,13 +123,17 @@ def test_medline_ingest_survives_restart(spark, data_root, dirs):
     assert multiset(got.collect()) == multiset(want.collect())
 
 
-def test_upsert_sink_retry_is_idempotent(spark, tmp_path):
+def test_upsert_sink_retry_deletes_and_compaction(spark, tmp_path):
     root = str(tmp_path / "t")
     sink = KeyedUpsertSink(root, ["k"])
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    second = spark.createDataFrame([("b", 5), ("c", 3)], "k string, v long")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    first = spark.createDataFrame([("a", 1), ("b", 2), ("d", 4)], schema)
+    second = spark.createDataFrame([("b", 5), ("c", 3)], schema)
     sink(first, 0)
     sink(second, 1)
     sink(second, 1)  # the same batch delivered again after a failure
-    got = read_latest(spark, root, first.schema).collect()
-    assert multiset(got) == multiset([("a", 1), ("b", 5), ("c", 3)])
+    assert multiset(read_latest(spark, root, schema, ["k"]).collect()) == multiset([("a", 1), ("b", 5), ("c", 3), ("d", 4)])
+    assert compact(spark, root, schema, ["k"]) == 1
+    gone = spark.createDataFrame([("d", None, True), ("a", 9, False)], "k string, v long, __quarry_deleted boolean")
+    sink(gone, 2)
+    assert multiset(read_latest(spark, root, schema, ["k"]).collect()) == multiset([("a", 9), ("b", 5), ("c", 3)])
