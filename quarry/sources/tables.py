@@ -7,8 +7,6 @@ the Parquet scan for whatever the job selects afterwards.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,8 +32,8 @@ def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path.removeprefix("file:")
-    if local.startswith("/") and os.path.isfile(local):
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         # A single-file table: watch its folder, but only for that file name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
     return reader.parquet(path)
