@@ -20,7 +20,8 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
     """A session with the settings these jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time and splits skewed join partitions; timestamps are handled in UTC.
+    run time and splits skewed join partitions; timestamps are handled in UTC;
+    streaming state is kept in RocksDB.
     Extra settings are passed as keyword arguments with dots replaced by
     double underscores, e.g. ``spark__sql__shuffle__partitions="8"``.
     """
@@ -35,6 +36,11 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (de-duplication ids, running aggregates) lives on local disk
+        # in RocksDB rather than on the JVM heap, and is snapshotted to the checkpoint.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     for key, value in conf.items():
         defaults[key.replace("__", ".")] = value
