@@ -198,12 +198,12 @@ def write_clustered(
     value is also kept as a data column, so values that folder names cannot
     hold exactly (null, blank, tabs) read back unchanged.
     """
-    spark = orders.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_col = f"{partition_by}_part"
     keyed = orders.withColumn(part_col, F.col(partition_by))
     order = [part_col, *cluster_by]
-    laid_out = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without a fixed count, adaptive execution sizes the ranges towards its advisory partition size.
+    ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)
+    laid_out = ranged.sortWithinPartitions(*order)
     laid_out.write.mode("errorifexists").partitionBy(part_col).parquet(path)
 
 

@@ -4,7 +4,8 @@ A window with an ``orderBy`` and no ``partitionBy`` moves every row to a single
 partition. These helpers number rows the scalable way instead:
 
 1. range-partition the rows on the sort key (Spark samples the key to pick
-   balanced bounds) and sort each partition locally;
+   balanced bounds; adaptive execution may merge neighbouring ranges) and
+   sort each partition locally;
 2. tag each row with its partition index and its position inside the
    partition, then checkpoint so that both stay fixed however often the result
    is read and whichever executor recomputes it;
@@ -50,11 +51,12 @@ def with_global_position(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _as_columns(order)
+    # Without a fixed count, adaptive execution sizes the range partitions; it only
+    # merges neighbouring ranges, so partition order still follows the sort order.
+    ranged = df.repartitionByRange(num_partitions, *cols) if num_partitions else df.repartitionByRange(*cols)
     tagged = (
-        df.repartitionByRange(n, *cols)
-        .sortWithinPartitions(*cols)
+        ranged.sortWithinPartitions(*cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)
