@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ranking import with_global_position
+
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "amount_cents", "status", "notes", "created_at"]
 OPS = ["update", "delete", "insert"]
 
@@ -124,53 +126,133 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(resolve_base(orders), valid_changes(changes))
 
 
-def status_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """``order_id, seq, status, valid_from, valid_to, change_id, op`` for every status an order held.
-
-    The base row opens the history at ``created_at``; every applied change
-    that leaves the order existing adds a row with the status after it, and a
-    delete closes the order with a null status. ``valid_to`` is the next row's
-    ``valid_from`` (null for the current row). Rows come in the order the
-    changes apply; this sorts each order's changes, which is inherent to a
-    history.
-    """
+def _history_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
     base = resolve_base(orders).select(
         "order_id",
         F.lit(None).cast("long").alias("change_id"),
         F.lit("base").alias("op"),
         "status",
-        "amount_cents",
         F.col("created_at").alias("changed_at"),
     )
-    events = base.unionByName(valid_changes(changes).select(base.columns))
-    # The base row comes first whatever its time: the merge treats it as the starting state.
-    order = [(F.col("op") != "base").asc(), F.col("changed_at").asc(), F.col("change_id").asc_nulls_first()]
-    w = Window.partitionBy("order_id").orderBy(*order)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    # Existence before each event: set by the last base row, insert or delete before it.
+    return base.unionByName(valid_changes(changes).select(base.columns))
+
+
+def _compose_carries(summaries: list) -> list[tuple]:
+    """State entering each chunk of each order that spans chunks, from per-chunk summaries.
+
+    Runs on the driver over at most about twice the number of chunks rows.
+    """
+    by_order: dict = {}
+    for r in summaries:
+        by_order.setdefault(r.order_id, []).append(r)
+    out = []
+    for order_id, rows in by_order.items():
+        rows.sort(key=lambda r: r.chunk)
+        exists, status, offset = False, None, 0
+        carries = []
+        for r in rows:
+            carries.append((r, exists, status, offset))
+            offset += r.n_fixed + (r.n_prefix if exists else 0)
+            last = r.last_status
+            if r.last_del is not None:
+                start = r.after_del
+            elif exists:
+                start = None
+            else:
+                start = r.first_creation
+            if r.last_del is not None or not exists:
+                if start is None:
+                    exists, status = False, None
+                else:
+                    exists = True
+                    status = last.status if last is not None and last.pos > start.pos else start.status
+            elif last is not None:
+                status = last.status
+        following = None
+        for r, exists_in, status_in, offset_in in reversed(carries):
+            out.append((order_id, r.chunk, exists_in, status_in, offset_in, following))
+            first = r.first_event if exists_in else r.first_creation
+            if first is not None:
+                following = first.changed_at
+    return out
+
+
+def status_history(orders: DataFrame, changes: DataFrame, chunks: int | None = None) -> DataFrame:
+    """``order_id, seq, status, valid_from, valid_to, change_id, op`` for every status an order held.
+
+    The base row opens the history; every applied change adds a row with the
+    status after it, and a delete closes the order with a null status (an
+    update or delete of an absent order is not applied). ``valid_to`` is the
+    next row's ``valid_from``, null for the current row. The base row comes
+    first whatever its time, as the merge treats it as the starting state.
+
+    An order's events form one ordered sequence, and one order may hold a large
+    share of all changes. So events are numbered in one total order (range
+    partitioned, see :mod:`quarry.operators.ranking`) and cut into ``chunks``
+    contiguous chunks of equal size; the window steps run per order and chunk,
+    never over a whole order. Only orders crossing a chunk boundary (at most
+    one per boundary) need the state entering each chunk; it is composed on the
+    driver from one summary row per such order and chunk, a table bounded by
+    twice the chunk count, and joined back by broadcast.
+    """
+    spark = orders.sparkSession
+    events = _history_events(orders, changes)
+    order = [F.col("order_id"), (F.col("op") != "base"), F.col("changed_at"), F.col("change_id").asc_nulls_first()]
+    numbered = with_global_position(events, order, "pos")
+    total = numbered.count()
+    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = max(1, -(-total // max(1, n_chunks)))
+    ev = numbered.withColumn("chunk", F.floor(F.col("pos") / size).cast("long"))
+
+    w = Window.partitionBy("order_id", "chunk").orderBy("pos")
     marker = F.when(F.col("op").isin("base", "insert"), F.lit(1)).when(F.col("op") == "delete", F.lit(0))
-    exists_before = F.coalesce(F.last(marker, ignorenulls=True).over(before), F.lit(0)) == 1
-    ev = events.withColumn("exists_before", exists_before)
-    applied = (F.col("op").isin("base", "insert")) | (F.col("exists_before") & F.col("op").isin("update", "delete"))
+    ev = ev.withColumn("m_before", F.last(marker, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    ev = ev.withColumn(
+        "last_del", F.max(F.when(F.col("op") == "delete", F.col("pos"))).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    )
+
+    spans = ev.groupBy("order_id").agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).where(F.col("lo") < F.col("hi"))
+    # At most one order crosses each chunk boundary, so this side is bounded by the chunk count.
+    spanning = ev.join(F.broadcast(spans.select("order_id")), "order_id", "left_semi")
+    creates = F.col("op").isin("insert", "base")
+    at = F.struct(F.col("pos").alias("pos"), F.col("status").alias("status"), F.col("changed_at").alias("changed_at"))
+    summaries = spanning.groupBy("order_id", "chunk").agg(
+        F.max("last_del").alias("last_del"),
+        F.min(F.when(creates & (F.col("last_del").isNull() | (F.col("pos") > F.col("last_del"))), at)).alias("after_del"),
+        F.min(F.when(creates, at)).alias("first_creation"),
+        F.max(F.when(F.col("op").isin("insert", "update", "base") & F.col("status").isNotNull(), at)).alias("last_status"),
+        F.min(at).alias("first_event"),
+        F.count_if(creates | (F.col("op").isin("update", "delete") & (F.col("m_before") == 1))).alias("n_fixed"),
+        F.count_if(F.col("op").isin("update", "delete") & F.col("m_before").isNull()).alias("n_prefix"),
+    ).collect()
+    carry_schema = (
+        "order_id long, chunk long, exists_in boolean, status_in string, seq_offset long, next_after timestamp_ntz"
+    )
+    carries = spark.createDataFrame(_compose_carries(summaries), carry_schema)
+    ev = ev.join(F.broadcast(carries), ["order_id", "chunk"], "left")
+
+    exists_before = F.when(F.col("m_before").isNotNull(), F.col("m_before") == 1).otherwise(
+        F.coalesce(F.col("exists_in"), F.lit(False))
+    )
+    ev = ev.withColumn("exists_before", exists_before)
+    applied = F.col("op").isin("base", "insert") | (F.col("exists_before") & F.col("op").isin("update", "delete"))
     ev = ev.where(applied)
-    # A segment starts at every creation or delete; statuses carry forward inside a segment.
-    starts = F.col("op").isin("base", "delete") | ((F.col("op") == "insert") & ~F.col("exists_before"))
+    creation = (F.col("op") == "base") | ((F.col("op") == "insert") & ~F.col("exists_before"))
+    starts = creation | (F.col("op") == "delete")
     ev = ev.withColumn("segment", F.sum(F.when(starts, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    seg_w = Window.partitionBy("order_id", "segment").orderBy(*order)
-    creation = F.col("op").isin("base") | ((F.col("op") == "insert") & ~F.col("exists_before"))
-    status_now = F.when(F.col("op") == "delete", F.lit(None).cast("string")).otherwise(
-        F.last(F.when(creation | F.col("status").isNotNull(), F.struct(F.col("status").alias("s"))), ignorenulls=True)
-        .over(seg_w.rowsBetween(Window.unboundedPreceding, 0))
-        .getField("s")
+    seg_w = Window.partitionBy("order_id", "chunk", "segment").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    latest = F.last(F.when(creation | F.col("status").isNotNull(), F.struct(F.col("status").alias("s"))), ignorenulls=True).over(seg_w)
+    status_after = (
+        F.when(F.col("op") == "delete", F.lit(None).cast("string"))
+        .when(latest.isNotNull(), latest.getField("s"))
+        .otherwise(F.col("status_in"))
     )
-    ev = ev.withColumn("status_after", status_now)
-    hist = ev.select(
+    return ev.select(
         "order_id",
-        F.row_number().over(w).alias("seq"),
-        F.col("status_after").alias("status"),
+        (F.coalesce(F.col("seq_offset"), F.lit(0)) + F.row_number().over(w)).cast("int").alias("seq"),
+        status_after.alias("status"),
         F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(w).alias("valid_to"),
+        F.coalesce(F.lead("changed_at").over(w), F.col("next_after")).alias("valid_to"),
         "change_id",
         "op",
     )
-    return hist

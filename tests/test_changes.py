@@ -124,3 +124,48 @@ def test_lookups_match_sql(spark, data_root, folder):
     assert multiset(plans.customer_change_activity(spark, base).collect()) == multiset(
         con.execute(plans.CUSTOMER_CHANGE_ACTIVITY_SQL).fetchall()
     )
+
+
+def python_history(orders, feed):
+    base = python_base(orders)
+    events: dict = {}
+    for oid, row in base.items():
+        events.setdefault(oid, []).append((0, row["created_at"], -1, "base", row["status"]))
+    seen = {}
+    for c in feed:
+        op = (c["op"] or "").lower()
+        if c["changed_at"] is None or op not in ("update", "insert", "delete"):
+            continue
+        seen.setdefault(c["change_id"], (c["order_id"], (1, c["changed_at"], c["change_id"], op, c["status"])))
+    for oid, e in seen.values():
+        events.setdefault(oid, []).append(e)
+    out = []
+    for oid, evs in events.items():
+        evs.sort(key=lambda e: e[:3])
+        exists, status, rows = False, None, []
+        for _, t, cid, op, st in evs:
+            if op in ("base", "insert") and not exists:
+                exists, status = True, st
+            elif op in ("insert", "update") and exists:
+                status = st if st is not None else status
+            elif op == "delete" and exists:
+                exists, status = False, None
+            else:
+                continue
+            rows.append([oid, len(rows) + 1, status, t, None, None if cid == -1 else cid, op])
+        for a, b in zip(rows, rows[1:], strict=False):
+            a[4] = b[3]
+        out += [tuple(r) for r in rows]
+    return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("chunks", [None, 3, 997])
+def test_history_matches_python(spark, data_root, folder, chunks):
+    base = f"{data_root}/{folder}"
+    orders = pq.read_table(f"{base}/shop_orders.parquet").to_pylist()
+    feed = pq.read_table(f"{base}/order_changes.parquet").to_pylist()
+    o = spark.read.parquet(f"{base}/shop_orders.parquet")
+    f = spark.read.parquet(f"{base}/order_changes.parquet")
+    got = changes.status_history(o, f, chunks).collect()
+    assert multiset(got) == multiset(python_history(orders, feed))
