@@ -107,6 +107,10 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "label", name: str
     return functools.reduce(DataFrame.unionByName, parts)
 
 
+# Most keys a map-side fold holds before handing its partial results on.
+FOLD_MAX_KEYS = 100_000
+
+
 def fold_by_key(
     df: DataFrame,
     key: str,
@@ -114,39 +118,66 @@ def fold_by_key(
     fn: Callable[[object, object], object],
     value_type: T.DataType,
     name: str = "folded",
+    max_keys: int = FOLD_MAX_KEYS,
 ) -> DataFrame:
     """Fold the non-null ``value`` of each ``key`` with an associative, commutative ``fn``.
 
-    Works like ``reduceByKey``: each input partition first folds its own rows
-    per key in pandas (the map-side combine), so the shuffle carries one row per
-    key and partition; after hashing on the key, each partition folds those
-    partial results once more. A hot key therefore reaches the final step as at
-    most one row per input partition. Keys whose values are all null give a
-    null result. Each step keeps one running value per key of its partition.
+    Works like ``reduceByKey``. Each input partition first folds its own rows
+    per key in pandas (the map-side combine), holding at most ``max_keys``
+    running values and passing them on when full, so the shuffle carries about
+    one row per key and partition. The partial results are then hashed on the
+    key and sorted, and each partition folds them key by key, holding one key
+    at a time (the sort spills to disk when needed). A hot key therefore
+    reaches the final step as a handful of rows per input partition. Keys whose
+    values are all null give a null result.
     """
     key_type = df.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type, True), T.StructField(name, value_type, True)])
 
-    def fold_partition(column: str):
-        def run(batches):
-            acc: dict = {}
-            for pdf in batches:
-                if pdf.empty:
+    def combine(a, b):
+        if a is None:
+            return b
+        return a if b is None else fn(a, b)
+
+    def frame(keys: list, values: list) -> pd.DataFrame:
+        return pd.DataFrame({key: pd.Series(keys, dtype=object), name: pd.Series(values, dtype=object)})
+
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for k, series in pdf.groupby(key, dropna=False, sort=False)[value]:
+                k = None if pd.isna(k) else k
+                values = series.dropna().tolist()
+                folded = functools.reduce(fn, values) if values else None
+                acc[k] = combine(acc.get(k), folded)
+            if len(acc) >= max_keys:
+                yield frame(list(acc.keys()), list(acc.values()))
+                acc = {}
+        if acc:
+            yield frame(list(acc.keys()), list(acc.values()))
+
+    def final(batches):
+        keys, values = [], []
+        current, value_now, started = None, None, False
+        for pdf in batches:
+            for k, v in zip(pdf[key], pdf[name], strict=True):
+                k = None if pd.isna(k) else k
+                v = None if v is None or (isinstance(v, float) and pd.isna(v)) else v
+                if started and k == current:
+                    value_now = combine(value_now, v)
                     continue
-                for k, series in pdf.groupby(key, dropna=False, sort=False)[column]:
-                    k = None if pd.isna(k) else k
-                    values = series.dropna().tolist()
-                    if not values:
-                        acc.setdefault(k, None)
-                        continue
-                    folded = functools.reduce(fn, values)
-                    acc[k] = folded if acc.get(k) is None else fn(acc[k], folded)
-            if acc:
-                yield pd.DataFrame(
-                    {key: pd.Series(list(acc.keys()), dtype=object), name: pd.Series(list(acc.values()), dtype=object)}
-                )
-
-        return run
-
-    partials = df.select(key, value).mapInPandas(fold_partition(value), schema)
-    return partials.repartition(key).mapInPandas(fold_partition(name), schema)
+                if started:
+                    keys.append(current)
+                    values.append(value_now)
+                current, value_now, started = k, v, True
+            if len(keys) >= 10_000:
+                yield frame(keys, values)
+                keys, values = [], []
+        if started:
+            keys.append(current)
+            values.append(value_now)
+        if keys:
+            yield frame(keys, values)
+
+    partials = df.select(key, value).mapInPandas(partial, schema)
+    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)
