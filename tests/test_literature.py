@@ -235,3 +235,16 @@ def test_batches_of_250_ids(spark):
         (r["count"] for r in lit.id_batches(df, 100).groupBy("batch_no").count().collect()), reverse=True
     )
     assert sizes == [100, 100, 50]
+
+
+def test_medline_files_split_on_blank_lines(spark, tmp_path):
+    # Invented export file with two records separated by a blank line.
+    text = "PMID- 1\nTI  - First title\n      continued\nOT  - graph database\n\nPMID- 2\nTI  - Second\n"
+    path = tmp_path / "export.txt"
+    path.write_text(text, encoding="utf-8")
+    from quarry.sources.medline import read_medline_files
+
+    rows = {r.pmid: r for r in parse_records(read_medline_files(spark, str(path)), "medline", ["record_file"]).collect()}
+    assert set(rows) == {"1", "2"}
+    assert rows["1"].title == "First title continued" and rows["1"].keywords == ["graph database"]
+    assert rows["2"].keywords == []
