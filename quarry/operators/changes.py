@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import with_global_position
+from quarry.operators.ranking import number_rows
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "amount_cents", "status", "notes", "created_at"]
 OPS = ["update", "delete", "insert"]
@@ -198,8 +198,7 @@ def status_history(orders: DataFrame, changes: DataFrame, chunks: int | None = N
     spark = orders.sparkSession
     events = _history_events(orders, changes)
     order = [F.col("order_id"), (F.col("op") != "base"), F.col("changed_at"), F.col("change_id").asc_nulls_first()]
-    numbered = with_global_position(events, order, "pos")
-    total = numbered.count()
+    numbered, total = number_rows(events, order, "pos")
     n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = max(1, -(-total // max(1, n_chunks)))
     ev = numbered.withColumn("chunk", F.floor(F.col("pos") / size).cast("long"))

@@ -49,6 +49,16 @@ def with_global_position(
     repeatable; rows that tie on every sort column get adjacent positions in an
     unspecified order. The returned DataFrame reads from a checkpoint.
     """
+    return number_rows(df, order, name, num_partitions)[0]
+
+
+def number_rows(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "position",
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`with_global_position` and the number of rows, known from the partition counts."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     cols = _as_columns(order)
@@ -70,7 +80,7 @@ def with_global_position(
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the row's index inside its partition in the lower 33 bits.
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return tagged.withColumn(name, offset + local).drop(_PID, _MID)
+    return tagged.withColumn(name, offset + local).drop(_PID, _MID), sum(sizes)
 
 
 def with_group_position(
