@@ -79,28 +79,35 @@ def hourly_change_counts(
     it ahead of the feed and make punctual changes look late; the counts still
     fall into the hour of ``changed_at``. Redeliveries repeat ``change_id`` and
     are dropped while the watermark still holds the first delivery. The
-    de-duplication state is released behind the watermark; the window counts
-    are one small row per hour and op.
+    de-duplication state is released behind the watermark; the hourly counts
+    are one small state row per hour and op.
     """
-    # Watermarks need time-zone-aware timestamps; wall-clock times convert through the
-    # session time zone and back, which is exact for UTC sessions (see build_session).
     ntz = feed.schema["changed_at"].dataType.typeName() == "timestamp_ntz"
 
-    def aware(c: str):
-        return F.col(c).cast("timestamp") if ntz else F.col(c)
+    def instant(c: str):
+        # Watermarks need time-zone-aware timestamps: read wall-clock times as UTC,
+        # whatever the session time zone, so no local clock change can shift them.
+        if not ntz:
+            return F.col(c)
+        col = F.col(c)
+        return F.make_timestamp(
+            F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col),
+            F.date_part(F.lit("SECOND"), col), F.lit("UTC"),
+        )
 
     timed = (
         feed.where(F.col("changed_at").isNotNull())
-        .withColumn("event_time", aware("changed_at"))
-        .withColumn("watermark_time", F.least(aware("changed_at"), aware("ingested_at")))
+        .withColumn("watermark_time", F.least(instant("changed_at"), instant("ingested_at")))
         .withWatermark("watermark_time", delay)
     )
     unique = timed.dropDuplicatesWithinWatermark(["change_id"])
-    counts = unique.groupBy(F.window("event_time", "1 hour").alias("w"), F.lower("op").alias("op")).agg(
-        F.count(F.lit(1)).alias("n_changes")
+    c = F.col("changed_at")
+    hour = (
+        F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+        if ntz
+        else F.window("changed_at", "1 hour").getField("start")
     )
-    start = F.col("w.start").cast("timestamp_ntz") if ntz else F.col("w.start")
-    out = counts.select(start.alias("window_start"), "op", "n_changes")
+    out = unique.groupBy(hour.alias("window_start"), F.lower("op").alias("op")).agg(F.count(F.lit(1)).alias("n_changes"))
     return _start(out, KeyedUpsertSink(table_root, ["window_start", "op"]), checkpoint, "update", available_now)
 
 
