@@ -9,6 +9,7 @@ import io
 import pytest
 
 from quarry.plans import literature, measurements, orders, vault, words
+from tests.conftest import multiset
 
 
 def plan_text(df) -> str:
@@ -69,7 +70,7 @@ def test_results_do_not_depend_on_partitioning(spark, base, job):
         results = []
         for n in ("3", "17"):
             spark.conf.set("spark.sql.shuffle.partitions", n)
-            results.append(sorted(tuple(r) for r in job(spark, base).collect()))
+            results.append(multiset(job(spark, base).collect()))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
