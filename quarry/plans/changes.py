@@ -28,9 +28,13 @@ def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def changed_orders_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored order rows, repeats kept, of every order the change feed touches."""
+    """Stored order rows, repeats kept, of every order the change feed touches.
+
+    The feed's order ids are de-duplicated first (combined map-side), so an
+    order with very many changes adds one row to the join, not all of them.
+    """
     orders, feed = _inputs(spark, base_dir)
-    return orders.join(feed.select("order_id"), "order_id", "left_semi")
+    return orders.join(feed.select("order_id").distinct(), "order_id", "left_semi")
 
 
 CHANGED_ORDERS_LOOKUP_SQL = "SELECT * FROM shop_orders WHERE order_id IN (SELECT order_id FROM order_changes)"
