@@ -27,8 +27,9 @@ def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "
 
     kept: ``id_col, pmid, ot``. PMID: a string trimmed of white space or a
     number's digits; a missing, null or blank PMID drops the line. OT: an array
-    kept as is, a single string as a one-element array, missing or null as
-    an empty array.
+    kept as is (elements that are not strings become their JSON text, nulls
+    stay null), a single value as a one-element array, missing or null as an
+    empty array.
 
     rejects: ``id_col, json, reason`` with reason ``invalid_json`` (unparsable,
     or a key repeated in one object), ``not_object`` or ``missing_pmid``.
