@@ -157,7 +157,7 @@ def hit_count(hits: DataFrame, phrase: str, year: int) -> DataFrame:
 def id_batches(records: DataFrame, size: int = 100) -> DataFrame:
     """``pmid, batch_no``: distinct PMIDs in numeric order, ``size`` per batch."""
     ids = records.where(F.col("pmid").isNotNull()).select("pmid").distinct()
-    numeric = F.col("pmid").cast("decimal(38,0)")
+    numeric = F.col("pmid").try_cast("decimal(38,0)")  # ids that are not numbers sort last, by text
     numbered = with_global_position(ids, [numeric.asc_nulls_last(), F.col("pmid").asc()], "__quarry_pos")
     return numbered.select("pmid", F.floor(F.col("__quarry_pos") / size).cast("long").alias("batch_no"))
 
