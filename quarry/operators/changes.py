@@ -19,6 +19,10 @@ These are ``max``/``min`` aggregates over ``struct(changed_at, change_id, ...)``
 in two passes joined on ``order_id``. Aggregates combine map-side and the joins
 are split by adaptive execution when one order holds a large share of the
 changes, so a hot order never lands whole in one task.
+
+The status history needs every intermediate state, so it does sort: events
+are numbered in one total order, cut into equal chunks, and the window steps
+run per order and chunk (see :func:`status_history`).
 """
 
 from __future__ import annotations
