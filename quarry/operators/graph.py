@@ -317,17 +317,31 @@ def _trails_of_partition(batches):
         yield pd.DataFrame(out, columns=TRAIL_SCHEMA.fieldNames())
 
 
-def euler_trails(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def euler_trails(
+    edges: DataFrame, nodes: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES
+) -> DataFrame:
     """One Euler walk per graph whose connected verdict is circuit or path and that has edges.
 
-    Edges are hashed on the graph and sorted by graph inside each partition, and
-    each partition walks its graphs one after another in pandas.
+    Graphs with at most ``local_max_edges`` edges are hashed to partitions,
+    sorted by graph, and walked one after another in pandas. Larger graphs are
+    walked by :func:`quarry.operators.euler.distributed_walks`, which never
+    holds a graph in one task.
     """
-    verdicts = euler_classification_connected(edges, nodes).where(F.col("verdict").isin("circuit", "path"))
-    walkable = edges.join(verdicts.select("graph_id"), "graph_id", "left_semi")
-    clustered = (
-        walkable.select("graph_id", "edge_id", "src", "dst")
-        .repartition("graph_id")
-        .sortWithinPartitions("graph_id", "edge_id")
+    from quarry.operators.euler import distributed_walks
+
+    verdicts = euler_classification_connected(edges, nodes, local_max_edges).where(
+        F.col("verdict").isin("circuit", "path")
+    )
+    walkable = edges.join(verdicts.select("graph_id"), "graph_id", "left_semi").select("graph_id", "edge_id", "src", "dst")
+    sizes = walkable.groupBy("graph_id").agg(F.count(F.lit(1)).alias("__quarry_m"))
+    sized = walkable.join(sizes, "graph_id")
+    small = sized.where(F.col("__quarry_m") <= local_max_edges).drop("__quarry_m")
+    local = small.repartition("graph_id").sortWithinPartitions("graph_id", "edge_id").mapInPandas(
+        _trails_of_partition, TRAIL_SCHEMA
     )
-    return clustered.mapInPandas(_trails_of_partition, TRAIL_SCHEMA)
+    large = sized.where(F.col("__quarry_m") > local_max_edges).drop("__quarry_m")
+    if large.limit(1).count() == 0:
+        return local
+    odd = odd_degree_vertices(large, nodes.join(large.select("graph_id").distinct(), "graph_id", "left_semi"))
+    odd_pairs = odd.groupBy("graph_id").agg(F.min("node_id").alias("a"), F.max("node_id").alias("b"))
+    return local.unionByName(distributed_walks(large, odd_pairs))

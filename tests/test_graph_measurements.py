@@ -98,14 +98,26 @@ def test_euler_walks_small(spark):
     assert {walks["line"][0].from_node, walks["line"][-1].to_node} == {"A", "C"}
 
 
+def test_distributed_euler_walks_small(spark):
+    e, n = graph_tables(spark, SPEC)
+    edges = defaultdict(dict)
+    for r in e.collect():
+        edges[r.graph_id][r.edge_id] = (r.src, r.dst)
+    walks = check_walks(graph.euler_trails(e, n, local_max_edges=0).collect(), edges)
+    assert set(walks) == {"line", "triangle", "loop"}
+    assert {walks["line"][0].from_node, walks["line"][-1].to_node} == {"A", "C"}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_euler_walks_on_tables(spark, data_root, folder):
+@pytest.mark.parametrize("local_max_edges", [graph.LOCAL_GRAPH_MAX_EDGES, 0])
+def test_euler_walks_on_tables(spark, data_root, folder, local_max_edges):
     base = f"{data_root}/{folder}"
     e = spark.read.parquet(f"{base}/graph_edges.parquet")
+    n = spark.read.parquet(f"{base}/graph_nodes.parquet")
     edges = defaultdict(dict)
     for r in e.collect():
         edges[r.graph_id][r.edge_id] = (r.src, r.dst)
-    walks = check_walks(graph_plans.euler_trail_construction(spark, base).collect(), edges)
+    walks = check_walks(graph.euler_trails(e, n, local_max_edges).collect(), edges)
     verdicts = {r.graph_id: r.verdict for r in graph_plans.euler_classification_connected(spark, base).collect()}
     assert set(walks) == {g for g, v in verdicts.items() if v in ("circuit", "path") and edges.get(g)}
     for gid, steps in walks.items():
