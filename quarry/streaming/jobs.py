@@ -22,7 +22,16 @@ from quarry.operators.joins import broadcast_if_small
 from quarry.operators.measurements import BODY_WEIGHT, concept_ids
 from quarry.sources.medline import parse_records
 from quarry.sources.tables import read_if_exists
-from quarry.streaming.sinks import DELETED, AppendSink, KeyedUpsertSink, _commit, last_committed, read_latest, version_path
+from quarry.streaming.sinks import (
+    DELETED,
+    AppendSink,
+    KeyedUpsertSink,
+    _commit,
+    compact,
+    last_committed,
+    read_latest,
+    version_path,
+)
 
 
 def _start(df: DataFrame, sink, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
@@ -196,3 +205,12 @@ MERGED_ORDERS = T.StructType(
 def orders_table(spark, root: str) -> DataFrame:
     """The current orders table kept by :func:`order_changes_stream` under ``root``."""
     return read_latest(spark, f"{root}/table", MERGED_ORDERS, ["order_id"])
+
+
+def compact_orders_table(spark, root: str) -> int | None:
+    """Fold the committed micro-batches of the orders table under ``root`` into a new base.
+
+    Reads stay correct while the stream runs; the rows that touched orders are
+    recomputed from are kept separately, so compaction never changes a merge.
+    """
+    return compact(spark, f"{root}/table", MERGED_ORDERS, ["order_id"])

@@ -82,6 +82,7 @@ def test_order_changes_survive_restart(spark, data_root, dirs):
     orders = spark.read.parquet(f"{base}/shop_orders.parquet")
     stage(table, landing, "ingested_at", 0, 2)
     run(jobs.order_changes_stream(orders, stream_of(spark, table, landing), out, ckpt))
+    assert jobs.compact_orders_table(spark, out) is not None
     stage(table, landing, "ingested_at", 2, CHUNKS)
     run(jobs.order_changes_stream(orders, stream_of(spark, table, landing), out, ckpt))
     got = jobs.orders_table(spark, out)
