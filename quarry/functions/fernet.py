@@ -23,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 VERSION = 0x80
 HEADER_BYTES = 1 + 8 + 16  # version, time, IV
 MAC_BYTES = 32
@@ -33,6 +35,8 @@ _URLSAFE_B64 = r"^(?:[A-Za-z0-9_-]{4})*(?:[A-Za-z0-9_-]{2}==|[A-Za-z0-9_-]{3}=)?
 
 
 def _random_bytes_udf(n: int, urlsafe_text: bool):
+    ship_package()
+
     @F.pandas_udf(T.BinaryType())
     def draw(anchor: pd.Series) -> pd.Series:
         if urlsafe_text:

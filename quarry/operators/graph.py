@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.ranking import with_group_position
-from quarry.session import checkpoint_dir
+from quarry.session import checkpoint_dir, ship_package
 
 
 def edge_ends(edges: DataFrame) -> DataFrame:
@@ -183,6 +183,7 @@ def component_labels(
     component is a star around its smallest vertex. Both give the same labels.
     """
     checkpoint_dir(edges.sparkSession)
+    ship_package(edges.sparkSession)
     e = (
         edges.where(F.col("src") != F.col("dst"))
         .select(F.col("graph_id").alias("g"), F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
@@ -329,6 +330,7 @@ def euler_trails(
     """
     from quarry.operators.euler import distributed_walks
 
+    ship_package(edges.sparkSession)
     verdicts = euler_classification_connected(edges, nodes, local_max_edges).where(
         F.col("verdict").isin("circuit", "path")
     )

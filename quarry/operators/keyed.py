@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import split_spaces
 from quarry.operators.ranking import with_global_position
+from quarry.session import ship_package
 
 
 def tokens(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -131,6 +132,7 @@ def fold_by_key(
     reaches the final step as a handful of rows per input partition. Keys whose
     values are all null give a null result.
     """
+    ship_package(df.sparkSession)
     key_type = df.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type, True), T.StructField(name, value_type, True)])
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 
 def approx_distinct_per_month(df: DataFrame, date_col: str, value_col: str, rsd: float = 0.01) -> DataFrame:
     """``month`` (first day) and ``approx_<value>`` distinct non-null values per month."""
@@ -71,6 +73,7 @@ def approx_top_words(lines: DataFrame, line_col: str, k: int = 100, epsilon: flo
     below the true count by at most ``N / (m + 1) <= epsilon * N / 2`` for ``N``
     tokens in all; summing the partition summaries keeps that bound.
     """
+    ship_package(lines.sparkSession)
     m = math.ceil(2.0 / epsilon)
 
     def summarise(batches):

@@ -8,6 +8,8 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -84,3 +86,27 @@ def work_path(spark: SparkSession, name: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/quarry-work"
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in the Python workers of ``spark``'s application.
+
+    Steps that run Python on executors (pandas UDFs, ``mapInPandas``) refer to
+    functions of this package, which the workers import by name. The package
+    is zipped once per application and added with ``addPyFile``, so it is
+    found whether or not it is installed on the executors.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="quarry-pyfiles-"), "quarry")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="quarry")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
