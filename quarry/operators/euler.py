@@ -110,14 +110,13 @@ def _merge_round(kept: DataFrame) -> DataFrame:
         F.col("g").alias("sg"), F.col("e").alias("se"), F.col("s").alias("ss"), F.struct("ne", "ns").alias("succ")
     )
     on = (F.col("g") == F.col("sg")) & (F.col("visit.e") == F.col("se")) & (F.col("visit.s") == F.col("ss"))
-    departing = ordered.join(succ_of, on).select("gv", "component", "p", "k", "visit", "succ")
+    departing = ordered.join(succ_of, on).select("gv", "g", "component", "p", "k", "visit", "succ")
     nxt = departing.select(
         "gv", "component", ((F.col("p") - 1 + F.col("k")) % F.col("k")).alias("p"), F.col("succ").alias("new_succ")
     )
     rotated = departing.join(nxt, ["gv", "component", "p"]).select(
-        F.col("visit.e").alias("e"), F.col("visit.s").alias("s"), "gv", "new_succ"
+        "g", F.col("visit.e").alias("e"), F.col("visit.s").alias("s"), "new_succ"
     )
-    rotated = rotated.withColumn("g", F.element_at(F.split(F.col("gv"), "\u0001"), 1)).drop("gv")
     updated = kept.join(rotated, ["g", "e", "s"], "left").select(
         "g",
         "e",
