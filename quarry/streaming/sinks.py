@@ -28,18 +28,46 @@ from pyspark.sql import types as T
 from quarry.sources.tables import read_if_exists
 
 _COMMITS = "_commits"
+_ROLLUPS = "_commit_rollup"
 _BASES = "_base"
 DELETED = "__quarry_deleted"
 BATCH = "b"
 
 
 def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{root}/{_COMMITS}")
+    marker = spark.createDataFrame([(batch_id,)], "batch_id long")
+    marker.write.mode("overwrite").parquet(f"{root}/{_COMMITS}/{BATCH}={batch_id}")
+
+
+def _rolled_up(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]:
+    """The newest roll-up of the commit log: the last id it covers and its ids."""
+    rollups = read_if_exists(spark, f"{root}/{_ROLLUPS}", "batch_id long, v long")
+    upto = rollups.agg(F.max("v")).first()[0]
+    if upto is None:
+        return None, spark.createDataFrame([], "batch_id long")
+    return upto, rollups.where(F.col("v") == upto).select("batch_id")
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame:
-    """Committed batch ids of ``root``, one row each."""
-    return read_if_exists(spark, f"{root}/{_COMMITS}", "batch_id long").distinct()
+    """Committed batch ids of ``root``, one row each.
+
+    Each commit is a marker folder ``b=<id>``; ids covered by the newest
+    roll-up come from that one file, and only newer markers are opened.
+    """
+    upto, rolled = _rolled_up(spark, root)
+    markers = read_if_exists(spark, f"{root}/{_COMMITS}", f"batch_id long, {BATCH} long")
+    if upto is not None:
+        markers = markers.where(F.col(BATCH) > upto)
+    return rolled.unionByName(markers.select("batch_id")).distinct()
+
+
+def roll_up_commits(spark: SparkSession, root: str) -> int | None:
+    """Write the committed ids of ``root`` as one roll-up file; returns the last id covered."""
+    ids = committed(spark, root)
+    upto = ids.agg(F.max("batch_id")).first()[0]
+    if upto is not None:
+        ids.coalesce(1).write.mode("overwrite").parquet(f"{root}/{_ROLLUPS}/v={upto}")
+    return upto
 
 
 def last_committed(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -148,4 +176,5 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence
     folded = _resolve(spark, root, schema, keys, upto).withColumn(DELETED, F.lit(False))
     folded.write.mode("overwrite").parquet(version_path(f"{root}/{_BASES}", upto))
     _commit(spark, f"{root}/{_BASES}", upto)
+    roll_up_commits(spark, root)
     return upto
