@@ -181,5 +181,16 @@ def fold_by_key(
         if keys:
             yield frame(keys, values)
 
-    partials = df.select(key, value).mapInPandas(partial, schema)
-    return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)
+    # Nulls are left out before pandas sees the values, so integer columns stay int64
+    # (pandas would turn them into float64 and lose precision above 2**53); keys whose
+    # values are all null are added back by a built-in aggregate.
+    values_only = df.select(key, value).where(F.col(value).isNotNull())
+    partials = values_only.mapInPandas(partial, schema)
+    folded = partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)
+    null_only = (
+        df.groupBy(key)
+        .agg(F.count(value).alias("__quarry_n"))
+        .where(F.col("__quarry_n") == 0)
+        .select(key, F.lit(None).cast(value_type).alias(name))
+    )
+    return folded.unionByName(null_only)

@@ -52,6 +52,8 @@ def test_custom_fold_handles_null_keys_and_values(spark):
     assert got == {"a": 5, None: 7, "b": None}
     total = {r.k: r.folded for r in keyed.fold_by_key(df, "k", "v", operator.add, T.LongType()).collect()}
     assert total == {"a": 8, None: 9, "b": None}
+    big = spark.createDataFrame([("x", 2**62), ("x", 3), ("x", None)], "k string, v long")
+    assert keyed.fold_by_key(big, "k", "v", operator.add, T.LongType()).first().folded == 2**62 + 3
     # A map-side table of one key hands on a partial result for every row.
     tiny = {r.k: r.folded for r in keyed.fold_by_key(df.repartition(1), "k", "v", operator.add, T.LongType(), max_keys=1).collect()}
     assert tiny == {"a": 8, None: 9, "b": None}
