@@ -1,4 +1,4 @@
-"""Euler walks of large multigraphs without holding a graph in one task.
+"""Euler walks of multigraphs without holding a graph in one task.
 
 For a connected graph whose vertices all have even degree (a path graph gets
 a temporary edge between its two odd vertices first):

@@ -6,18 +6,17 @@ edge endpoint; parallel edges and self-loops all count. Degrees, parity
 verdicts and edge numbering are aggregates and joins. Connected components use
 the large-star / small-star iteration of Kiveris et al. ("Connected Components
 in MapReduce and Beyond", SoCC 2014), which needs O(log^2 n) rounds of joins
-and aggregates. Euler trails are built per graph in pandas (Hierholzer's
-algorithm), as a walk is inherently sequential within one graph.
+and aggregates. Euler trails are built by joins as well
+(:mod:`quarry.operators.euler`).
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.operators.ranking import with_group_position
 from quarry.session import checkpoint_dir, ship_package
@@ -111,22 +110,17 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-# Largest graph, in distinct non-loop edges, labelled inside a single task.
-LOCAL_GRAPH_MAX_EDGES = 200_000
+# Vertices held by one task's union-find before it hands on its forest and starts afresh.
+FOREST_VERTICES = 500_000
 
-_LABEL_SCHEMA = T.StructType(
-    [
-        T.StructField("graph_id", T.StringType(), False),
-        T.StructField("node_id", T.StringType(), False),
-        T.StructField("component", T.StringType(), False),
-    ]
-)
 
+def _forest_of_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace the ``(g, a, b)`` edges of a partition by stars that connect the same vertices.
 
-def _labels_of_partition(batches):
-    """Union-find per graph over ``(g, a, b)`` rows sorted by graph; roots are the smallest ids."""
-    out: list[tuple[str, str, str]] = []
-    current, parent = None, {}
+    Each star joins a vertex to the smallest one it is connected to within
+    the partition, so parallel and cyclic edges disappear before any shuffle.
+    """
+    parent: dict = {}
 
     def find(x):
         while parent[x] != x:
@@ -134,31 +128,38 @@ def _labels_of_partition(batches):
             x = parent[x]
         return x
 
-    def flush():
-        for v in parent:
-            out.append((current, v, find(v)))
+    def stars():
+        rows = [(v[0], v[1], find(v)[1]) for v in parent if parent[v] != v]
+        return pd.DataFrame(rows, columns=["g", "a", "b"])
 
     for pdf in batches:
         for g, a, b in zip(pdf["g"], pdf["a"], pdf["b"], strict=True):
-            if g != current:
-                flush()
-                current, parent = g, {}
-            parent.setdefault(a, a)
-            parent.setdefault(b, b)
-            ra, rb = find(a), find(b)
+            parent.setdefault((g, a), (g, a))
+            parent.setdefault((g, b), (g, b))
+            ra, rb = find((g, a)), find((g, b))
             if ra != rb:
-                lo, hi = (ra, rb) if ra < rb else (rb, ra)
-                parent[hi] = lo
-        if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=_LABEL_SCHEMA.fieldNames())
-            out = []
-    flush()
-    if out:
-        yield pd.DataFrame(out, columns=_LABEL_SCHEMA.fieldNames())
-
-
-def _star_contraction_labels(e: DataFrame, max_rounds: int) -> DataFrame:
-    e = e.checkpoint(eager=True)
+                parent[max(ra, rb)] = min(ra, rb)
+        if len(parent) > FOREST_VERTICES:
+            yield stars()
+            parent = {}
+    if parent:
+        yield stars()
+
+
+def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``graph_id, node_id, component`` for every endpoint of a non-loop edge; the label is the smallest id.
+
+    Every input partition first reduces its edges to a star forest. Large-star
+    / small-star rounds, each checkpointed to cut the lineage, then join the
+    forests until every component is a star around its smallest vertex.
+    Vertex ids may be of any ordered type.
+    """
+    checkpoint_dir(edges.sparkSession)
+    ship_package(edges.sparkSession)
+    pairs = edges.where((F.col("src") != F.col("dst")) & F.col("graph_id").isNotNull()).select(
+        F.col("graph_id").alias("g"), F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")
+    )
+    e = pairs.mapInPandas(_forest_of_partition, pairs.schema).checkpoint(eager=True)
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
@@ -171,55 +172,23 @@ def _star_contraction_labels(e: DataFrame, max_rounds: int) -> DataFrame:
     )
 
 
-def component_labels(
-    edges: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES, max_rounds: int = 100
-) -> DataFrame:
-    """``graph_id, node_id, component`` for every endpoint of a non-loop edge; the label is the smallest id.
-
-    Graphs with at most ``local_max_edges`` distinct edges are hashed to
-    partitions and labelled one after another by union-find inside the task,
-    holding one graph at a time. Larger graphs go through large-star /
-    small-star rounds, each checkpointed to cut the lineage, until every
-    component is a star around its smallest vertex. Both give the same labels.
-    """
-    checkpoint_dir(edges.sparkSession)
-    ship_package(edges.sparkSession)
-    e = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.col("graph_id").alias("g"), F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
-    )
-    sizes = e.groupBy("g").agg(F.count(F.lit(1)).alias("__quarry_m"))
-    sized = e.join(sizes, "g")
-    small = sized.where(F.col("__quarry_m") <= local_max_edges).drop("__quarry_m")
-    local = small.repartition("g").sortWithinPartitions("g").mapInPandas(_labels_of_partition, _LABEL_SCHEMA)
-    large = sized.where(F.col("__quarry_m") > local_max_edges).drop("__quarry_m")
-    if large.limit(1).count() == 0:
-        return local
-    return local.unionByName(_star_contraction_labels(large, max_rounds))
-
-
-def connected_components(
-    edges: DataFrame, nodes: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES
-) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``graph_id, node_id, component`` for every vertex; an unconnected vertex is its own component."""
-    labels = component_labels(edges, local_max_edges)
+    labels = component_labels(edges)
     verts = vertices(edges, nodes)
     return verts.join(labels, ["graph_id", "node_id"], "left").select(
         "graph_id", "node_id", F.coalesce("component", "node_id").alias("component")
     )
 
 
-def euler_classification_connected(
-    edges: DataFrame, nodes: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES
-) -> DataFrame:
+def euler_classification_connected(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``graph_id, odd_count, edge_components, verdict`` also requiring connected edges.
 
     A graph without edges is a circuit; edges in more than one component give
     neither; otherwise the parity verdict holds.
     """
     deg = degrees(edges, nodes)
-    labels = component_labels(edges, local_max_edges)
+    labels = component_labels(edges)
     # Components holding an edge: those of non-loop edges, plus lone vertices whose only edges are self-loops.
     looped = deg.where(F.col("degree") > 0).join(labels, ["graph_id", "node_id"], "left").select(
         "graph_id", F.coalesce("component", "node_id").alias("component")
@@ -240,110 +209,20 @@ def euler_classification_connected(
     return out.select("graph_id", "odd_count", "edge_components", verdict.alias("verdict"))
 
 
-TRAIL_SCHEMA = T.StructType(
-    [
-        T.StructField("graph_id", T.StringType(), False),
-        T.StructField("step", T.IntegerType(), False),
-        T.StructField("edge_id", T.LongType(), False),
-        T.StructField("from_node", T.StringType(), False),
-        T.StructField("to_node", T.StringType(), False),
-    ]
-)
-
-
-def euler_walk(edge_rows: list[tuple[int, str, str]], start: str) -> list[tuple[int, str, str]]:
-    """Hierholzer's algorithm: ``(edge_id, from, to)`` steps using every edge once from ``start``.
-
-    Assumes the edges form a connected graph with an Euler trail from ``start``.
-    Neighbours are taken in edge-id order, so the walk is repeatable.
-    """
-    adj: dict[str, list[tuple[int, str]]] = defaultdict(list)
-    for eid, s, d in sorted(edge_rows):
-        adj[s].append((eid, d))
-        adj[d].append((eid, s))
-    used: set[int] = set()
-    nxt = defaultdict(int)
-    stack: list[tuple[str, int | None]] = [(start, None)]
-    walk: list[tuple[str, int | None]] = []
-    while stack:
-        v, _ = stack[-1]
-        out = adj[v]
-        i = nxt[v]
-        while i < len(out) and out[i][0] in used:
-            i += 1
-        nxt[v] = i
-        if i == len(out):
-            walk.append(stack.pop())
-        else:
-            eid, w = out[i]
-            used.add(eid)
-            stack.append((w, eid))
-    walk.reverse()
-    return [(walk[i][1], walk[i - 1][0], walk[i][0]) for i in range(1, len(walk))]
-
-
-def _trail_rows(gid: str, rows: list[tuple[int, str, str]]) -> list[tuple]:
-    deg: dict[str, int] = defaultdict(int)
-    for _, s, d in rows:
-        deg[s] += 1
-        deg[d] += 1
-    odd = sorted(v for v, k in deg.items() if k % 2 == 1)
-    start = odd[0] if odd else min(rows)[1]
-    return [(gid, i, eid, a, b) for i, (eid, a, b) in enumerate(euler_walk(rows, start))]
-
-
-def _trails_of_partition(batches):
-    """Walks for the graphs of one partition, whose rows arrive sorted by graph.
-
-    A graph's rows may span Arrow batches, so rows are gathered until the graph
-    id changes; only one graph's edges are held at a time.
-    """
-    current, rows, out = None, [], []
-
-    def flush():
-        if rows:
-            out.extend(_trail_rows(current, rows))
-
-    for pdf in batches:
-        for gid, eid, s, d in zip(pdf["graph_id"], pdf["edge_id"].astype("int64"), pdf["src"], pdf["dst"], strict=True):
-            if gid != current:
-                flush()
-                current, rows = gid, []
-            rows.append((int(eid), s, d))
-        if len(out) >= 10_000:
-            yield pd.DataFrame(out, columns=TRAIL_SCHEMA.fieldNames())
-            out = []
-    flush()
-    if out:
-        yield pd.DataFrame(out, columns=TRAIL_SCHEMA.fieldNames())
-
-
-def euler_trails(
-    edges: DataFrame, nodes: DataFrame, local_max_edges: int = LOCAL_GRAPH_MAX_EDGES
-) -> DataFrame:
+def euler_trails(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """One Euler walk per graph whose connected verdict is circuit or path and that has edges.
 
-    Graphs with at most ``local_max_edges`` edges are hashed to partitions,
-    sorted by graph, and walked one after another in pandas. Larger graphs are
-    walked by :func:`quarry.operators.euler.distributed_walks`, which never
-    holds a graph in one task.
+    The walks are built by joins (:func:`quarry.operators.euler.distributed_walks`),
+    so no graph is ever held in one task.
     """
     from quarry.operators.euler import distributed_walks
 
-    ship_package(edges.sparkSession)
-    verdicts = euler_classification_connected(edges, nodes, local_max_edges).where(
-        F.col("verdict").isin("circuit", "path")
-    )
-    walkable = edges.join(verdicts.select("graph_id"), "graph_id", "left_semi").select("graph_id", "edge_id", "src", "dst")
-    sizes = walkable.groupBy("graph_id").agg(F.count(F.lit(1)).alias("__quarry_m"))
-    sized = walkable.join(sizes, "graph_id")
-    small = sized.where(F.col("__quarry_m") <= local_max_edges).drop("__quarry_m")
-    local = small.repartition("graph_id").sortWithinPartitions("graph_id", "edge_id").mapInPandas(
-        _trails_of_partition, TRAIL_SCHEMA
+    verdicts = euler_classification_connected(edges, nodes).where(F.col("verdict").isin("circuit", "path"))
+    walkable = (
+        edges.join(verdicts.select("graph_id"), "graph_id", "left_semi")
+        .select("graph_id", "edge_id", "src", "dst")
+        .checkpoint(eager=True)
     )
-    large = sized.where(F.col("__quarry_m") > local_max_edges).drop("__quarry_m")
-    if large.limit(1).count() == 0:
-        return local
-    odd = odd_degree_vertices(large, nodes.join(large.select("graph_id").distinct(), "graph_id", "left_semi"))
+    odd = odd_degree_vertices(walkable, nodes.join(walkable.select("graph_id").distinct(), "graph_id", "left_semi"))
     odd_pairs = odd.groupBy("graph_id").agg(F.min("node_id").alias("a"), F.max("node_id").alias("b"))
-    return local.unionByName(distributed_walks(large, odd_pairs))
+    return distributed_walks(walkable, odd_pairs)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
 
 BODY_WEIGHT = "body weight"
 
@@ -49,7 +48,7 @@ def concept_ids(concepts: DataFrame, text: str = BODY_WEIGHT) -> DataFrame:
 
 def follow_up_rows(facts: DataFrame, concepts: DataFrame, text: str = BODY_WEIGHT) -> DataFrame:
     """Fact rows of concepts mentioning ``text`` with a non-null, non-zero value."""
-    ids = broadcast_if_small(concept_ids(concepts, text))
+    ids = concept_ids(concepts, text)
     rows = facts.where(F.col("value_as_number").isNotNull() & (F.col("value_as_number") != 0))
     return rows.join(ids, rows["measurement_concept_id"] == ids["concept_id"], "left_semi")
 
@@ -113,7 +112,7 @@ def quarantine_facts(facts: DataFrame, concepts: DataFrame) -> tuple[DataFrame,
     ``(measurement_id, reason)``; ``rejects`` holds each rejected row once with
     the array of its reasons; ``clean`` holds the rows with none.
     """
-    known = broadcast_if_small(concepts.select(F.col("concept_id").alias("__quarry_known")).distinct())
+    known = concepts.select(F.col("concept_id").alias("__quarry_known")).distinct()
     rows = dedup_facts(facts)
     tagged = rows.join(known, rows["measurement_concept_id"] == known["__quarry_known"], "left")
     checks = [
@@ -135,13 +134,13 @@ def concept_usage(facts: DataFrame, concepts: DataFrame) -> DataFrame:
     usage = rows.groupBy(F.col("measurement_concept_id").alias("concept_id")).agg(
         F.count(F.lit(1)).alias("n_measurements"), F.countDistinct("person_id").alias("n_persons")
     )
-    names = broadcast_if_small(concepts.select("concept_id", "concept_name"))
+    names = concepts.select("concept_id", "concept_name")
     return usage.join(names, "concept_id", "left").select("concept_id", "concept_name", "n_measurements", "n_persons")
 
 
 def weight_summary(facts: DataFrame, concepts: DataFrame, concept: str = BODY_WEIGHT) -> DataFrame:
     """Per person: first and last date, number of readings and weight range of ``concept`` readings."""
-    ids = broadcast_if_small(concept_ids(concepts, concept))
+    ids = concept_ids(concepts, concept)
     rows = dedup_facts(facts).where(F.col("value_as_number").isNotNull())
     readings = rows.join(ids, rows["measurement_concept_id"] == ids["concept_id"], "left_semi")
     return summarise_readings(readings)

@@ -18,7 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import split_spaces
 from quarry.operators import changes as ch
-from quarry.operators.joins import broadcast_if_small
 from quarry.operators.measurements import BODY_WEIGHT, concept_ids
 from quarry.sources.medline import parse_records
 from quarry.sources.tables import read_if_exists
@@ -62,7 +61,7 @@ def weight_summary_stream(
     late, counts once. The id state has no watermark on purpose: a late first
     delivery must still count.
     """
-    ids = broadcast_if_small(concept_ids(concepts, BODY_WEIGHT))
+    ids = concept_ids(concepts, BODY_WEIGHT)
     readings = facts.where(F.col("value_as_number").isNotNull()).join(
         ids, facts["measurement_concept_id"] == ids["concept_id"], "left_semi"
     )

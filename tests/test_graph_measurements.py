@@ -62,14 +62,26 @@ def test_components_and_parallel_edges(spark):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_local_and_distributed_components_agree(spark, data_root, folder):
+def test_components_match_a_plain_search(spark, data_root, folder):
     base = f"{data_root}/{folder}"
-    e = spark.read.parquet(f"{base}/graph_edges.parquet")
+    e = spark.read.parquet(f"{base}/graph_edges.parquet").repartition(7)
     n = spark.read.parquet(f"{base}/graph_nodes.parquet")
-    local = graph.connected_components(e, n).collect()
-    distributed = graph.connected_components(e, n, local_max_edges=0).collect()
-    mixed = graph.connected_components(e, n, local_max_edges=20).collect()
-    assert Counter(local) == Counter(distributed) == Counter(mixed)
+    near = defaultdict(set)
+    for r in e.collect():
+        near[r.graph_id, r.src].add((r.graph_id, r.dst))
+        near[r.graph_id, r.dst].add((r.graph_id, r.src))
+    for r in n.collect():
+        near.setdefault((r.graph_id, r.node_id), set())
+    want = {}
+    for start in sorted(near, key=str):
+        stack = [start] if start not in want else []
+        while stack:
+            v = stack.pop()
+            if v not in want:
+                want[v] = start[1]
+                stack.extend(near[v])
+    got = {(r.graph_id, r.node_id): r.component for r in graph.connected_components(e, n).collect()}
+    assert got == {k: v for k, v in want.items() if k in got} and len(got) == len(want)
 
 
 def check_walks(walks, edges):
@@ -98,26 +110,15 @@ def test_euler_walks_small(spark):
     assert {walks["line"][0].from_node, walks["line"][-1].to_node} == {"A", "C"}
 
 
-def test_distributed_euler_walks_small(spark):
-    e, n = graph_tables(spark, SPEC)
-    edges = defaultdict(dict)
-    for r in e.collect():
-        edges[r.graph_id][r.edge_id] = (r.src, r.dst)
-    walks = check_walks(graph.euler_trails(e, n, local_max_edges=0).collect(), edges)
-    assert set(walks) == {"line", "triangle", "loop"}
-    assert {walks["line"][0].from_node, walks["line"][-1].to_node} == {"A", "C"}
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("local_max_edges", [graph.LOCAL_GRAPH_MAX_EDGES, 0])
-def test_euler_walks_on_tables(spark, data_root, folder, local_max_edges):
+def test_euler_walks_on_tables(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     e = spark.read.parquet(f"{base}/graph_edges.parquet")
     n = spark.read.parquet(f"{base}/graph_nodes.parquet")
     edges = defaultdict(dict)
     for r in e.collect():
         edges[r.graph_id][r.edge_id] = (r.src, r.dst)
-    walks = check_walks(graph.euler_trails(e, n, local_max_edges).collect(), edges)
+    walks = check_walks(graph.euler_trails(e, n).collect(), edges)
     verdicts = {r.graph_id: r.verdict for r in graph_plans.euler_classification_connected(spark, base).collect()}
     assert set(walks) == {g for g, v in verdicts.items() if v in ("circuit", "path") and edges.get(g)}
     for gid, steps in walks.items():
