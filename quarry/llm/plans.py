@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, packing, quality, sharding, toxicity, vectors, warc
+from quarry.llm import bpe, ngram_join, packing, quality, sharding, toxicity, vectors, warc
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -94,3 +94,8 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and components of vectors with equal labels and a cosine of at least 0.98."""
     return vectors.near_duplicates(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document, by five-word shingles at a similarity of 0.8."""
+    return ngram_join.join(read_table(spark, base_dir, "documents"))
