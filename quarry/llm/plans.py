@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, ngram_join, packing, quality, sharding, toxicity, vectors, warc
+from quarry.llm import bpe, ngram_join, packing, passages, quality, sharding, toxicity, vectors, warc
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -99,3 +99,16 @@ def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document, by five-word shingles at a similarity of 0.8."""
     return ngram_join.join(read_table(spark, base_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bytes removed from every document because a passage of 100 bytes occurs earlier, and a digest of the rest."""
+    cut = passages.cut_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["to"] - span["from"])
+    return cut.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
