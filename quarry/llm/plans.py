@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, ngram_join, packing, passages, quality, sharding, toxicity, vectors, warc
+from quarry.llm import bpe, licences, ngram_join, packing, passages, quality, sharding, toxicity, vectors, warc
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -112,3 +112,45 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence families named in every document, with the lines that name them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = licences.find(docs).groupBy("doc_id").agg(
+        F.array_sort(F.collect_set("family")).alias("families"),
+        F.array_sort(F.collect_list(F.struct("line", "family", "probability", "overlap"))).alias("notices"),
+    )
+    return docs.select("doc_id").join(found, "doc_id", "left").withColumn("n_notices", F.coalesce(F.size("notices"), F.lit(0)))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that the toxicity tagger, learnt from the stored labels, scores below 0.7."""
+    scored = toxicity.score(docs, _toxicity_model(spark, base_dir, docs), score_name="_toxicity", spans_name="_toxic_spans")
+    return scored.where("_toxicity < 0.7").select(*docs.columns)
+
+
+def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Documents that pass the fixed rules and resemble those labelled as good."""
+    scored = quality.score(docs, _quality_ratios(spark, base_dir, docs), name="llr")
+    return scored.where(~quality.base_failed() & (F.col("llr") >= quality.THRESHOLD)).select(*docs.columns)
+
+
+def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """One document of each near-duplicate class: the one with the smallest id."""
+    classes = ngram_join.join(docs)
+    first = classes.where(F.col("class_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """All documents without passages of 100 bytes or more that occur earlier; halves of cut characters go too."""
+    cut = passages.cut_repeats(docs)
+    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
+def pack_for_training(spark: SparkSession, docs: DataFrame, base_dir: str, vocab_path: str | None = None) -> DataFrame:
+    """Token ids of all documents, placed into sequences of 1,024."""
+    path = vocab_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(packing.pieces(docs, path, 1024, end_id=2), 1024)
