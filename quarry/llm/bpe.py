@@ -219,7 +219,7 @@ def frequent_words(docs: DataFrame, vocab_path: str, text: str = "text", words:
 
         for batch in batches:
             seen.update(chain.from_iterable(map(vocabulary.words, batch.column(0).to_pylist())))
-            if len(seen) > 2 * MEMO_WORDS:
+            if len(seen) > 4 * MEMO_WORDS:
                 yield rows()
                 seen = Counter()
         yield rows()

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 
-MEMO_WORDS = 400_000  # words kept between batches
+MEMO_WORDS = 150_000  # words kept between batches
 
 
 class _Numbers(dict):

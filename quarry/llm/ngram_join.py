@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from quarry.llm.clusters import across, cells, components, each_cell, roots
 from quarry.session import ship_package, work_path
@@ -31,7 +32,7 @@ BANDS, ROWS = 25, 5
 STEP = 25  # MinHash values compared before each decision
 TOLERANCE = 1e-4
 BLOCK = 1024
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 _WORD = re.compile(r"\w+")
 _SEEDS = np.random.default_rng(11).integers(1, 1 << 62, (2, BANDS * ROWS), np.uint64) | np.uint64(1)
 
@@ -52,12 +53,8 @@ class Shingler:
     def _hash(self, word: str) -> int:
         if len(self.words) > MEMO_WORDS:
             self.words.clear()
-        code = np.frombuffer(word.encode("utf-8", "replace").ljust(8 * (len(word.encode("utf-8", "replace")) // 8 + 1), b"\0"), np.uint64)
-        value = np.uint64(len(code))
-        for part in code:
-            value = _mix(np.array([value ^ part]))[0]
-        self.words[word] = int(value)
-        return int(value)
+        self.words[word] = value = xxh3_64_intdigest(word)
+        return value
 
     def shingles(self, text: str | None) -> np.ndarray:
         """Distinct n-grams; a text of fewer words is one n-gram, a text without words has none."""
@@ -177,7 +174,7 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
                 signature = minhashes(found) if len(found) else None
                 nodes.append(set_id(found) if len(found) else None)
                 bands.append(band_keys(signature) if len(found) else None)
-                signatures.append(signature.tobytes() if len(found) else None)
+                signatures.append(signature.astype(np.uint16).tobytes() if len(found) else None)
             columns = [pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "node", "bands", "signature"])
 
@@ -198,7 +195,7 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
 
     def connect(cell: pa.Table) -> pa.RecordBatch | None:
         nodes = cell.column("node").to_numpy()
-        signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), np.uint32).reshape(len(nodes), -1)
+        signatures = np.frombuffer(b"".join(cell.column("signature").to_pylist()), np.uint16).reshape(len(nodes), -1)
         root = surviving_roots(signatures, threshold)
         leaf = np.flatnonzero(root != np.arange(len(root)))
         return pa.RecordBatch.from_arrays([pa.array(nodes[leaf]), pa.array(nodes[root[leaf]])], ["a", "b"]) if len(leaf) else None

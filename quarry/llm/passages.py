@@ -29,7 +29,7 @@ from quarry.llm.clusters import each_cell
 from quarry.session import ship_package, work_path
 
 GRAM = 24  # bytes in the grams that name a window
-CHUNK_BYTES = 1 << 22  # segments transformed together
+CHUNK_BYTES = 1 << 20  # segments transformed together
 _ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -193,7 +193,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
     own = docs.select(doc, F.xxhash64(value).alias("tag"), value.cast("binary").alias("text"))
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
             row, start, windows, name, twice = name_runs(*_text_bytes(batch.column(2)), length)
             columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), *map(pa.array, (start, windows, name, twice))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "tag", "start", "windows", "name", "twice"])

@@ -24,7 +24,7 @@ from quarry.session import ship_package
 
 BUCKETS = 1 << 16
 THRESHOLD = -0.5
-MEMO_WORDS = 300_000
+MEMO_WORDS = 150_000
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -33,12 +33,12 @@ from quarry.session import ship_package
 SAMPLE_DOCS = 1500  # labelled documents of each kind to learn from, at most
 CHAIN = 64  # consecutive words tagged together
 FIT_CHAINS = 2500  # chains of each kind to fit the weights on, at most
-MEMO_WORDS = 400_000
+MEMO_WORDS = 150_000
 _WORD = re.compile(r"\w+")
 SPANS = "array<struct<start:int,end:int,probability:float>>"
 
 
-@lru_cache(MEMO_WORDS)
+@lru_cache(50_000)
 def features(word: str) -> tuple[str, str, str]:
     """The lower-cased word, and its first four and five letters or, if it has no more, empty texts."""
     word = word.lower()
