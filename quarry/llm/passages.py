@@ -8,10 +8,11 @@ one. Only strings that have a chance of recurring are sorted:
    short grams, so equal windows get equal names wherever they stand, and
    neighbouring windows mostly share one. Runs of windows whose name occurs
    once in the corpus can't recur and are left alone.
-2. The segments under a recurring name meet, each distinct one once, with the
-   place where it first occurs. All its later occurrences are removed whole.
-3. For the distinct segments of many names at once a Burrows-Wheeler transform
-   is built. Breadth-first backward extension of its intervals settles common
+2. Runs of equal bytes are told by a digest. All but the first occurrence of
+   each are removed whole. If different runs share a name, their first
+   occurrences may still have windows in common.
+3. For these segments, many names at a time, a Burrows-Wheeler transform is
+   built. Breadth-first backward extension of its intervals settles common
    prefixes by increasing length and stops at ``length``: what is still joined
    then are the windows that recur, and all but the earliest are removed.
 """
@@ -25,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.clusters import each_cell
 from quarry.session import ship_package, work_path
 
-GRAM = 24  # bytes in the grams that name a window
+GRAM = 16  # bytes in the grams that name a window
 CHUNK_BYTES = 1 << 20  # segments transformed together
-_ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
+SORTED = 32  # prefix length that sorting settles; extension goes on from there
+BASE = 0x9E3779B97F4A7C15
+_ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -51,14 +53,15 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 def name_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with one name in texts laid end to end.
 
-    Gives each run's text, start in it, number of windows and name, and whether
-    its gram may occur twice inside the run, as in periodic text.
+    Gives each run's text, start in it, number of windows, name and a digest of
+    its bytes, and whether its gram may occur twice inside the run, as in
+    periodic text.
     """
     if len(data) < length:
-        return (np.empty(0, np.int64),) * 4 + (np.empty(0, bool),)
+        return (np.empty(0, np.int64),) * 5 + (np.empty(0, bool),)
     eight = _words(data)
     grams = len(data) - GRAM + 1
-    name = eight[:grams] * _ODD[0] + eight[8 : 8 + grams] * _ODD[1] + eight[16 : 16 + grams] * _ODD[2]
+    name = eight[:grams] * _ODD[0] + eight[8 : 8 + grams] * _ODD[1]
     name = (name ^ (name >> np.uint64(29))) * _ODD[0]
     name ^= name >> np.uint64(32)
     gram, width = name, length - GRAM + 1
@@ -74,7 +77,13 @@ def name_runs(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndar
     ends = inside & (np.concatenate([new[1:], [True]]) | ~np.concatenate([inside[1:], [False]]))
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
     own = text[first]
-    return own.astype(np.int64), first - (np.cumsum(sizes) - sizes)[own], last - first + 1, name[first].astype(np.int64), np.isin(name[first], twice)
+    # Digests are differences of one running sum over all texts, shifted back to the run's start.
+    up = np.multiply.accumulate(np.full(len(eight) + 1, BASE, np.uint64))
+    down = np.multiply.accumulate(np.full(len(eight) + 1, pow(BASE, -1, 1 << 64), np.uint64))
+    total = np.concatenate([[np.uint64(0)], np.cumsum((eight ^ (eight >> np.uint64(31))) * _ODD[1] * up[:-1])])
+    digest = (total[last + length - 7] - total[first]) * down[first]
+    starts = first - (np.cumsum(sizes) - sizes)[own]
+    return own.astype(np.int64), starts, last - first + 1, name[first].astype(np.int64), digest.astype(np.int64), np.isin(name[first], twice)
 
 
 def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -84,17 +93,19 @@ def _text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.diff(ends)
 
 
-def sort_windows(data: np.ndarray, length: int) -> np.ndarray:
-    """Positions of ``data`` ordered by at least the ``length`` bytes that follow."""
+def sort_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of ``data`` ordered by at least the ``length`` bytes that follow, and each one's rank by ``SORTED`` bytes."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     key, depth = _words(padded)[: len(data)], 8
     while True:
         order = np.argsort(key, kind="stable")
         if depth >= length:
-            return order
+            return order, settled
         ranked = key[order]
         rank = np.empty(len(data), np.int64)
         rank[order] = np.cumsum(np.concatenate([[1], ranked[1:] != ranked[:-1]]))
+        if depth == SORTED:
+            settled = rank
         later = np.zeros(len(data), np.int64)
         later[: max(0, len(data) - depth)] = rank[depth:]
         key, depth = (rank << 32) | later, 2 * depth
@@ -103,19 +114,18 @@ def sort_windows(data: np.ndarray, length: int) -> np.ndarray:
 def joined_windows(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted windows, and for each whether it shares its first ``length`` bytes with the one before."""
     n = len(data)
-    order = sort_windows(data, length)
+    order, rank = sort_windows(data, length)
     before = data[order - 1]  # the transform: the byte ahead of each window; the text is taken as a ring
     # Where a window lands when it is extended by the byte ahead of it.
     by_byte = np.argsort(before, kind="stable")
     lands = np.empty(n, np.int64)
     lands[by_byte] = np.arange(n)
 
-    starts_with = _words(np.concatenate([data, np.zeros(8, np.uint8)]))[:n][order]
     settled = np.ones(n + 1, bool)  # whether a common prefix shorter than the current depth ends here
-    settled[1:n] = starts_with[1:] != starts_with[:-1]
+    settled[1:n] = rank[order[1:]] != rank[order[:-1]]
     edges = np.flatnonzero(settled)
     low, high = edges[:-1], edges[1:]
-    for _ in range(8, length):
+    for _ in range(SORTED, length):
         if not len(low):
             break
         # The distinct bytes ahead of each interval give the extended intervals.
@@ -184,78 +194,84 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
     they are one document and all keep what one of them would. Columns already
     named ``removed`` or ``kept`` are replaced.
     """
-    if length < GRAM:
-        raise ValueError(f"length must be at least {GRAM}")
+    if length <= SORTED:
+        raise ValueError(f"length must be over {SORTED}")
     spark = docs.sparkSession
     ship_package(spark)
     value = F.coalesce(F.col(text), F.lit(""))
     doc = F.coalesce(F.col(key).cast("long"), F.lit((1 << 63) - 1)).alias("doc")
-    own = docs.select(doc, F.xxhash64(value).alias("tag"), value.cast("binary").alias("text"))
+    own = docs.select(doc, F.hash(value).alias("tag"), value.cast("binary").alias("text"))
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc", "tag", "start", "windows", "name", "digest", "twice"]
         for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
-            row, start, windows, name, twice = name_runs(*_text_bytes(batch.column(2)), length)
-            columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), *map(pa.array, (start, windows, name, twice))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "tag", "start", "windows", "name", "twice"])
+            row, *found = name_runs(*_text_bytes(batch.column(2)), length)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), *map(pa.array, found)], names)
 
-    named = own.mapInArrow(runs, "doc long, tag long, start long, windows long, name long, twice boolean")
+    named = own.mapInArrow(runs, "doc long, tag int, start long, windows long, name long, digest long, twice boolean")
     recurs = named.groupBy("name").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("name")
     path = work_path(spark, "runs")
-    named.join(recurs, "name", "left_semi").groupBy("doc", "tag").agg(
-        F.collect_set(F.struct("start", "windows", "name")).alias("runs")
-    ).write.parquet(path)
+    named.join(recurs, "name", "left_semi").write.parquet(path)
     suspects = spark.read.parquet(path)
 
+    # Where each distinct segment occurs first. Those that share their name with others are to be compared.
+    place = F.struct("doc", "tag", "start", "windows")
+    distinct = suspects.groupBy("name", "digest").agg(F.min(place).alias("first"), F.max("twice").alias("twice"))
+    path = work_path(spark, "segments")
+    distinct.select("name", "first.*", "twice").write.parquet(path)
+    distinct = spark.read.parquet(path)
+    contested = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("any")).where("n > 1 or any").select("name")
+    wanted = distinct.join(contested, "name", "left_semi").groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "windows", "name")).alias("runs"))
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
         for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
             rows = []
             for d, tag, data, found in zip(*(c.to_pylist() for c in batch.columns)):
                 rows += [(r["name"], data[r["start"] : r["start"] + r["windows"] + length - 1], d, tag, r["start"]) for r in found]
-            kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
-            yield pa.RecordBatch.from_arrays(columns, ["name", "segment", "doc", "tag", "start"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["name", "segment", "doc", "tag", "start"])
 
-    segments = own.join(suspects, ["doc", "tag"]).select("doc", "tag", "text", "runs")
-    segments = segments.mapInArrow(cut, "name long, segment binary, doc long, tag long, start long")
-    distinct = segments.groupBy("name", "segment").agg(F.min(F.struct("doc", "tag", "start")).alias("first"))
-    distinct = distinct.select("name", "segment", "first.*").repartition("name").sortWithinPartitions("name")
+    # Repeated rows of a document hold the same text.
+    texts = own.join(wanted, ["doc", "tag"]).dropDuplicates(["doc", "tag"]).select("doc", "tag", "text", "runs")
+    segments = texts.mapInArrow(cut, "name long, segment binary, doc long, tag int, start long")
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-
-        def results() -> pa.RecordBatch:
-            rows = pa.concat_tables(held).to_pydict()
-            documents = np.array([rows["doc"], rows["tag"]])
-            rank = np.unique(documents, axis=1, return_inverse=True)[1].ravel()
-            again = recurring(rows["segment"], rank, np.array(rows["start"]), length)
-            spans = [[{"from": s + a, "to": s + b} for a, b in spans_of(o, length)] for s, o in zip(rows["start"], again)]
-            kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-            return pa.RecordBatch.from_arrays([*(pa.array(rows[c], pa.int64()) for c in ("doc", "tag", "start")), pa.array(spans, kind)], ["doc", "tag", "start", "spans"])
-
-        def gather(name: pa.Table) -> pa.RecordBatch | None:
-            held.append(name)
-            gather.size += name.nbytes
-            if gather.size < CHUNK_BYTES:
-                return None
-            done = results()
-            held.clear()
-            gather.size = 0
-            return done
-
-        gather.size = 0
-        yield from each_cell(batches, gather)
+        kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
+
+        def results(held: pa.Table) -> pa.RecordBatch:
+            rows = {c: held.column(c).to_numpy() for c in ("doc", "tag", "start")}
+            rank = np.unique(np.stack([rows["doc"], rows["tag"]]), axis=1, return_inverse=True)[1].ravel()
+            again = recurring(held.column("segment").to_pylist(), rank, rows["start"], length)
+            spans = [[{"from": s + a, "to": s + b} for a, b in spans_of(o, length)] for s, o in zip(rows["start"].tolist(), again)]
+            return pa.RecordBatch.from_arrays([*map(pa.array, rows.values()), pa.array(spans, kind)], [*rows, "spans"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
+            if sum(b.nbytes for b in held) >= CHUNK_BYTES:
+                # Segments of one name stay together: cut where the name changes.
+                names = batch.column(0).to_numpy()
+                same = int(np.argmax(np.append(names != held[-1].column(0)[-1].as_py(), True)))
+                held.append(batch.slice(0, same))
+                if same == len(batch):
+                    continue
+                yield results(pa.Table.from_batches(held))
+                held, batch = [], batch.slice(same)
+            held.append(batch)
         if held:
-            yield results()
+            yield results(pa.Table.from_batches(held))
 
-    first = distinct.mapInArrow(judge, "doc long, tag long, start long, spans array<struct<from:long,to:long>>")
+    judged = segments.repartition("name").sortWithinPartitions("name").mapInArrow(
+        judge, "doc long, tag int, start long, spans array<struct<from:long,to:long>>"
+    )
     # A run that is no segment's first occurrence is removed whole.
-    every = suspects.select("doc", "tag", F.explode("runs").alias("run")).select("doc", "tag", "run.start", "run.windows")
+    run = ["doc", "tag", "start"]
+    first = distinct.select(*run).join(judged, run, "left").select(*run, F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType)).alias("spans"))
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("windows") + length - 1).alias("to")))
-    spans = every.join(first, ["doc", "tag", "start"], "left").select("doc", "tag", F.coalesce("spans", whole).alias("spans"))
+    spans = suspects.select(*run, "windows").join(first, run, "left").select("doc", "tag", F.coalesce("spans", whole).alias("spans"))
     spans = spans.where(F.size("spans") > 0).groupBy("doc", "tag").agg(F.flatten(F.collect_list("spans")).alias("_spans"))
 
     kept = docs.drop("removed", "kept")
-    source = kept.withColumns({"_doc": doc, "_tag": F.xxhash64(value)})
+    source = kept.withColumns({"_doc": doc, "_tag": F.hash(value)})
     spans = spans.withColumnsRenamed({"doc": "_doc", "tag": "_tag"})
     joined = source.join(spans, ["_doc", "_tag"], "left").select(*kept.columns, "_spans")
     names, at = [*kept.columns, "removed", "kept"], kept.columns.index(text)
