@@ -31,6 +31,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from quarry.llm.memo import MEMO_WORDS, WordMemo
 from quarry.session import ship_package
 
-LEXICON_WORDS = 1 << 17
+LEXICON_WORDS = 1 << 18
 _END = 255  # ends a word in the automaton; never a byte of UTF-8
 
 # Letters and numbers below U+0250, where most text lives; `re` scans such text much faster than `regex`.
@@ -158,7 +159,7 @@ class Lexicon:
     """A compiled lexicon, mapped into memory."""
 
     def __init__(self, path: str):
-        data = np.memmap(path, "<i4", "r")
+        data = np.asarray(np.memmap(path, "<i4", "r"))
         self.start, arcs, words, ids = map(int, data[:4])
         cuts = np.cumsum([4, arcs, arcs, arcs, words + 1, ids])
         self.keys, self.targets, self.outputs, self.ends, self.ids = (data[a:b] for a, b in zip(cuts, cuts[1:]))
@@ -196,10 +197,12 @@ def encoder(vocabulary: Vocabulary, lexicon: Lexicon) -> WordMemo:
     """Encodes batches of texts through the lexicon, merging the words it lacks."""
 
     def ids_of(words: list[str]) -> Iterator[list[int]]:
-        for word, row in zip(words, lexicon.rows(words).tolist()):
-            yield lexicon.ids[lexicon.ends[row] : lexicon.ends[row + 1]].tolist() if row >= 0 else vocabulary.merge(word)
+        rows = lexicon.rows(words)
+        begins, ends = (lexicon.ends[np.maximum(rows + i, 0)].tolist() for i in (0, 1))
+        for word, row, a, b in zip(words, rows.tolist(), begins, ends):
+            yield lexicon.ids[a:b].tolist() if row >= 0 else vocabulary.merge(word)
 
-    return WordMemo(vocabulary.words, ids_of)
+    return WordMemo(vocabulary.words, ids_of, 2 * MEMO_WORDS)
 
 
 def frequent_words(docs: DataFrame, vocab_path: str, text: str = "text", words: int = LEXICON_WORDS) -> list[str]:
@@ -273,11 +276,18 @@ def decode(tokens: DataFrame, vocab_path: str, ids: str = "ids", text: str = "de
     at = kept.columns.index(ids)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = Vocabulary(SparkFiles.get(vocab_file)).tokens
-        size = len(strings)
+        strings = pa.array([t or None for t in Vocabulary(SparkFiles.get(vocab_file)).tokens])
         for batch in batches:
             for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
-                texts = [" ".join([strings[i] for i in row or () if i is not None and 0 <= i < size and strings[i]]) for row in part.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, text])
+                lists = pc.fill_null(part.column(at), pa.scalar([], part.column(at).type)) if part.column(at).null_count else part.column(at)
+                flat = lists.flatten()
+                known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(strings)))
+                found = strings.take(pc.if_else(known, flat, None))
+                ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+                if found.null_count:
+                    kept = pc.is_valid(found).to_numpy(zero_copy_only=False)
+                    ends, found = np.concatenate([[0], np.cumsum(kept)])[ends], found.drop_null()
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found), " ")
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, text])
 
     return kept.mapInArrow(run, kept.withColumn(text, F.lit(None).cast("string")).schema)

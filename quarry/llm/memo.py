@@ -21,8 +21,8 @@ class _Numbers(dict):
 class WordMemo:
     """Encodes texts given how to split one and how to encode a list of new words."""
 
-    def __init__(self, split: Callable[[str | None], list[str]], ids_of: Callable[[list[str]], Iterable[list[int]]]):
-        self.split, self.ids_of = split, ids_of
+    def __init__(self, split: Callable[[str | None], list[str]], ids_of: Callable[[list[str]], Iterable[list[int]]], limit: int = MEMO_WORDS):
+        self.split, self.ids_of, self.limit = split, ids_of, limit
         self._forget()
 
     def _forget(self) -> None:
@@ -30,7 +30,7 @@ class WordMemo:
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the cuts between the texts: text ``i`` has ``cuts[i]:cuts[i + 1]``."""
-        if len(self.numbers) > MEMO_WORDS:
+        if len(self.numbers) > self.limit:
             self._forget()
         known, found, cuts = len(self.numbers), array("q"), [0]
         for text in texts:
