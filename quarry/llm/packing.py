@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm.bpe import shared_file
-from quarry.llm.memo import WordMemo
+from quarry.llm.memo import MEMO_WORDS, WordMemo
 from quarry.session import ship_package, work_path
 
 SEARCH_STEPS = 20_000
@@ -63,7 +63,7 @@ def text_encoder(vocab_path: str) -> WordMemo:
             return [w for p in parts for w in ([p] if p in specials else split(p))]
         return (_WORDS if _BEYOND_LATIN.search(text) else _LATIN_WORDS).findall(text)
 
-    return WordMemo(split, lambda words: (e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)))
+    return WordMemo(split, lambda words: (e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)), 3 * MEMO_WORDS)
 
 
 def pieces(docs: DataFrame, vocab_path: str, capacity: int, end_id: int, keep_ids: bool = True) -> DataFrame:
