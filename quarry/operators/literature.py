@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.json_text import parse_json_text
 from quarry.operators.ranking import with_global_position
 
 # White space removed around a PMID: space, tab, carriage return, line feed.
@@ -34,7 +35,7 @@ def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "
     rejects: ``id_col, json, reason`` with reason ``invalid_json`` (unparsable,
     or a key repeated in one object), ``not_object`` or ``missing_pmid``.
     """
-    v = F.try_parse_json(F.col(json_col))
+    v = parse_json_text(F.col(json_col))
     parsed = lines.select(id_col, json_col, v.alias("v"))
     kind = F.schema_of_variant(F.col("v"))
     pmid_v = F.variant_get(F.col("v"), "$.PMID", "variant")
@@ -42,6 +43,10 @@ def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "
     pmid = (
         F.when(pmid_kind == "STRING", _trim_ws(F.variant_get(F.col("v"), "$.PMID", "string")))
         .when(pmid_kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DECIMAL)"), F.variant_get(F.col("v"), "$.PMID", "string"))
+        .when(
+            pmid_kind.isin("DOUBLE", "FLOAT"),
+            F.regexp_replace(F.try_variant_get(F.col("v"), "$.PMID", "decimal(38,9)").cast("string"), r"\.?0*$", ""),
+        )
     )
     ot_v = F.variant_get(F.col("v"), "$.OT", "variant")
     ot_kind = F.schema_of_variant(ot_v)
@@ -69,24 +74,19 @@ def json_string_array(arr: Column) -> Column:
     """JSON text of an array of strings, elements separated by ', ', non-ASCII kept as is.
 
     Each element is written by ``to_json``, which escapes quotes, backslashes
-    and control characters; the hexadecimal digits of ``\\u`` escapes are then
-    lower-cased to the common form.
+    and control characters; the escapes of control characters get lower-case
+    hexadecimal digits, the common form.
     """
     def element(x: Column) -> Column:
         j = F.to_json(F.array(x))
-        inner = F.substring(j, 2, F.length(j) - 2)
-        return F.regexp_replace(
-            inner, r"(?<!\\)((?:\\\\)*)\\u00([0-9A-F])([A-F])", "$1\\\\u00$2" + "__LOWER__$3"
-        )
-
-    body = F.array_join(F.transform(arr, element), ", ")
-    return F.concat(F.lit("["), _lower_hex_marks(body), F.lit("]"))
-
-
-def _lower_hex_marks(s: Column) -> Column:
-    for h in "ABCDEF":
-        s = F.replace(s, F.lit("__LOWER__" + h), F.lit(h.lower()))
-    return s
+        text = F.substring(j, 2, F.length(j) - 2)
+        lowered = text
+        for code in (c for c in range(32) if f"{c:x}" != f"{c:X}"):
+            # An even number of backslashes before it belongs to the keyword itself.
+            lowered = F.regexp_replace(lowered, rf"(?<!\\)((?:\\\\)*)\\u{code:04X}", rf"$1\\u{code:04x}")
+        return F.when(text.contains("\\u00"), lowered).otherwise(text)
+
+    return F.concat(F.lit("["), F.array_join(F.transform(arr, element), ", "), F.lit("]"))
 
 
 def sql_quote(c: Column) -> Column:

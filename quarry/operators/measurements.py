@@ -141,9 +141,10 @@ def concept_usage(facts: DataFrame, concepts: DataFrame) -> DataFrame:
 def weight_summary(facts: DataFrame, concepts: DataFrame, concept: str = BODY_WEIGHT) -> DataFrame:
     """Per person: first and last date, number of readings and weight range of ``concept`` readings."""
     ids = concept_ids(concepts, concept)
-    rows = dedup_facts(facts).where(F.col("value_as_number").isNotNull())
+    # Copies of a reading are equal, so the few body-weight rows are picked before removing repeats.
+    rows = facts.where(F.col("value_as_number").isNotNull())
     readings = rows.join(ids, rows["measurement_concept_id"] == ids["concept_id"], "left_semi")
-    return summarise_readings(readings)
+    return summarise_readings(dedup_facts(readings))
 
 
 def summarise_readings(readings: DataFrame) -> DataFrame:

@@ -106,9 +106,14 @@ def checked_int(value: Column, what: str) -> Column:
 def increment_amount(orders: DataFrame, delta: int, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Add ``delta`` cents to ``amount_cents`` of rows with ``lo <= order_id <= hi``.
 
-    Without a range every row changes. Results outside the int range raise.
+    A missing bound leaves that side open, so without a range every row
+    changes. Results outside the int range raise.
     """
-    cond = F.lit(True) if lo is None or hi is None else F.col("order_id").between(F.lit(lo), F.lit(hi))
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("order_id") >= lo)
+    if hi is not None:
+        cond = cond & (F.col("order_id") <= hi)
     new_amount = checked_int(F.col("amount_cents").cast("long") + F.lit(delta), "amount_cents")
     return set_where(orders, cond, {"amount_cents": new_amount})
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import fernet
+from quarry.functions.json_text import parse_json_text
 from quarry.sources.tables import read_if_exists
 
 STATUSES = ["no_key", "no_document", "bad_token", "bad_signature", "bad_json", "ok"]
@@ -91,7 +92,7 @@ def decrypt_documents(docs: DataFrame, keys: DataFrame, token_col: str = "conten
     )
     plain = F.when(F.col("sig_ok"), fernet.decrypt(F.col("raw"), F.col("key")))
     text = plain.cast("string")
-    json_ok = F.coalesce(F.is_valid_utf8(text) & F.try_parse_json(text).isNotNull(), F.lit(False))
+    json_ok = F.coalesce(F.is_valid_utf8(text) & parse_json_text(text).isNotNull(), F.lit(False))
     checked = checked.select(
         "doc_id",
         "has_doc",

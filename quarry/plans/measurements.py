@@ -23,20 +23,20 @@ def change_from_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 _BASELINE_SQL = """
-WITH bw AS (SELECT * FROM mart_measurements WHERE lower(concept_name) = 'body weight'),
-firsts AS (SELECT person_id, min(measurement_date) AS first_date FROM bw GROUP BY person_id),
-fw AS (SELECT bw.person_id, value_as_number AS weight, measurement_date FROM bw
-       JOIN firsts ON bw.person_id = firsts.person_id AND bw.measurement_date = firsts.first_date),
-lw AS (SELECT person_id, value_as_number AS weight, measurement_date
-       FROM measurement_facts JOIN concepts ON measurement_concept_id = concept_id
-       WHERE lower(concept_name) LIKE '%body weight%' AND value_as_number IS NOT NULL AND value_as_number <> 0)
-SELECT DISTINCT fw.person_id, lw.weight - fw.weight AS weight_change, {days} AS days_between
-FROM fw JOIN lw ON fw.person_id = lw.person_id
-WHERE lw.weight - fw.weight <> 0
+WITH start AS (
+  SELECT person_id, measurement_date AS day0, value_as_number AS kg0 FROM mart_measurements
+  WHERE lower(concept_name) = 'body weight'
+  QUALIFY measurement_date = min(measurement_date) OVER (PARTITION BY person_id)),
+change AS (
+  SELECT person_id, value_as_number - kg0 AS weight_change, day0, measurement_date AS day1
+  FROM measurement_facts JOIN start USING (person_id)
+  WHERE value_as_number <> 0
+    AND measurement_concept_id IN (SELECT concept_id FROM concepts WHERE contains(lower(concept_name), 'body weight')))
+SELECT DISTINCT person_id, weight_change, {days} AS days_between FROM change WHERE weight_change <> 0
 """
 
 CHANGE_FROM_BASELINE_SQL = _BASELINE_SQL.format(
-    days="CAST(date_diff('day', fw.measurement_date, lw.measurement_date) AS INTEGER)"
+    days="CAST(date_diff('day', day0, day1) AS INTEGER)"
 )
 
 
@@ -46,7 +46,7 @@ def change_from_baseline_numeric_dates(spark: SparkSession, base_dir: str) -> Da
 
 
 CHANGE_FROM_BASELINE_NUMERIC_DATES_SQL = _BASELINE_SQL.format(
-    days="CAST(strftime(lw.measurement_date, '%Y%m%d') AS BIGINT) - CAST(strftime(fw.measurement_date, '%Y%m%d') AS BIGINT)"
+    days="CAST(strftime(day1, '%Y%m%d') AS BIGINT) - CAST(strftime(day0, '%Y%m%d') AS BIGINT)"
 )
 
 

@@ -17,15 +17,16 @@ TAGS = ["PMID", "DP", "TI", "AB", "AU", "OT"]
 
 
 def unfold(text: Column) -> Column:
-    """Normalise line ends to LF and join continuation lines to their field with one space."""
-    lf = F.regexp_replace(text, r"\r\n?", "\n")
+    """Turn CRLF line ends into LF and join continuation lines to their field with one space."""
+    lf = F.replace(text, F.lit("\r\n"), F.lit("\n"))
     return F.regexp_replace(lf, r"[ \t]*\n {6}[ \t]*", " ")
 
 
 def tag_values(unfolded: Column, tag: str) -> Column:
     """All trimmed values of ``tag``, in record order."""
-    pattern = rf"(?m)^{tag} *-(.*)$"
-    return F.transform(F.regexp_extract_all(unfolded, F.lit(pattern), 1), lambda v: F.trim(v))
+    # Only LF ends a line; other separators may be part of a value.
+    pattern = rf"(?md)^{tag} *-(.*)$"
+    return F.transform(F.regexp_extract_all(unfolded, F.lit(pattern), 1), lambda v: F.regexp_replace(v, r"\A\s+|\s+\z", ""))
 
 
 def first_value(unfolded: Column, tag: str) -> Column:

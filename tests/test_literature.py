@@ -20,7 +20,7 @@ TAG_LINE = re.compile(r"^([A-Z]{1,4}) *-(.*)$")
 def parse_one(text: str) -> dict:
     """Brute-force MEDLINE parse: fields in order, continuation lines joined by one space."""
     fields: list[list] = []
-    for line in text.replace("\r\n", "\n").replace("\r", "\n").split("\n"):
+    for line in text.replace("\r\n", "\n").split("\n"):
         if line.startswith("      ") and fields:
             fields[-1][1] = fields[-1][1].rstrip(" \t") + " " + line.lstrip(" \t")
             continue
@@ -248,3 +248,19 @@ def test_medline_files_split_on_blank_lines(spark, tmp_path):
     assert set(rows) == {"1", "2"}
     assert rows["1"].title == "First title continued" and rows["1"].keywords == ["graph database"]
     assert rows["2"].keywords == []
+
+
+def test_values_keep_unusual_separators_and_lose_edge_space(spark):
+    # A made-up record with tabs around values and line separators other than LF inside them.
+    text = "PMID-\t12\t\r\nTI  - one\u2028two\u0085three\rfour \r\nOT  - \tkey word\t"
+    row = parse_records(spark.createDataFrame([(1, text)], "record_id long, medline string")).first()
+    assert (row.pmid, row.title, row.keywords) == ("12", "one\u2028two\u0085three\rfour", ["key word"])
+
+
+def test_keyword_lines_must_be_one_json_object(spark):
+    # Made-up lines: text after the object, two objects, and numeric ids.
+    lines = ['{"PMID":"1"} junk', '{"PMID":"2"}{"PMID":"3"}', '{"PMID":1.5e3}', ' {"PMID":7, "OT":["__LOWER__A"]} ']
+    kept, rejects = lit.clean_keyword_json(spark.createDataFrame(list(enumerate(lines)), "line_no long, json string"))
+    assert {(r.line_no, r.pmid) for r in kept.collect()} == {(2, "1500"), (3, "7")}
+    assert {(r.line_no, r.reason) for r in rejects.collect()} == {(0, "invalid_json"), (1, "invalid_json")}
+    assert "__LOWER__A" in lit.insert_statements(kept, "line_no").first().statement
