@@ -16,54 +16,40 @@ the pieces of its length.
 
 from __future__ import annotations
 
-import re
+import json
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from quarry.llm.bpe import shared_file
-from quarry.llm.memo import MEMO_WORDS, WordMemo
+from quarry.llm.bpe import byte_symbols, shared_file
 from quarry.session import ship_package, work_path
 
 SEARCH_STEPS = 20_000
 Plan = list[tuple[tuple[int, ...], int]]
 
-# The split of byte-level BPE: a faster form for characters below U+0250, and the general one.
-_BEYOND_LATIN = re.compile(r"[^\x00-ɏ]")
-_LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
-_LATIN_WORDS = re.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+"
-    rf"|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
-)
-_WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-)
+# How byte-level BPE splits a text into words. No part gives back what it took, so long runs of one kind are no burden.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
-def text_encoder(vocab_path: str) -> WordMemo:
-    """Encodes texts as the vocabulary file prescribes, asking the ``tokenizers`` library once per distinct word."""
-    library = Tokenizer.from_file(vocab_path)
-    library.no_truncation()
-    library.no_padding()
-    specials = [t.content for t in library.get_added_tokens_decoder().values()]
-    special = re.compile("(" + "|".join(map(re.escape, specials)) + ")")
+def text_encoder(vocab_path: str) -> tiktoken.Encoding:
+    """The encoder of a byte-level vocabulary file whose ids follow its merge order.
 
-    def split(text: str | None) -> list[str]:
-        if not text:
-            return []
-        if specials and "<" in text and (parts := special.split(text))[1:]:
-            return [w for p in parts for w in ([p] if p in specials else split(p))]
-        return (_WORDS if _BEYOND_LATIN.search(text) else _LATIN_WORDS).findall(text)
-
-    return WordMemo(split, lambda words: (e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)), 3 * MEMO_WORDS)
+    Special tokens written out in a text become those tokens.
+    """
+    with open(vocab_path, encoding="utf-8") as f:
+        spec = json.load(f)
+    byte_of = {symbol: b for b, symbol in enumerate(byte_symbols())}
+    specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in spec["model"]["vocab"].items() if token not in specials}
+    return tiktoken.Encoding(os.path.basename(vocab_path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=specials)
 
 
 def pieces(docs: DataFrame, vocab_path: str, capacity: int, end_id: int, keep_ids: bool = True) -> DataFrame:
@@ -79,12 +65,11 @@ def pieces(docs: DataFrame, vocab_path: str, capacity: int, end_id: int, keep_id
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = text_encoder(SparkFiles.get(vocab_file))
+        encoder = text_encoder(SparkFiles.get(vocab_file))
         for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
-            flat, cuts = memo.encode(batch.column(1).to_pylist())
             rows, ids = [], []
-            for doc_id, a, b in zip(batch.column(0).to_pylist(), cuts, cuts[1:]):
-                own = np.append(flat[a:b], end_id).astype("<u4")
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
                 edges = [0, *range(len(own) % capacity or capacity, len(own) + 1, capacity)]
                 for k, (start, end) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, k, start, end - start, crc32(own[start:end].tobytes())))
