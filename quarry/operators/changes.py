@@ -16,9 +16,9 @@ per-order sort:
 * each field then takes the last non-null value written after that start.
 
 These are ``max``/``min`` aggregates over ``struct(changed_at, change_id, ...)``
-in two passes joined on ``order_id``. Aggregates combine map-side and the joins
-are split by adaptive execution when one order holds a large share of the
-changes, so a hot order never lands whole in one task.
+in two passes joined on ``order_id`` and a salt. Aggregates combine map-side and
+the salt deals one order's changes over several tasks, so a hot order never
+lands whole in one of them.
 
 The status history needs every intermediate state, so it does sort: events
 are numbered in one total order, cut into equal chunks, and the window steps
@@ -34,6 +34,8 @@ from quarry.operators.ranking import number_rows
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "amount_cents", "status", "notes", "created_at"]
 OPS = ["update", "delete", "insert"]
+SALTS = 16  # join keys that one order's changes are dealt over
+CHUNK_ROWS = 1_000_000  # events in a chunk of the status history
 
 
 def resolve_base(orders: DataFrame) -> DataFrame:
@@ -66,10 +68,12 @@ def _seq() -> Column:
 
 def change_outcomes(changes: DataFrame) -> DataFrame:
     """Per changed order: last delete, first insert after it, last non-null status and amount, last change."""
-    c = changes.withColumn("k", _seq())
+    # One order's changes are dealt over several join keys; what they add up to is then combined per order.
+    c = changes.withColumns({"k": _seq(), "salt": F.pmod(F.xxhash64("change_id"), F.lit(SALTS)).cast("int")})
     writes = F.col("op").isin("update", "insert")
     first = c.groupBy("order_id").agg(F.max(F.when(F.col("op") == "delete", F.col("k"))).alias("last_del"))
-    c2 = c.join(first, "order_id", "inner")
+    first = first.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    c2 = c.join(first, ["order_id", "salt"], "inner")
     after_del = F.col("last_del").isNull() | (F.col("k") > F.col("last_del"))
     return c2.groupBy("order_id").agg(
         F.first("last_del").alias("last_del"),
@@ -130,6 +134,22 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(resolve_base(orders), valid_changes(changes))
 
 
+def delivery_lag(changes: DataFrame) -> DataFrame:
+    """``op, n_deliveries, min_seconds, max_seconds, mean_seconds`` from event to arrival, per lower-cased op.
+
+    Every delivery with an event time counts, repeats included. The lag is
+    negative for a change dated after its arrival.
+    """
+    lag = (F.col("ingested_at") - F.col("changed_at")).cast("interval second").cast("decimal(20,6)")
+    rows = changes.where(F.col("changed_at").isNotNull()).select(F.lower("op").alias("op"), lag.alias("lag"))
+    return rows.groupBy("op").agg(
+        F.count(F.lit(1)).alias("n_deliveries"),
+        F.min("lag").alias("min_seconds"),
+        F.max("lag").alias("max_seconds"),
+        F.avg("lag").cast("double").alias("mean_seconds"),
+    )
+
+
 def _history_events(orders: DataFrame, changes: DataFrame) -> DataFrame:
     base = resolve_base(orders).select(
         "order_id",
@@ -181,7 +201,7 @@ def _compose_carries(summaries: list) -> list[tuple]:
     return out
 
 
-def status_history(orders: DataFrame, changes: DataFrame, chunks: int | None = None) -> DataFrame:
+def status_history(orders: DataFrame, changes: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """``order_id, seq, status, valid_from, valid_to, change_id, op`` for every status an order held.
 
     The base row opens the history; every applied change adds a row with the
@@ -192,8 +212,8 @@ def status_history(orders: DataFrame, changes: DataFrame, chunks: int | None = N
 
     An order's events form one ordered sequence, and one order may hold a large
     share of all changes. So events are numbered in one total order (range
-    partitioned, see :mod:`quarry.operators.ranking`) and cut into ``chunks``
-    contiguous chunks of equal size; the window steps run per order and chunk,
+    partitioned, see :mod:`quarry.operators.ranking`) and cut into contiguous
+    chunks of ``chunk_rows`` events; the window steps run per order and chunk,
     never over a whole order. Only orders crossing a chunk boundary (at most
     one per boundary) need the state entering each chunk; it is composed on the
     driver from one summary row per such order and chunk, a table bounded by
@@ -202,10 +222,8 @@ def status_history(orders: DataFrame, changes: DataFrame, chunks: int | None = N
     spark = orders.sparkSession
     events = _history_events(orders, changes)
     order = [F.col("order_id"), (F.col("op") != "base"), F.col("changed_at"), F.col("change_id").asc_nulls_first()]
-    numbered, total = number_rows(events, order, "pos")
-    n_chunks = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    size = max(1, -(-total // max(1, n_chunks)))
-    ev = numbered.withColumn("chunk", F.floor(F.col("pos") / size).cast("long"))
+    numbered, _ = number_rows(events, order, "pos")
+    ev = numbered.withColumn("chunk", F.floor(F.col("pos") / chunk_rows).cast("long"))
 
     w = Window.partitionBy("order_id", "chunk").orderBy("pos")
     marker = F.when(F.col("op").isin("base", "insert"), F.lit(1)).when(F.col("op") == "delete", F.lit(0))

@@ -181,12 +181,16 @@ def fold_by_key(
         if keys:
             yield frame(keys, values)
 
-    # Nulls are left out before pandas sees the values, so integer columns stay int64
-    # (pandas would turn them into float64 and lose precision above 2**53); keys whose
-    # values are all null are added back by a built-in aggregate.
+    # Null values are left out and null keys folded apart before pandas sees them, so integer
+    # columns stay int64 (pandas would turn them into float64 and lose precision above 2**53);
+    # keys whose values are all null are added back by a built-in aggregate.
     values_only = df.select(key, value).where(F.col(value).isNotNull())
-    partials = values_only.mapInPandas(partial, schema)
-    folded = partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        partials = rows.mapInPandas(partial, schema)
+        return partials.repartition(key).sortWithinPartitions(key).mapInPandas(final, schema)
+
+    folded = fold(values_only.where(F.col(key).isNotNull())).unionByName(fold(values_only.where(F.col(key).isNull())))
     null_only = (
         df.groupBy(key)
         .agg(F.count(value).alias("__quarry_n"))

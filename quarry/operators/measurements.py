@@ -2,10 +2,9 @@
 
 Inputs are a denormalised mart (``person_id, concept_name, value_as_number,
 measurement_date``), a fact table keyed by ``measurement_id`` with a concept
-id, and the concept dimension. Per-person work is expressed as aggregates and
-joins on ``(person_id, date)`` or ``person_id``: aggregates combine map-side,
-and adaptive execution splits a join partition when one person holds a large
-share of the rows, so no person's rows are sorted or buffered in a single task.
+id, and the concept dimension. Per-person work is expressed as aggregates,
+which combine map-side, and joins on ``person_id`` together with a date or a
+salt, so no person's rows are sorted or buffered in a single task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 BODY_WEIGHT = "body weight"
+SALTS = 16  # join keys that one person's readings are dealt over
 
 
 def is_exactly(name: Column, text: str) -> Column:
@@ -74,7 +74,9 @@ def change_from_baseline(
 
     As the output is distinct, each side is reduced to its distinct
     ``(person_id, value, date)`` before the pairing join, so repeated readings
-    do not multiply the pairs.
+    do not multiply the pairs. A person's follow-ups are dealt over ``SALTS``
+    join keys and the few baseline rows are repeated for each of them, so one
+    person with very many readings is spread over several tasks.
     """
     base = (
         first_dated_rows(mart, concept)
@@ -87,7 +89,9 @@ def change_from_baseline(
         .select("person_id", F.col("value_as_number").alias("value"), F.col("measurement_date").alias("date"))
         .distinct()
     )
-    pairs = base.join(follow, "person_id", "inner")
+    base = base.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    follow = follow.withColumn("salt", F.pmod(F.xxhash64("value", "date"), F.lit(SALTS)).cast("int"))
+    pairs = base.join(follow, ["person_id", "salt"], "inner")
     change = (F.col("value") - F.col("base_value")).alias("weight_change")
     if date_diff == "days":
         days = F.datediff(F.col("date"), F.col("base_date")).cast("int")

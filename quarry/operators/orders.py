@@ -10,6 +10,7 @@ a relational table would enforce on insert.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -235,33 +236,18 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int, columns: Sequen
 def table_profile(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """``table_name``, ``table_rows``, ``file_count``, ``total_bytes`` per stored table.
 
-    Row counts come from a scan of the hidden ``_metadata`` column; files and
-    bytes from the distinct data files that scan touched.
+    Files are listed, not read, so those without rows count as well.
     """
+    none = F.lit(0).cast("long")
     parts = []
     for name, path in paths.items():
-        files = (
-            spark.read.parquet(path)
-            .select("_metadata.file_path", "_metadata.file_size")
-            .groupBy("file_path")
-            .agg(F.count(F.lit(1)).alias("rows"), F.first("file_size").alias("size"))
-        )
-        parts.append(
-            files.agg(
-                F.sum("rows").cast("long").alias("table_rows"),
-                F.count(F.lit(1)).alias("file_count"),
-                F.sum("size").cast("long").alias("total_bytes"),
-            ).select(F.lit(name).alias("table_name"), "table_rows", "file_count", "total_bytes")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "table_name",
-        F.coalesce("table_rows", F.lit(0).cast("long")).alias("table_rows"),
-        "file_count",
-        F.coalesce("total_bytes", F.lit(0).cast("long")).alias("total_bytes"),
-    )
+        rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("table_rows"))
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("length")
+        sizes = files.agg(F.count(F.lit(1)).alias("file_count"), F.coalesce(F.sum("length"), none).alias("total_bytes"))
+        parts.append(rows.select(F.lit(name).alias("table_name"), "table_rows", none.alias("file_count"), none.alias("total_bytes")))
+        parts.append(sizes.select(F.lit(name).alias("table_name"), none.alias("table_rows"), "file_count", "total_bytes"))
+    measures = ["table_rows", "file_count", "total_bytes"]
+    return functools.reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(*[F.sum(c).alias(c) for c in measures])
 
 
 ORDER_SCHEMA = T.StructType(

@@ -40,6 +40,20 @@ def changed_orders_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 CHANGED_ORDERS_LOOKUP_SQL = "SELECT * FROM shop_orders WHERE order_id IN (SELECT order_id FROM order_changes)"
 
 
+def change_delivery_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds that order changes take from event to arrival, per operation."""
+    return changes.delivery_lag(read_table(spark, base_dir, "order_changes"))
+
+
+CHANGE_DELIVERY_LAG_SQL = """
+WITH lags AS (
+  SELECT lower(op) AS op, CAST((epoch_us(ingested_at) - epoch_us(changed_at)) / 1e6 AS DECIMAL(20, 6)) AS lag
+  FROM order_changes WHERE changed_at IS NOT NULL)
+SELECT op, count(*) AS n_deliveries, min(lag) AS min_seconds, max(lag) AS max_seconds, avg(lag) AS mean_seconds
+FROM lags GROUP BY op
+"""
+
+
 def customer_change_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes and changed orders per customer.
 

@@ -25,7 +25,9 @@ def parsed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def medline_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed records with a PMID, written as JSON Lines; records without one go to a reject table."""
-    parsed = parsed_records(spark, base_dir)
+    path = work_path(spark, "medline_records_parsed")
+    parsed_records(spark, base_dir).write.mode("errorifexists").parquet(path)
+    parsed = spark.read.parquet(path)
     good = parsed.where(F.col("pmid").isNotNull()).select(*RECORD_COLUMNS)
     rejects = parsed.where(F.col("pmid").isNull()).select("record_id", "fetched_at")
     out = work_path(spark, "medline_records_json")
@@ -51,8 +53,9 @@ def keyword_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed PMID and keyword-list table from the JSON export; unreadable lines are rejected."""
     kept, rejects = cleaned_keywords(spark, base_dir)
     rejects.write.mode("errorifexists").parquet(work_path(spark, "keyword_records_rejects"))
-    kept.write.mode("errorifexists").parquet(work_path(spark, "keyword_records_clean"))
-    return kept
+    path = work_path(spark, "keyword_records_clean")
+    kept.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def keyword_sql_export(spark: SparkSession, base_dir: str, batch_size: int = 100) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import measurements as m
 from quarry.session import work_path
@@ -79,10 +80,11 @@ FROM mart_measurements GROUP BY concept_name
 def measurement_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reject reasons per fact row; clean rows and rejects are stored as two tables."""
     _, facts, concepts = _inputs(spark, base_dir)
-    clean, rejects, reasons = m.quarantine_facts(facts, concepts)
+    clean, rejects, _ = m.quarantine_facts(facts, concepts)
     clean.write.mode("errorifexists").parquet(work_path(spark, "measurement_facts_clean"))
-    rejects.write.mode("errorifexists").parquet(work_path(spark, "measurement_facts_quarantine"))
-    return reasons
+    path = work_path(spark, "measurement_facts_quarantine")
+    rejects.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("measurement_id", F.explode("reasons").alias("reason"))
 
 
 MEASUREMENT_QUARANTINE_SQL = """

@@ -1,12 +1,16 @@
 """Streaming jobs run over the stored tables: each table is read as a stream and the job
-runs until it has consumed everything present, then its result table is read back."""
+runs until it has consumed everything present, then its result table is read back.
+
+``root`` is the folder of a job's table and checkpoint. The next run with the same
+one resumes there; without it, each folder of tables has its own (see
+:func:`quarry.session.lasting_path`)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quarry.session import work_path
+from quarry.session import lasting_path
 from quarry.sources.tables import read_table, stream_table
 from quarry.streaming import jobs
 from quarry.streaming.sinks import read_appended, read_latest
@@ -34,19 +38,19 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Running word counts over ``text_lines`` read as a stream."""
-    root, ckpt = work_path(spark, "word_counts"), work_path(spark, "word_counts_checkpoint")
-    _run(jobs.word_count_stream(stream_table(spark, base_dir, "text_lines"), root, ckpt))
-    return read_latest(spark, root, WORD_COUNTS, ["word"])
+    root = root or lasting_path(spark, base_dir, "word_counts")
+    _run(jobs.word_count_stream(stream_table(spark, base_dir, "text_lines"), f"{root}/table", f"{root}/checkpoint"))
+    return read_latest(spark, f"{root}/table", WORD_COUNTS, ["word"])
 
 
-def person_weight_summary_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def person_weight_summary_stream(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The per-person body-weight summary kept current from ``measurement_facts`` read as a stream."""
-    root, ckpt = work_path(spark, "weight_summary"), work_path(spark, "weight_summary_checkpoint")
+    root = root or lasting_path(spark, base_dir, "weight_summary")
     concepts = read_table(spark, base_dir, "concepts")
     facts = stream_table(spark, base_dir, "measurement_facts")
-    _run(jobs.weight_summary_stream(facts, concepts, root, ckpt))
+    _run(jobs.weight_summary_stream(facts, concepts, f"{root}/table", f"{root}/checkpoint"))
     schema = read_table(spark, base_dir, "measurement_facts").schema
     out = T.StructType(
         [
@@ -58,28 +62,27 @@ def person_weight_summary_stream(spark: SparkSession, base_dir: str) -> DataFram
             T.StructField("max_weight", schema["value_as_number"].dataType),
         ]
     )
-    return read_latest(spark, root, out, ["person_id"])
+    return read_latest(spark, f"{root}/table", out, ["person_id"])
 
 
-def order_changes_stream_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_changes_stream_upsert(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The orders table kept current from ``order_changes`` read as a stream."""
-    root, ckpt = work_path(spark, "orders_live"), work_path(spark, "orders_live_checkpoint")
+    root = root or lasting_path(spark, base_dir, "orders_live")
     orders = read_table(spark, base_dir, "shop_orders")
-    _run(jobs.order_changes_stream(orders, stream_table(spark, base_dir, "order_changes"), root, ckpt))
-    return jobs.orders_table(spark, root)
+    _run(jobs.order_changes_stream(orders, stream_table(spark, base_dir, "order_changes"), f"{root}/orders", f"{root}/checkpoint"))
+    return jobs.orders_table(spark, f"{root}/orders")
 
 
-def hourly_change_counts_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_change_counts_watermark(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Distinct changes per event-time hour and op from ``order_changes`` read as a stream."""
-    root, ckpt = work_path(spark, "hourly_changes"), work_path(spark, "hourly_changes_checkpoint")
-    _run(jobs.hourly_change_counts(stream_table(spark, base_dir, "order_changes"), root, ckpt))
-    return read_latest(spark, root, HOURLY_COUNTS, ["window_start", "op"])
+    root = root or lasting_path(spark, base_dir, "hourly_changes")
+    _run(jobs.hourly_change_counts(stream_table(spark, base_dir, "order_changes"), f"{root}/table", f"{root}/checkpoint"))
+    return read_latest(spark, f"{root}/table", HOURLY_COUNTS, ["window_start", "op"])
 
 
-def medline_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def medline_stream_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Keyword rows appended from ``medline_records`` read as a stream."""
-    root = work_path(spark, "medline_stream")
-    ckpt = work_path(spark, "medline_stream_checkpoint")
+    root = root or lasting_path(spark, base_dir, "medline_stream")
     records = stream_table(spark, base_dir, "medline_records")
-    _run(jobs.medline_ingest_stream(records, f"{root}/keywords", f"{root}/rejects", ckpt))
+    _run(jobs.medline_ingest_stream(records, f"{root}/keywords", f"{root}/rejects", f"{root}/checkpoint"))
     return read_appended(spark, f"{root}/keywords", KEYWORD_ROWS)

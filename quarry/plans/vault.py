@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import vault
 from quarry.plans.literature import parsed_records
-from quarry.session import work_path
+from quarry.session import lasting_path, work_path
 from quarry.sources.tables import read_table
 
 
@@ -15,10 +15,13 @@ def _inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, base_dir, "vault_docs"), read_table(spark, base_dir, "vault_keys")
 
 
-def vault_issue_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Issue and store a new key for every stored document without one; return the key store."""
+def vault_issue_keys(spark: SparkSession, base_dir: str, new_keys_path: str | None = None) -> DataFrame:
+    """Issue and store a new key for every stored document without one; return the key store.
+
+    New keys are kept in ``new_keys_path``, where the next run finds them.
+    """
     docs, keys = _inputs(spark, base_dir)
-    new_keys = vault.issue_keys(docs, keys, work_path(spark, "vault_new_keys"))
+    new_keys = vault.issue_keys(docs, keys, new_keys_path or lasting_path(spark, base_dir, "vault_new_keys"))
     return vault.key_store_after_issue(keys, new_keys)
 
 
@@ -29,18 +32,21 @@ def record_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.select(F.concat(F.lit("rec_"), F.col("record_id").cast("string")).alias("doc_id"), doc.alias("content"))
 
 
-def _encrypt_records(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def _encrypt_records(spark: SparkSession, base_dir: str, keys_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     docs = record_documents(spark, base_dir)
     no_keys = spark.createDataFrame([], "doc_id string, key binary")
-    keys = vault.issue_keys(docs, no_keys, work_path(spark, "record_keys"))
+    keys = vault.issue_keys(docs, no_keys, keys_path or lasting_path(spark, base_dir, "record_keys"))
     tokens_path = work_path(spark, "record_tokens")
     vault.encrypt_documents(docs, keys).write.mode("errorifexists").parquet(tokens_path)
     return docs, spark.read.parquet(tokens_path)
 
 
-def vault_encrypt_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Encrypt each record document under its own new key: keys are stored first, then the tokens."""
-    _, tokens = _encrypt_records(spark, base_dir)
+def vault_encrypt_documents(spark: SparkSession, base_dir: str, keys_path: str | None = None) -> DataFrame:
+    """Encrypt each record document under its own key: keys are stored first, then the tokens.
+
+    Keys are kept in ``keys_path``, and the next run uses them again.
+    """
+    _, tokens = _encrypt_records(spark, base_dir, keys_path)
     return tokens
 
 

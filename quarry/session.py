@@ -8,6 +8,7 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import shutil
 import tempfile
@@ -88,6 +89,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder in which a job over the tables of ``base_dir`` keeps what its next run must find again.
+
+    Issued keys and stream progress live here. The path depends on the two
+    names only, so it is the same in every session with the same
+    ``spark.quarry.work.dir`` or, without that, ``spark.checkpoint.dir``.
+    """
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    tables = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{(root or checkpoint_dir(spark)).rstrip('/')}/quarry-kept/{tables}/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -86,9 +86,9 @@ def hourly_change_counts(
     ingested_at)``, so a change stamped with a future event time cannot drag
     it ahead of the feed and make punctual changes look late; the counts still
     fall into the hour of ``changed_at``. Redeliveries repeat ``change_id`` and
-    are dropped while the watermark still holds the first delivery. The
-    de-duplication state is released behind the watermark; the hourly counts
-    are one small state row per hour and op.
+    are dropped however late they come: a change stamped far ahead may arrive
+    again long after the watermark has passed its first delivery, so the state
+    keeps every id. The hourly counts are one small state row per hour and op.
     """
     ntz = feed.schema["changed_at"].dataType.typeName() == "timestamp_ntz"
 
@@ -108,7 +108,7 @@ def hourly_change_counts(
         .withColumn("watermark_time", F.least(instant("changed_at"), instant("ingested_at")))
         .withWatermark("watermark_time", delay)
     )
-    unique = timed.dropDuplicatesWithinWatermark(["change_id"])
+    unique = timed.dropDuplicates(["change_id"])
     c = F.col("changed_at")
     hour = (
         F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -160,12 +160,23 @@ def python_history(orders, feed):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("chunks", [None, 3, 997])
-def test_history_matches_python(spark, data_root, folder, chunks):
+@pytest.mark.parametrize("chunk_rows", [changes.CHUNK_ROWS, 5000, 17])
+def test_history_matches_python(spark, data_root, folder, chunk_rows):
     base = f"{data_root}/{folder}"
     orders = pq.read_table(f"{base}/shop_orders.parquet").to_pylist()
     feed = pq.read_table(f"{base}/order_changes.parquet").to_pylist()
     o = spark.read.parquet(f"{base}/shop_orders.parquet")
     f = spark.read.parquet(f"{base}/order_changes.parquet")
-    got = changes.status_history(o, f, chunks).collect()
+    got = changes.status_history(o, f, chunk_rows).collect()
     assert multiset(got) == multiset(python_history(orders, feed))
+
+
+def test_lag_counts_every_delivery(spark):
+    feed = spark.sql("""
+        SELECT * FROM VALUES
+          ('Update', timestamp_ntz'2024-03-30 12:00:00', timestamp_ntz'2024-03-31 12:00:00.5'),
+          ('update', timestamp_ntz'2024-03-30 12:00:00', timestamp_ntz'2024-03-30 11:59:59'),
+          ('delete', NULL, timestamp_ntz'2024-03-30 11:59:59') AS t(op, changed_at, ingested_at)""")
+    (row,) = changes.delivery_lag(feed).collect()
+    assert (row.op, row.n_deliveries, float(row.min_seconds), float(row.max_seconds)) == ("update", 2, -1.0, 86400.5)
+    assert row.mean_seconds == 43199.75

@@ -172,3 +172,19 @@ def test_top_words_sketch_on_many_partitions(spark):
     n_tokens = sum(exact.values())
     got = {r.word: r.est_count for r in sketches.approx_top_words(df, "line", 100, 0.001).collect()}
     assert "hot" in got and abs(got["hot"] - exact["hot"]) <= 0.001 * n_tokens
+
+
+def test_fold_keeps_large_keys_apart_beside_a_null_key(spark):
+    rows = [(2**53, 1), (2**53 + 1, 2), (None, 3), (None, 4)]
+    df = spark.createDataFrame(rows, "k long, v long").coalesce(1)
+    got = keyed.fold_by_key(df, "k", "v", operator.add, T.LongType(), "total").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(2**53, 1), (2**53 + 1, 2), (None, 7)], key=str)
+
+
+def test_profile_counts_files_without_rows(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(3).coalesce(1).write.parquet(path)
+    spark.range(0).coalesce(1).write.mode("append").parquet(path)
+    size = sum(f.stat().st_size for f in (tmp_path / "t").glob("part-*"))
+    (row,) = orders.table_profile(spark, {"t": path}).collect()
+    assert tuple(row) == ("t", 3, 2, size)

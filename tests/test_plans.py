@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from quarry.operators.changes import merge_changes
 from quarry.plans import literature, measurements, orders, vault, words
 from tests.conftest import multiset
 
@@ -74,3 +76,14 @@ def test_results_do_not_depend_on_partitioning(spark, base, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_hot_persons_and_orders_are_dealt_over_salted_keys(spark, base):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        orders_read, feed = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("shop_orders", "order_changes"))
+        for df, key in ((measurements.change_from_baseline(spark, base), "person_id"), (merge_changes(orders_read, feed), "order_id")):
+            assert re.search(rf"hashpartitioning\({key}#\d+L?, salt#\d+", plan_text(df))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

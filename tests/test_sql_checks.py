@@ -52,6 +52,7 @@ CASES = {
     "vault_key_audit": (vault.vault_key_audit, vault.VAULT_KEY_AUDIT_SQL),
     "changed_orders_lookup": (changes.changed_orders_lookup, changes.CHANGED_ORDERS_LOOKUP_SQL),
     "customer_change_activity": (changes.customer_change_activity, changes.CUSTOMER_CHANGE_ACTIVITY_SQL),
+    "change_delivery_lag": (changes.change_delivery_lag, changes.CHANGE_DELIVERY_LAG_SQL),
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import changes, keyed, measurements
-from quarry.plans import literature
+from quarry.plans import literature, streams
 from quarry.streaming import jobs
 from quarry.streaming.sinks import KeyedUpsertSink, compact, read_appended, read_latest
 from tests.conftest import multiset
@@ -138,3 +138,32 @@ def test_upsert_sink_retry_deletes_and_compaction(spark, tmp_path):
     gone = spark.createDataFrame([("d", None, True), ("a", 9, False)], "k string, v long, __quarry_deleted boolean")
     sink(gone, 2)
     assert multiset(read_latest(spark, root, schema, ["k"]).collect()) == multiset([("a", 9), ("b", 5), ("c", 3)])
+
+
+@pytest.mark.parametrize("job", [streams.word_count_stream, streams.order_changes_stream_upsert, streams.hourly_change_counts_watermark])
+def test_second_run_resumes(spark, odd_dir, tmp_path, job):
+    root = str(tmp_path / "kept")
+    first = multiset(job(spark, odd_dir, root).collect())
+    batches = os.listdir(f"{root}/checkpoint/commits")
+    assert first and multiset(job(spark, odd_dir, root).collect()) == first
+    assert set(batches) <= set(os.listdir(f"{root}/checkpoint/commits"))
+
+
+def test_change_stamped_ahead_counts_once(spark, dirs):
+    landing, out, ckpt = dirs
+    feed = spark.sql("""
+        SELECT * FROM VALUES
+          (1L, 'update', timestamp_ntz'2024-06-01 00:30:00', timestamp_ntz'2024-01-01 00:00:00'),
+          (2L, 'update', timestamp_ntz'2024-03-01 00:30:00', timestamp_ntz'2024-03-01 01:00:00'),
+          (3L, 'update', timestamp_ntz'2024-03-05 00:30:00', timestamp_ntz'2024-03-05 01:00:00'),
+          (1L, 'update', timestamp_ntz'2024-06-01 00:30:00', timestamp_ntz'2024-04-01 00:00:00')
+          AS t(change_id, op, changed_at, ingested_at)""")
+    os.makedirs(landing)
+    now = time.time()
+    rows = feed.toArrow()
+    for i in range(4):
+        pq.write_table(rows.slice(i, 1), f"{landing}/{i}.parquet")
+        os.utime(f"{landing}/{i}.parquet", (now + i, now + i))
+    source = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", "1").parquet(landing)
+    run(jobs.hourly_change_counts(source, out, ckpt))
+    assert [r.n_changes for r in read_latest(spark, out, streams.HOURLY_COUNTS, ["window_start", "op"]).collect()] == [1, 1, 1]

@@ -141,3 +141,11 @@ def test_stored_tables(spark, data_root, folder):
 def test_round_trip_on_records(spark, data_root):
     rows = plans.vault_roundtrip_check(spark, f"{data_root}/sf0.01").collect()
     assert rows and all(r.status == "ok" and r.same for r in rows)
+
+
+def test_second_run_issues_no_new_keys(spark, odd_dir, tmp_path):
+    store = str(tmp_path / "keys")
+    first, second = (plans.vault_issue_keys(spark, odd_dir, store).collect() for _ in range(2))
+    assert any(r.is_new for r in first) and multiset(first) == multiset(second)
+    keys = [{r.doc_id: bytes(r.key) for r in plans.vault_encrypt_documents(spark, odd_dir).collect()} for _ in range(2)]
+    assert keys[0] and keys[0] == keys[1]
