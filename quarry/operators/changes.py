@@ -134,6 +134,28 @@ def merge_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return apply_changes(resolve_base(orders), valid_changes(changes))
 
 
+def backlog_by_day(history: DataFrame) -> DataFrame:
+    """``day, status, n_orders``: orders standing in each status at the end of each day with an event.
+
+    ``history`` is a stored :func:`status_history`. Every row adds an order to
+    its status on its first day and takes it off on the day it ends; the
+    running totals are tables of days and statuses, however many orders exist.
+    """
+    dated = history.where(F.col("valid_from").isNotNull())
+    days = dated.select(F.to_date("valid_from").alias("day")).distinct()
+    begin, end = F.to_date("valid_from"), F.to_date("valid_to")
+    held = dated.where((F.col("op") != "delete") & (end.isNull() | (end > begin)))
+    steps = held.select("status", F.explode(F.array(
+        F.struct(begin.alias("day"), F.lit(1).alias("n")), F.struct(end.alias("day"), F.lit(-1).alias("n"))
+    )).alias("step")).where("step.day IS NOT NULL")
+    totals = steps.groupBy("status", "step.day").agg(F.sum("step.n").alias("n"))
+    by_day = Window.partitionBy("status").orderBy("day")
+    until = F.coalesce(F.lead("day").over(by_day), F.date_add(days.agg(F.max("day")).scalar(), 1))
+    runs = totals.select("status", "day", until.alias("until"), F.sum("n").over(by_day).alias("n_orders")).where("n_orders > 0")
+    each = runs.select(F.explode(F.sequence("day", F.date_sub("until", 1))).alias("day"), "status", "n_orders")
+    return each.join(days, "day", "left_semi")
+
+
 def delivery_lag(changes: DataFrame) -> DataFrame:
     """``op, n_deliveries, min_seconds, max_seconds, mean_seconds`` from event to arrival, per lower-cased op.
 

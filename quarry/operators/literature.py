@@ -136,6 +136,18 @@ def keyword_frequency(kw: DataFrame, id_col: str = "line_no") -> DataFrame:
     )
 
 
+def keyword_pairs(kw: DataFrame) -> DataFrame:
+    """``keyword_a, keyword_b, n_pmids``: publications carrying both keywords, for each pair that one carries.
+
+    Keywords are compared trimmed and in lower case; blank ones are left out.
+    ``keyword_a`` is the smaller one.
+    """
+    each = kw.select("pmid", F.explode("ot").alias("raw"))
+    each = each.select("pmid", F.lower(F.trim("raw", F.lit(" \t\r\n"))).alias("keyword_a")).where("keyword_a != ''").distinct()
+    pairs = each.join(each.withColumnRenamed("keyword_a", "keyword_b"), "pmid").where("keyword_a < keyword_b")
+    return pairs.groupBy("keyword_a", "keyword_b").agg(F.count(F.lit(1)).alias("n_pmids"))
+
+
 def search(records: DataFrame, phrase: str, year: int) -> DataFrame:
     """Distinct ``pmid`` of records of ``year`` whose title, abstract or a keyword contains ``phrase``, ignoring case."""
     p = F.lit(phrase.lower())

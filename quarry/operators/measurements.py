@@ -103,6 +103,31 @@ def change_from_baseline(
     return out.where(F.col("weight_change") != 0).distinct()
 
 
+def change_curve(mart: DataFrame, facts: DataFrame, concepts: DataFrame, concept: str = BODY_WEIGHT, days: int = 30) -> DataFrame:
+    """``period, n_persons, mean_change``: mean change from the start weight per period of ``days`` days.
+
+    The start weight is the mean of a person's non-zero values on their first
+    date. Each person counts once in a period, with the mean of their changes
+    there. Exact repeats count once; readings before the first date or without
+    a date are left out.
+    """
+    value = F.col("value_as_number").cast("double")
+    start = first_dated_rows(mart, concept).distinct().where(value != 0).groupBy("person_id").agg(
+        F.avg(value).alias("start_weight"), F.min("measurement_date").alias("start_date")
+    )
+    start = start.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    follow = follow_up_rows(facts, concepts, concept).distinct().select(
+        "person_id", value.alias("value"), F.col("measurement_date").alias("date")
+    )
+    follow = follow.withColumn("salt", F.pmod(F.xxhash64("value", "date"), F.lit(SALTS)).cast("int"))
+    since = F.datediff("date", "start_date")
+    changes = follow.join(start, ["person_id", "salt"]).where(since >= 0).select(
+        "person_id", F.floor(since / days).cast("int").alias("period"), (F.col("value") - F.col("start_weight")).alias("change")
+    )
+    per_person = changes.groupBy("person_id", "period").agg(F.avg("change").alias("change"))
+    return per_person.groupBy("period").agg(F.count(F.lit(1)).alias("n_persons"), F.avg("change").alias("mean_change"))
+
+
 def dedup_facts(facts: DataFrame, key: str = "measurement_id") -> DataFrame:
     """One row per ``key``; rows sharing a key are identical deliveries."""
     return facts.dropDuplicates([key])

@@ -27,6 +27,13 @@ def order_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes.status_history(*_inputs(spark, base_dir))
 
 
+def order_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders standing in each status at the end of each day."""
+    path = work_path(spark, "order_status_history")
+    order_status_history(spark, base_dir).write.mode("errorifexists").parquet(path)
+    return changes.backlog_by_day(spark.read.parquet(path))
+
+
 def changed_orders_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored order rows, repeats kept, of every order the change feed touches.
 

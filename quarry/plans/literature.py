@@ -75,6 +75,12 @@ def keyword_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     return lit.keyword_frequency(kept)
 
 
+def keyword_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of publications carrying each pair of keywords of the cleaned keyword table."""
+    kept, _ = cleaned_keywords(spark, base_dir)
+    return lit.keyword_pairs(kept)
+
+
 def _with_pmid(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed_records(spark, base_dir).where(F.col("pmid").isNotNull())
 

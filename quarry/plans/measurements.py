@@ -65,6 +65,26 @@ JOIN (SELECT person_id, min(measurement_date) AS first_date FROM bw GROUP BY per
 """
 
 
+def weight_change_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean change in body weight since the first recorded weight, per 30-day period."""
+    return m.change_curve(*_inputs(spark, base_dir))
+
+
+WEIGHT_CHANGE_CURVE_SQL = """
+WITH start AS (
+  SELECT person_id, measurement_date AS start_date, avg(CAST(value_as_number AS DOUBLE)) FILTER (value_as_number <> 0) AS start_weight
+  FROM (SELECT DISTINCT * FROM mart_measurements WHERE lower(concept_name) = 'body weight' AND measurement_date IS NOT NULL)
+  GROUP BY person_id, measurement_date QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY measurement_date) = 1),
+readings AS (
+  SELECT DISTINCT * FROM measurement_facts WHERE value_as_number <> 0
+    AND measurement_concept_id IN (SELECT concept_id FROM concepts WHERE lower(concept_name) LIKE '%body weight%')),
+persons AS (
+  SELECT person_id, (measurement_date - start_date) // 30 AS period, avg(CAST(value_as_number AS DOUBLE) - start_weight) AS change
+  FROM readings JOIN start USING (person_id) WHERE measurement_date >= start_date AND start_weight IS NOT NULL GROUP BY ALL)
+SELECT CAST(period AS INTEGER) AS period, count(*) AS n_persons, avg(change) AS mean_change FROM persons GROUP BY ALL
+"""
+
+
 def mart_concept_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw mart concept names with their row and person counts and exact-match flag."""
     return m.concept_name_variants(read_table(spark, base_dir, "mart_measurements"))

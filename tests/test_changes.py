@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
 import pyarrow.parquet as pq
@@ -180,3 +181,15 @@ def test_lag_counts_every_delivery(spark):
     (row,) = changes.delivery_lag(feed).collect()
     assert (row.op, row.n_deliveries, float(row.min_seconds), float(row.max_seconds)) == ("update", 2, -1.0, 86400.5)
     assert row.mean_seconds == 43199.75
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_backlog_counts_each_order_at_the_end_of_each_day(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    want, rows = collections.Counter(), plans.order_status_history(spark, base).collect()
+    days = {r.valid_from.date() for r in rows if r.valid_from}
+    for r in rows:
+        if r.op != "delete" and r.valid_from:
+            want.update((d, r.status) for d in days if r.valid_from.date() <= d and (r.valid_to is None or d < r.valid_to.date()))
+    got = {(r.day, r.status): r.n_orders for r in plans.order_backlog_by_day(spark, base).collect()}
+    assert got == want

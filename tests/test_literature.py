@@ -264,3 +264,9 @@ def test_keyword_lines_must_be_one_json_object(spark):
     assert {(r.line_no, r.pmid) for r in kept.collect()} == {(2, "1500"), (3, "7")}
     assert {(r.line_no, r.reason) for r in rejects.collect()} == {(0, "invalid_json"), (1, "invalid_json")}
     assert "__LOWER__A" in lit.insert_statements(kept, "line_no").first().statement
+
+
+def test_keyword_pairs_count_publications_once(spark):
+    rows = [("1", ["B ", "a", "A", None, " "]), ("1", ["c"]), ("2", ["b", "\tA"]), ("3", ["a"])]
+    got = lit.keyword_pairs(spark.createDataFrame(rows, "pmid string, ot array<string>")).collect()
+    assert sorted(map(tuple, got)) == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]

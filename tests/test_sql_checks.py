@@ -32,6 +32,7 @@ CASES = {
         measurements.change_from_baseline_numeric_dates,
         measurements.CHANGE_FROM_BASELINE_NUMERIC_DATES_SQL,
     ),
+    "weight_change_curve": (measurements.weight_change_curve, measurements.WEIGHT_CHANGE_CURVE_SQL),
     "first_weight_rows": (measurements.first_weight_rows, measurements.FIRST_WEIGHT_ROWS_SQL),
     "mart_concept_name_variants": (measurements.mart_concept_name_variants, measurements.MART_CONCEPT_NAME_VARIANTS_SQL),
     "measurement_quarantine": (measurements.measurement_quarantine, measurements.MEASUREMENT_QUARANTINE_SQL),
