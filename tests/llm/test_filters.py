@@ -45,6 +45,23 @@ def test_licences_are_named_and_talk_about_them_is_not(spark):
     assert {(r.doc_id, r.line, r.family) for r in found} == {(0, 1, "MIT"), (1, 0, "Apache-2.0")}
 
 
+def test_licence_titles_tags_and_wrapped_headers_are_found(spark):
+    gpl = (
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."
+    )
+    want = {
+        "MIT License": "MIT", "The MIT License (MIT)": "MIT", "// SPDX-License-Identifier: MIT": "MIT", "BSD 3-Clause License": "BSD-3-Clause",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n  Version 3, 19 November 2007": "AGPL-3.0", gpl: "GPL-3.0", gpl.replace("General", "Lesser General"): "LGPL-3.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0", "CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0", "GPLv2": "GPL-2.0",
+        "Licensed under the GNU General Public License": "GPL-1.0-or-later", "Licensed under the Apache\nLicense, Version 2.0": "Apache-2.0",
+        "the mit in german text": None, "Apache helicopters of version 2.0": None, "a gnu in the general public": None,
+    }
+    texts = [*want, *(f"ordinary text number {i}\nand more of it" for i in range(60))]
+    found = licences.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(i, family) for i, family in enumerate(want.values()) if family]
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "http://c", "é\r\n\r\nWARC/1.1"), (4, "http://d", None), (5, "http://e", "")]
     root = work_path(spark, "warc-test")
