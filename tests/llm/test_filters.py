@@ -62,6 +62,13 @@ def test_licence_titles_tags_and_wrapped_headers_are_found(spark):
     assert sorted((r.doc_id, r.family) for r in found) == [(i, family) for i, family in enumerate(want.values()) if family]
 
 
+def test_every_licence_of_a_line_is_named(spark):
+    texts = ["Released under the MIT License. Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: GPL-2.0-or-later OR Apache-2.0"]
+    texts += [f"ordinary text number {i}\nand more of it" for i in range(60)]
+    found = licences.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(0, "MIT"), (0, "Apache-2.0"), (1, "GPL-2.0"), (1, "Apache-2.0")}
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "http://c", "é\r\n\r\nWARC/1.1"), (4, "http://d", None), (5, "http://e", "")]
     root = work_path(spark, "warc-test")
