@@ -4,7 +4,7 @@ Documents longer than a sequence are cut into pieces. What remains is bin
 packing, and only the number of pieces of each length matters for it: a table
 of at most ``capacity`` rows, however large the corpus. :func:`plan` solves it
 by bin completion. The longest piece left opens a sequence, the fillings of the
-remaining space that no other filling dominates are tried in order of waste,
+remaining space, of any number of pieces, that no other filling dominates are tried in order of waste,
 and a chosen filling is used as often as the counts allow. Branches that cannot
 beat the best plan so far are pruned by their waste; best-fit decreasing gives
 the first plan to beat.
@@ -108,36 +108,57 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     return [b for bins in open_bins.values() for b in bins]
 
 
-def fillings(have: np.ndarray, room: int) -> list[tuple[int, ...]]:
-    """Sets of up to three of the lengths that fit into ``room``, least waste first, without dominated ones.
+def dominated(filling: tuple[int, ...], room: int, have: dict[int, int]) -> bool:
+    """Whether a piece left over could take the place of some pieces of ``filling``, or of none, and fill no less."""
+    some, several = 0, 0  # bit s: whether one or more, or two or more, of the pieces add up to s
+    for n in filling:
+        several |= (several | some) << n
+        some |= some << n | 1 << n
+    better, waste = several, room - sum(filling)
+    if waste:
+        # Sums that are larger by 1 to ``waste``.
+        larger, width = (some | 1) << 1, 1
+        while width < waste:
+            step = min(width, waste - width)
+            larger, width = larger | larger << step, width + step
+        better |= larger
+    return any(better >> n & 1 for n, left in have.items() if left > filling.count(n))
+
+
+def fillings(have: dict[int, int], room: int) -> Iterator[tuple[int, ...]]:
+    """Sets of pieces that fit into ``room``, least waste first; an empty one for each dominated set.
 
     ``have[n]`` is the number of pieces of length ``n``. A set is dominated if
-    its pieces fit into the places of another's; so of single pieces only the
-    longest counts, and a pair must fill more than that one does.
+    its pieces fit into the places of another's. The first set never is. Of
+    equal waste, sets come first whose shortest piece is long: short pieces
+    are of most use later.
     """
-    sizes = np.flatnonzero(have[: room + 1])
-    if not len(sizes):
-        return [()]
-    largest = int(sizes[-1])
-    found = [(largest,)]
-    if largest < room:
-        def partner(first: np.ndarray, space: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(sizes, np.minimum(space, first), "right") - 1
-            second = np.where(at >= 0, sizes[at], 0)
-            single = (second == first) & (have[first] < 2)
-            return np.where(single, np.where(at > 0, sizes[np.maximum(at - 1, 0)], 0), second)
-
-        second = partner(sizes, room - sizes)
-        filled = np.where(second > 0, sizes + second, 0)
-        best = np.argsort(-filled, kind="stable")[:4]
-        found += [(int(sizes[i]), int(second[i])) for i in best if filled[i] > largest]
-        if filled.max(initial=0) < room:
-            for i in best[:2]:
-                a, b = int(sizes[i]), int(second[i])
-                rest = sizes[(sizes <= room - a - b) & (sizes < b)]
-                if b and len(rest):
-                    found.append((a, b, int(rest[-1])))
-    return sorted(found, key=lambda f: (room - sum(f), len(f)))
+    sizes = sorted((n for n, left in have.items() if left and n <= room), reverse=True)
+    reach = [1]  # bit s of reach[i]: whether pieces of the i longest lengths add up to s
+    for n in sizes:
+        sums, left, part = reach[-1], min(have[n], room // n), 1
+        while left:
+            part = min(part, left)
+            sums |= sums << part * n
+            left, part = left - part, 2 * part
+        reach.append(sums & (1 << room + 1) - 1)
+
+    def exact(space: int, kinds: int) -> Iterator[tuple[int, ...]]:
+        if not space:
+            yield ()
+        for i in range(kinds if space else 0):
+            n = sizes[i]
+            for copies in range(1, min(have[n], space // n) + 1):
+                if reach[i] >> space - copies * n & 1:
+                    for rest in exact(space - copies * n, i):
+                        yield (n,) * copies + rest
+
+    first = True
+    for space in range(room, 0, -1):
+        if reach[-1] >> space & 1:
+            for filling in exact(space, len(sizes)):
+                yield filling if first or not dominated(filling, room, have) else ()
+                first = False
 
 
 def plan(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Plan:
@@ -156,10 +177,10 @@ def plan(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Pl
 
     def choices() -> Iterator[tuple[int, ...]]:
         longest = int(np.flatnonzero(have)[-1])
-        have[longest] -= 1
-        options = fillings(have, capacity - longest)
-        have[longest] += 1
-        return iter([(longest, *f) for f in options])
+        left_over = {n: int(have[n]) - (n == longest) for n in np.flatnonzero(have).tolist()}
+        if not any(n <= capacity - longest for n, left in left_over.items() if left):
+            return iter([(longest,)])
+        return ((longest, *f) if f else () for f in fillings(left_over, capacity - longest))
 
     path: list[tuple[tuple[int, ...], int]] = []
     open_choices = [choices()] if total else []
@@ -175,6 +196,8 @@ def plan(counts: dict[int, int], capacity: int, steps: int = SEARCH_STEPS) -> Pl
                     have[length] += times
                 used, left = used - times, left + times * sum(held)
             continue
+        if not chosen:
+            continue
         times = min(int(have[length]) // chosen.count(length) for length in set(chosen))
         for length in chosen:
             have[length] -= times

@@ -90,3 +90,20 @@ def test_plans_use_every_piece_and_few_sequences():
         assert used == Counter(lengths.tolist())
         least = max(-(-int(lengths.sum()) // 1024), int((lengths > 512).sum()))
         assert sum(times for _, times in plan) <= least * 1.03 + 1
+
+
+def test_sequences_of_many_short_pieces_are_filled():
+    lengths = Counter(np.random.default_rng(7).integers(150, 250, 20_000).tolist())
+    plan = packing.plan(lengths, 1024)
+    used = Counter()
+    for held, times in plan:
+        assert sum(held) <= 1024
+        used.update({length: times * n for length, n in Counter(held).items()})
+    assert used == lengths
+    assert sum(times for _, times in plan) <= 1.01 * sum(length * n for length, n in lengths.items()) / 1024
+
+
+def test_fillings_are_all_undominated_sets():
+    have = {2: 2, 3: 1, 5: 1}
+    assert [f for f in packing.fillings(have, 7) if f] == [(2, 5)]
+    assert next(packing.fillings({2: 2, 3: 1}, 7)) == (2, 2, 3)
