@@ -161,9 +161,18 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
     equal texts included; ``class_id`` is the smallest key reachable over such
     links. Texts without words, null ones too, match nothing.
     """
+    return classes(docs, threshold, size, key, text).select(key, "n_links", "class_id")
+
+
+def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The result of :func:`join` with ``text_hash`` and ``is_first``.
+
+    ``is_first`` marks the row of each class with the smallest key, rows
+    without a key coming last, and its exact copies with the same key.
+    """
     spark = docs.sparkSession
     ship_package(spark)
-    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    own = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(size)
@@ -176,18 +185,19 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
                 bands.append(band_keys(signature) if len(found) else None)
                 signatures.append(signature.astype(np.uint16).tobytes() if len(found) else None)
             columns = [pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["key", "node", "bands", "signature"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["key", "text_hash", "node", "bands", "signature"])
 
     path = work_path(spark, "signatures")
-    own.mapInArrow(sign, f"key {own.schema['key'].dataType.simpleString()}, node long, bands array<long>, signature binary").write.parquet(path)
+    own.mapInArrow(sign, f"key {own.schema['key'].dataType.simpleString()}, text_hash long, node long, bands array<long>, signature binary").write.parquet(path)
     signed = spark.read.parquet(path)
     path = work_path(spark, "sets")
-    first = F.min(F.struct("key", "bands", "signature")).alias("first")
+    # Nulls come first in Spark's order, but a row with a key is to stand for its copies.
+    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "bands", "signature")).alias("first")
     signed.where("node is not null").groupBy("node").agg(first, F.count(F.lit(1)).alias("copies")).select(
         "node", "copies", "first.*"
     ).write.parquet(path)
     stored = spark.read.parquet(path)
-    sets = stored.select("node", "key", "copies")
+    sets = stored.select("node", "no_key", "key", "text_hash", "copies")
 
     places = stored.select("node", F.explode("bands").alias("band"))
     shared = places.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("band")
@@ -207,7 +217,7 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
         shingler = Shingler(size)
         found = [shingler.shingles(t) for t in cell.column("text").to_pylist()]
         nodes = cell.column("node").to_numpy()
-        # Another text may carry the same key.
+        # Another text may have the same hash.
         real = np.array([len(s) > 0 and set_id(s) == n for s, n in zip(found, nodes)])
         if not real.any():
             return None
@@ -216,7 +226,7 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
         links = linked @ cell.column("copies").to_numpy()
         return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[roots(linked)]), pa.array(links)], ["a", "b", "links"])
 
-    clustered = labels.join(sets, "node").join(own.dropDuplicates(["key", "text"]), "key").select("component", "node", "copies", "text")
+    clustered = labels.join(sets, "node").join(own.select("text_hash", "text").distinct(), "text_hash").select("component", "node", "copies", "text")
     path = work_path(spark, "links")
     cells(clustered, "component", "node", BLOCK).mapInArrow(lambda b: each_cell(b, verify), "a long, b long, links long").write.parquet(path)
     found = spark.read.parquet(path)
@@ -224,12 +234,17 @@ def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     per_set = sets.join(links, "node", "left").join(components(found.select("a", "b")), "node", "left").select(
         "node",
-        F.col("key").alias("own"),
+        F.struct("no_key", "key", "text_hash").alias("own"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
     )
-    smallest = per_set.groupBy("component").agg(F.min("own").alias("class_id"))
-    per_set = per_set.join(smallest, "component").select("node", "n_links", "class_id")
-    return signed.select("key", "node").join(per_set, "node", "left").select(
-        F.col("key").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("class_id", "key").alias("class_id")
+    smallest = per_set.groupBy("component").agg(F.min("own").alias("first"))
+    per_set = per_set.join(smallest, "component").select("node", "n_links", "first")
+    is_first = F.col("key").eqNullSafe(F.col("first.key")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return signed.select("key", "text_hash", "node").join(per_set, "node", "left").select(
+        F.col("key").alias(key),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("first.key", "key").alias("class_id"),
+        "text_hash",
+        (F.col("first").isNull() | is_first).alias("is_first"),
     )

@@ -138,9 +138,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id."""
-    classes = ngram_join.join(docs)
-    first = classes.where(F.col("class_id").eqNullSafe(F.col("doc_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = ngram_join.classes(docs).where("is_first").select(F.col("doc_id").alias("_first"), F.col("text_hash").alias("_hash"))
+    same = docs["doc_id"].eqNullSafe(first["_first"]) & (F.xxhash64(docs["text"]) == first["_hash"])
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

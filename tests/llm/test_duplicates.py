@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from quarry.llm import ngram_join, passages, vectors
+from quarry.llm import ngram_join, passages, plans, vectors
 
 
 def classes(linked: list[set[int]]) -> list[int]:
@@ -41,6 +41,16 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_links, r.class_id) for r in rows} == want
 
 
+def test_copies_without_a_key_belong_to_the_class_of_the_others(spark):
+    base = " ".join(f"w{i}" for i in range(100))
+    near, alone = base.replace("w99", "other"), " ".join(f"v{i}" for i in range(9))
+    rows = [(None, base), (4, base), (5, base), (3, near), (None, alone), (None, alone)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_join.join(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_links, r.class_id or 0) for r in got) == [(0, 1, 0), (0, 1, 0), (0, 3, 3), (3, 3, 3), (4, 3, 3), (5, 3, 3)]
+    assert {tuple(r) for r in plans.drop_similar(spark, docs, "").collect()} == {(3, near), (None, alone)}
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(20, 24))
