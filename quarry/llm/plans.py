@@ -143,10 +143,20 @@ def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
     return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
+def _whole_characters(piece: F.Column) -> F.Column:
+    """UTF-8 bytes as text, without the parts of characters cut at either end."""
+    cut = r"^[\x80-\xBF]+|(?:[\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"
+    return F.encode(F.regexp_replace(F.decode(piece, "ISO-8859-1"), cut, ""), "ISO-8859-1").cast("string")
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents without passages of 100 bytes or more that occur earlier; halves of cut characters go too."""
     cut = passages.cut_repeats(docs)
-    text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    data = F.col("text").cast("binary")
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.to"))
+    ends = F.concat(F.col("removed.from"), F.array(F.octet_length("text").cast("long")))
+    pieces = F.zip_with(starts, ends, lambda a, b: _whole_characters(F.substring(data, (a + 1).cast("int"), (b - a).cast("int"))))
+    text = F.when(F.size("removed") > 0, F.array_join(pieces, "")).otherwise(F.coalesce("text", F.lit("")))
     return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

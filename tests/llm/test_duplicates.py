@@ -88,6 +88,15 @@ def test_repeated_passages_equal_brute_force(spark):
     assert {r.doc_id: bytes(r.kept) for r in rows} == want
 
 
+def test_only_characters_cut_in_half_go_with_a_passage(spark):
+    # Made-up texts with replacement characters; é and ĩ end in the same byte.
+    shared = "".join(random.Random(8).choices("abcdefgh ", k=120))
+    texts = ["é" + shared, f"a \ufffd€ĩ{shared}\ufffd b", "clean \ufffd text", None]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in plans.cut_repeated_passages(spark, docs, "").collect()}
+    assert got == {0: texts[0], 1: "a \ufffd€\ufffd b", 2: texts[2], 3: ""}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ngram_join.join(docs).collect() == []
