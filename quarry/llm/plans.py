@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, licences, ngram_join, packing, passages, quality, sharding, toxicity, vectors, warc
+from quarry.llm import bpe, decontamination, licences, ngram_join, packing, passages, quality, sharding, toxicity, vectors, warc
 from quarry.session import work_path
 from quarry.sources.tables import read_table
 
@@ -124,6 +124,21 @@ def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
     return docs.select("doc_id").join(found, "doc_id", "left").withColumn("n_notices", F.coalesce(F.size("notices"), F.lit(0)))
 
 
+def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items, and a digest of those items' ids."""
+    found = decontamination.find(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, span: n + span["to"] - span["from"])
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(items.cast("binary"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity tagger, learnt from the stored labels, scores below 0.7."""
     scored = toxicity.score(docs, _toxicity_model(spark, base_dir, docs), score_name="_toxicity", spans_name="_toxic_spans")
