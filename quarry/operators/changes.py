@@ -53,12 +53,25 @@ def resolve_base(orders: DataFrame) -> DataFrame:
     return best.select("order_id", *[F.col(f"b.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"])
 
 
+DELIVERY = ["ingested_at", "changed_at", "order_id", "op", "status", "amount_cents"]
+
+
+def usable_deliveries(changes: DataFrame) -> DataFrame:
+    """Deliveries with a known op and an event time, as they came."""
+    known = F.col("changed_at").isNotNull() & F.lower("op").isin(*OPS)
+    return changes.where(known).select("change_id", *DELIVERY)
+
+
 def valid_changes(changes: DataFrame) -> DataFrame:
-    """One row per ``change_id`` with a known op (lower-cased) and an event time."""
-    op = F.lower(F.col("op"))
-    rows = changes.where(F.col("changed_at").isNotNull() & op.isin(*OPS)).withColumn("op", op)
-    return rows.dropDuplicates(["change_id"]).select(
-        "change_id", "order_id", "op", "status", "amount_cents", "changed_at"
+    """One row per ``change_id`` with a known op (lower-cased) and an event time.
+
+    Of a change delivered several times the first arrival counts. Deliveries
+    that arrived together are told apart by their values, the smallest first
+    and null before all, so the choice doesn't depend on the order of rows.
+    """
+    first = usable_deliveries(changes).groupBy("change_id").agg(F.min(F.struct(*DELIVERY)).alias("first"))
+    return first.select(
+        "change_id", "first.order_id", F.lower("first.op").alias("op"), "first.status", "first.amount_cents", "first.changed_at"
     )
 
 

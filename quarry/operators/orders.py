@@ -219,16 +219,20 @@ def read_clustered(spark: SparkSession, path: str, partition_by: str = "status")
     return df.drop(f"{partition_by}_part")
 
 
-def stratified_sample(df: DataFrame, fraction: float, seed: int, columns: Sequence[str] | None = None) -> DataFrame:
+# A stored row's place: its file's name and its number in there.
+FILE_PLACE = ("_metadata.file_name", "_metadata.row_index")
+
+
+def stratified_sample(df: DataFrame, fraction: float, seed: int, row: Sequence[str]) -> DataFrame:
     """Keep each row with probability ``fraction``, the same in every stratum.
 
-    The draw is a hash of the row's values and the seed, not a stream of random
-    numbers, so the same seed and input keep the same rows however the input is
-    split into partitions, and no shuffle is needed. Exact repeats share their
-    draw.
+    The draw is a hash of the seed and of what ``row`` names, not a stream of
+    random numbers, so the same seed and input keep the same rows however the
+    input is split into partitions, and no shuffle is needed. Rows that agree in
+    ``row`` share their draw: name a key, or for a table just read from files
+    ``FILE_PLACE``, which tells repeated rows apart.
     """
-    cols = list(columns or df.columns)
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
+    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in row])
     u = h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(float(2**63))
     return df.where(u < F.lit(fraction))
 

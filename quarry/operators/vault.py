@@ -21,20 +21,24 @@ STATUSES = ["no_key", "no_document", "bad_token", "bad_signature", "bad_json", "
 
 
 def issue_keys(doc_ids: DataFrame, stored_keys: DataFrame, new_keys_path: str) -> DataFrame:
-    """Issue a key for every id in ``doc_ids`` without one, store it, and return the new keys as stored.
+    """Issue a key for every id in ``doc_ids`` without one, store it, and return their new keys as stored.
 
     ``stored_keys`` is the key store before the job; keys already appended to
     ``new_keys_path`` by an earlier attempt count as stored too, so running the
     job again issues nothing for those documents. New keys are appended in one
-    write (files appear only when the write commits) and then read back.
+    write (files appear only when the write commits) and then read back. Keys
+    that ``stored_keys`` has taken over since, and those of documents that are
+    gone, stay in the folder but are not returned.
     """
     spark = doc_ids.sparkSession
     earlier = read_if_exists(spark, new_keys_path, "doc_id string, key binary")
     known = stored_keys.select("doc_id").unionByName(earlier.select("doc_id"))
-    missing = doc_ids.select("doc_id").distinct().join(known, "doc_id", "left_anti")
+    wanted = doc_ids.select("doc_id").distinct()
+    missing = wanted.join(known, "doc_id", "left_anti")
     fresh = missing.select("doc_id", fernet.new_key(F.col("doc_id")).alias("key"))
     fresh.write.mode("append").parquet(new_keys_path)
-    return spark.read.parquet(new_keys_path)
+    issued = spark.read.parquet(new_keys_path)
+    return issued.join(stored_keys.select("doc_id"), "doc_id", "left_anti").join(wanted, "doc_id", "left_semi")
 
 
 def key_store_after_issue(stored_keys: DataFrame, new_keys: DataFrame) -> DataFrame:

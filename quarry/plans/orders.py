@@ -236,7 +236,7 @@ ORDERS_LAYOUT_WRITE_SQL = "SELECT * FROM shop_orders"
 
 def order_sample_by_status(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """A repeatable sample keeping the same fraction of rows from every status."""
-    return orders.stratified_sample(_orders(spark, base_dir), fraction, seed)
+    return orders.stratified_sample(_orders(spark, base_dir), fraction, seed, orders.FILE_PLACE)
 
 
 def approx_distinct_customers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:

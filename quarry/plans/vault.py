@@ -99,7 +99,7 @@ def vault_key_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vault_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encrypt every record document under a new key, decrypt it again and compare the JSON."""
-    docs, tokens = _encrypt_records(spark, base_dir)
+    docs, tokens = _encrypt_records(spark, base_dir, work_path(spark, "roundtrip_keys"))
     decrypted = vault.decrypt_documents(
         tokens.select("doc_id", F.col("token").alias("content")), tokens.select("doc_id", "key")
     )

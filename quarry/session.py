@@ -92,7 +92,7 @@ def work_path(spark: SparkSession, name: str) -> str:
 def lasting_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """The folder in which a job over the tables of ``base_dir`` keeps what its next run must find again.
 
-    Issued keys and stream progress live here. The path depends on the two
+    Issued keys live here. The path depends on the two
     names only, so it is the same in every session with the same
     ``spark.quarry.work.dir`` or, without that, ``spark.checkpoint.dir``.
     """

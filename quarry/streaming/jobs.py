@@ -136,11 +136,12 @@ def medline_ingest_stream(
 class ChangeFeedMerger:
     """``foreachBatch`` function applying change-feed micro-batches to the orders table.
 
-    Every batch's valid changes are appended to a change log under
+    Every batch's usable deliveries are appended to a change log under
     ``<root>/changes``. The orders the batch touches are recomputed from their
     base rows and their whole logged history, so a late change still takes
     effect by ``changed_at`` and a redelivered one (same ``change_id``)
-    applies once. Only those orders are written: their new rows, and a
+    applies once, as first delivered. An order that an earlier delivery of one of
+    the batch's changes named counts as touched too. Only those orders are written: their new rows, and a
     deletion marker for orders that no longer exist, are appended to the table
     under ``<root>/table`` (merge-on-read, see
     :class:`quarry.streaming.sinks.KeyedUpsertSink`), so a micro-batch writes
@@ -154,18 +155,23 @@ class ChangeFeedMerger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = ch.valid_changes(batch)
-        valid.write.mode("overwrite").parquet(f"{self.log_root}/b={batch_id}")
-        log_schema = "change_id long, order_id long, op string, status string, amount_cents int, changed_at timestamp_ntz, b long"
-        log = read_if_exists(spark, self.log_root, log_schema).where(F.col("b") <= batch_id).drop("b")
-        touched = valid.select("order_id").distinct()
-        history = log.join(touched, "order_id", "left_semi").dropDuplicates(["change_id"])
+        ch.usable_deliveries(batch).write.mode("overwrite").parquet(f"{self.log_root}/b={batch_id}")
+        log_schema = (
+            "change_id long, ingested_at timestamp_ntz, changed_at timestamp_ntz, order_id long, op string, status string, "
+            "amount_cents int, b long"
+        )
+        log = read_if_exists(spark, self.log_root, log_schema).where(F.col("b") <= batch_id)
+        arrived = log.where(F.col("b") == batch_id).select("change_id").distinct()
+        touched = log.join(arrived, "change_id", "left_semi").select("order_id").distinct().cache()
+        involved = log.join(touched, "order_id", "left_semi").select("change_id").distinct()
+        history = ch.valid_changes(log.join(involved, "change_id", "left_semi")).join(touched, "order_id", "left_semi")
         fresh = ch.apply_changes(self.base.join(touched, "order_id", "left_semi"), history)
         gone = touched.join(fresh.select("order_id"), "order_id", "left_anti")
         marked = fresh.withColumn(DELETED, F.lit(False)).unionByName(
             gone.withColumn(DELETED, F.lit(True)), allowMissingColumns=True
         )
         self.table(marked, batch_id)
+        touched.unpersist()
 
 
 def order_changes_stream(

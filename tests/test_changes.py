@@ -29,15 +29,22 @@ def python_base(orders):
     return {k: v[1] for k, v in best.items()}
 
 
-def python_merge(orders, feed):
-    state = {k: dict(v, last_change_id=None) for k, v in python_base(orders).items()}
-    seen = {}
+def first_deliveries(feed):
+    """Per change the delivery that counts, with its op in lower case."""
+    first = {}
     for c in feed:
-        op = (c["op"] or "").lower()
-        if c["changed_at"] is None or op not in ("update", "insert", "delete"):
+        if c["changed_at"] is None or (c["op"] or "").lower() not in ("update", "insert", "delete"):
             continue
-        seen.setdefault(c["change_id"], dict(c, op=op))
-    for c in sorted(seen.values(), key=lambda c: (c["changed_at"], c["change_id"])):
+        values = [c[k] for k in ("ingested_at", "changed_at", "order_id", "op", "status", "amount_cents")]
+        rank = [(v is not None, v) for v in values]
+        if c["change_id"] not in first or rank < first[c["change_id"]][0]:
+            first[c["change_id"]] = rank, dict(c, op=c["op"].lower())
+    return [c for _, c in first.values()]
+
+
+def python_merge(orders, feed):
+    state = {k: dict(v, last_change_id=None) for k, v in python_base(orders).items()}
+    for c in sorted(first_deliveries(feed), key=lambda c: (c["changed_at"], c["change_id"])):
         oid = c["order_id"]
         cur = state.get(oid)
         if c["op"] == "delete":
@@ -65,6 +72,12 @@ def test_merge_matches_python_fold(spark, data_root, folder):
     assert multiset(got) == multiset(python_merge(orders, feed))
 
 
+def test_merge_ignores_the_order_of_rows(spark, odd_dir):
+    orders, feed = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("shop_orders", "order_changes"))
+    want = python_merge(*(pq.read_table(f"{odd_dir}/{t}.parquet").to_pylist() for t in ("shop_orders", "order_changes")))
+    assert multiset(changes.merge_changes(orders, feed.repartition(7).orderBy("status")).collect()) == multiset(want)
+
+
 def _t(day, hour=0):
     return dt.datetime(2024, 1, day, hour)
 
@@ -132,14 +145,8 @@ def python_history(orders, feed):
     events: dict = {}
     for oid, row in base.items():
         events.setdefault(oid, []).append((0, row["created_at"], -1, "base", row["status"]))
-    seen = {}
-    for c in feed:
-        op = (c["op"] or "").lower()
-        if c["changed_at"] is None or op not in ("update", "insert", "delete"):
-            continue
-        seen.setdefault(c["change_id"], (c["order_id"], (1, c["changed_at"], c["change_id"], op, c["status"])))
-    for oid, e in seen.values():
-        events.setdefault(oid, []).append(e)
+    for c in first_deliveries(feed):
+        events.setdefault(c["order_id"], []).append((1, c["changed_at"], c["change_id"], c["op"], c["status"]))
     out = []
     for oid, evs in events.items():
         evs.sort(key=lambda e: e[:3])

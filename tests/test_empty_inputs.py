@@ -56,4 +56,4 @@ def test_graph_measurements_vault(spark):
     keys = spark.createDataFrame([], "doc_id string, key binary")
     assert vault.decrypt_documents(docs, keys).count() == 0
     assert vault.key_audit(docs, keys).count() == 0
-    assert orders.stratified_sample(spark.range(0).withColumn("s", F.lit("a")), 0.5, 1).count() == 0
+    assert orders.stratified_sample(spark.range(0).withColumn("s", F.lit("a")), 0.5, 1, ["id"]).count() == 0

@@ -131,6 +131,13 @@ def test_sample_is_stratified_and_repeatable(spark, data_root):
         assert abs(kept.get(status, 0) - n * 0.05) <= 3 * math.sqrt(n * 0.05) + 1
 
 
+def test_equal_rows_are_sampled_one_by_one(spark, tmp_path):
+    row = spark.range(1000).select(F.lit(1).cast("long").alias("order_id"), F.lit("new").alias("status"))
+    row.write.parquet(str(tmp_path / "shop_orders.parquet"))
+    kept = [order_plans.order_sample_by_status(spark, str(tmp_path), 0.5, seed).count() for seed in range(5)]
+    assert all(abs(n - 500) <= 3 * math.sqrt(500) + 1 for n in kept) and len(set(kept)) > 1
+
+
 def test_approximate_aggregates_within_bounds(spark, data_root):
     base = f"{data_root}/sf0.1"
     con = duck_connection(base)

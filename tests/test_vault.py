@@ -143,6 +143,16 @@ def test_round_trip_on_records(spark, data_root):
     assert rows and all(r.status == "ok" and r.same for r in rows)
 
 
+def test_keys_taken_over_by_the_store_are_not_new(spark, tmp_path):
+    docs = spark.createDataFrame([("a",), ("b",), ("c",)], "doc_id string")
+    none, path = spark.createDataFrame([], "doc_id string, key binary"), str(tmp_path / "new")
+    first = vault.issue_keys(docs, none, path).collect()
+    store = spark.createDataFrame([r for r in first if r.doc_id == "a"], "doc_id string, key binary")
+    later = vault.issue_keys(docs.where("doc_id != 'c'"), store, path)
+    assert multiset(later.collect()) == multiset([r for r in first if r.doc_id == "b"])
+    assert vault.key_store_after_issue(store, later).count() == 2
+
+
 def test_second_run_issues_no_new_keys(spark, odd_dir, tmp_path):
     store = str(tmp_path / "keys")
     first, second = (plans.vault_issue_keys(spark, odd_dir, store).collect() for _ in range(2))
