@@ -209,6 +209,33 @@ def euler_classification_connected(edges: DataFrame, nodes: DataFrame) -> DataFr
     return out.select("graph_id", "odd_count", "edge_components", verdict.alias("verdict"))
 
 
+def missing_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``graph_id, n, from_node, to_node``: the fewest edges whose addition gives each graph an Euler circuit.
+
+    Every vertex of odd degree needs one more edge end, and every component
+    without such vertices two, to link it to the others. These ends, ordered by
+    component, stand in a ring: joining the second to the third, the fourth to
+    the fifth, and the last to the first pairs vertices inside components and
+    links all components in a circle. Graphs that have a circuit give no rows.
+    """
+    labels = component_labels(edges)
+    ends = degrees(edges, nodes).where("degree > 0").join(labels, ["graph_id", "node_id"], "left")
+    ends = ends.select("graph_id", F.coalesce("component", "node_id").alias("component"), "node_id", (F.col("degree") % 2).alias("odd"))
+    even = ends.groupBy("graph_id", "component").agg(F.max("odd").alias("odd"), F.min("node_id").alias("node_id")).where("odd = 0")
+    needed = ends.where("odd = 1").drop("odd").unionByName(
+        even.select("graph_id", "component", F.explode(F.array("node_id", "node_id")).alias("node_id"))
+    )
+    placed = with_group_position(needed, ["graph_id"], ["component", "node_id"], "place")
+    # A graph with a circuit needs only the two ends of its single component, at one vertex.
+    sizes = placed.groupBy("graph_id").agg(F.count(F.lit(1)).alias("size"), F.min("node_id").alias("a"), F.max("node_id").alias("b"))
+    ring = placed.join(sizes.where("size > 2 OR a < b").select("graph_id", "size"), "graph_id")
+    n = F.floor((F.col("place") + 1) % F.col("size") / 2).cast("int")
+    side = F.col("place") % 2
+    return ring.groupBy("graph_id", n.alias("n")).agg(
+        F.max(F.when(side == 1, F.col("node_id"))).alias("from_node"), F.max(F.when(side == 0, F.col("node_id"))).alias("to_node")
+    )
+
+
 def euler_trails(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """One Euler walk per graph whose connected verdict is circuit or path and that has edges.
 

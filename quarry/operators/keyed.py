@@ -10,15 +10,15 @@ unpartitioned window.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_spaces
-from quarry.operators.ranking import with_global_position
+from quarry.operators.ranking import with_global_position, with_group_position
 from quarry.session import ship_package
 
 
@@ -30,6 +30,53 @@ def tokens(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") ->
     )
 
 
+def expand_groups(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], function: Callable[[list[Row]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """The rows of ``schema`` that a caller's one-to-many ``function`` makes of each group's rows, given in order.
+
+    A group is held in memory by one task, so its size should have a bound.
+    """
+
+    class Expand:
+        def __init__(self) -> None:
+            self.rows: list[Row] = []
+
+        def eval(self, row: Row) -> None:
+            self.rows.append(row)
+
+        def terminate(self) -> Iterator[tuple]:
+            yield from function(self.rows)
+
+    return F.udtf(Expand, returnType=schema)(rows.asTable().partitionBy(*group).orderBy(*order))
+
+
+def following_words(lines: list[Row]) -> Iterator[tuple[str, str]]:
+    """Each word of consecutive lines with the next one, across line ends too. Single spaces part words."""
+    before = None
+    for row in lines:
+        for word in row["line"].split(" "):
+            if before is not None:
+                yield before, word
+            before = word
+
+
+def word_pairs(
+    lines: DataFrame, function: Callable[[list[Row]], Iterable[tuple[str, str]]] = following_words, chunk_lines: int = 2000
+) -> DataFrame:
+    """``word, next_word, n_pairs`` over all files; ``function`` turns lines into pairs.
+
+    A file (``source``) is cut into chunks of ``chunk_lines``, so that one of any
+    length is spread over many tasks. Each chunk starts with the last word of the chunk before it.
+    """
+    known = lines.where(F.col("line").isNotNull()).select("source", "line_id", "line")
+    placed = with_group_position(known, ["source"], ["line_id"], "place").withColumn("chunk", F.floor(F.col("place") / chunk_lines))
+    ends = placed.where(F.col("place") % chunk_lines == chunk_lines - 1)
+    carried = ends.withColumns({"chunk": F.col("chunk") + 1, "line": F.element_at(split_spaces("line"), -1)})
+    pairs = expand_groups(placed.unionByName(carried), ["source", "chunk"], ["place"], function, "word string, next_word string")
+    return pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n_pairs"))
+
+
 def word_counts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``word``, ``count``: occurrences of each space-separated token."""
     words = lines.select(F.explode(split_spaces(line_col)).alias("word"))

@@ -23,16 +23,16 @@ def _trim_ws(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
-    """``(kept, rejects)`` from lines holding one JSON object each.
+def judge_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "line_no") -> DataFrame:
+    """``id_col, json_col, reason, pmid, ot`` from lines holding one JSON object each.
 
-    kept: ``id_col, pmid, ot``. PMID: a string trimmed of white space or a
+    PMID: a string trimmed of white space or a
     number's digits; a missing, null or blank PMID drops the line. OT: an array
     kept as is (elements that are not strings become their JSON text, nulls
     stay null), a single value as a one-element array, missing or null as an
     empty array.
 
-    rejects: ``id_col, json, reason`` with reason ``invalid_json`` (unparsable,
+    ``reason`` is null for lines to keep, else ``invalid_json`` (unparsable,
     or a key repeated in one object), ``not_object`` or ``missing_pmid``.
     """
     v = parse_json_text(F.col(json_col))
@@ -55,7 +55,7 @@ def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "
         .when(ot_v.isNull() | (ot_kind == "VOID"), F.array().cast("array<string>"))
         .otherwise(F.array(F.variant_get(F.col("v"), "$.OT", "string")))
     )
-    tagged = parsed.select(
+    return parsed.select(
         id_col,
         json_col,
         F.when(F.col("v").isNull(), F.lit("invalid_json"))
@@ -65,6 +65,11 @@ def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "
         pmid.alias("pmid"),
         ot.alias("ot"),
     )
+
+
+def clean_keyword_json(lines: DataFrame, json_col: str = "json", id_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
+    """``(kept, rejects)`` of :func:`judge_keyword_json`: ``id_col, pmid, ot`` and ``id_col, json_col, reason``."""
+    tagged = judge_keyword_json(lines, json_col, id_col)
     kept = tagged.where(F.col("reason").isNull()).select(id_col, "pmid", "ot")
     rejects = tagged.where(F.col("reason").isNotNull()).select(id_col, json_col, "reason")
     return kept, rejects

@@ -9,9 +9,10 @@ salt, so no person's rows are sorted or buffered in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from decimal import Decimal
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 BODY_WEIGHT = "body weight"
 SALTS = 16  # join keys that one person's readings are dealt over
@@ -176,6 +177,28 @@ def weight_summary(facts: DataFrame, concepts: DataFrame, concept: str = BODY_WE
     return summarise_readings(dedup_facts(readings))
 
 
+def significant_losses(
+    facts: DataFrame, concepts: DataFrame, percent: float = 5, days: int = 180, concept: str = BODY_WEIGHT
+) -> DataFrame:
+    """``person_id, first_date, max_loss_percent`` of persons who lost ``percent`` or more within ``days`` days.
+
+    Readings of one day are first reduced to the least and the greatest, so a
+    person has one row a day at most. The greatest of the days before decides whether a reading is a loss.
+    """
+    ids = concept_ids(concepts, concept)
+    known = facts.where((F.col("value_as_number") > 0) & F.col("measurement_date").isNotNull())
+    daily = known.join(ids, known["measurement_concept_id"] == ids["concept_id"], "left_semi").groupBy("person_id", "measurement_date").agg(
+        F.min("value_as_number").alias("least"), F.max("value_as_number").alias("greatest")
+    )
+    before = Window.partitionBy("person_id").orderBy(F.unix_date("measurement_date")).rangeBetween(-days, -1)
+    compared = daily.withColumn("earlier", F.max("greatest").over(before))
+    lost = 100 * (F.col("earlier") - F.col("least"))
+    return compared.where(lost >= F.lit(Decimal(str(percent))) * F.col("earlier")).groupBy("person_id").agg(
+        F.min("measurement_date").alias("first_date"),
+        F.max(lost.cast("double") / F.col("earlier").cast("double")).alias("max_loss_percent"),
+    )
+
+
 def summarise_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy("person_id").agg(
         F.min("measurement_date").alias("first_date"),

@@ -13,10 +13,12 @@ import datetime as dt
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.releases import store_judged
+
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "amount_cents", "status", "notes", "created_at"]
 
 # Status names of generated orders, picked by n % 4 (1-based in the generator's formula).
@@ -26,6 +28,8 @@ GENERATED_STATUSES = ["new", "paid", "shipped", "closed"]
 NOT_NULL_COLUMNS = ["customer_id", "order_date", "amount_cents", "status"]
 MAX_LENGTHS = {"status": 12, "notes": 100}
 
+LOOKUP_KEYS = 500  # keys looked up through a filter rather than a join
+
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -54,6 +58,20 @@ def point_lookup(df: DataFrame, key: str, value) -> DataFrame:
     return df.where(F.col(key) == F.lit(value))
 
 
+def many_lookup(df: DataFrame, key: str, values: DataFrame) -> DataFrame:
+    """Every row whose ``key`` occurs in the first column of ``values``, as stored.
+
+    Up to ``LOOKUP_KEYS`` distinct values become a filter that reaches the scan,
+    where statistics and Bloom filters skip row groups without any of them; more
+    are joined.
+    """
+    wanted = values.select(F.col(values.columns[0]).alias("_wanted")).where("_wanted IS NOT NULL").distinct()
+    few = [r[0] for r in wanted.limit(LOOKUP_KEYS + 1).collect()]
+    if len(few) <= LOOKUP_KEYS:
+        return df.where(F.col(key).isin(few))
+    return df.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
+
+
 def range_scan(df: DataFrame, key: str, lo, hi, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows with ``lo <= key <= hi``; ``lo > hi`` gives no rows."""
     out = df.where(F.col(key).between(F.lit(lo), F.lit(hi)))
@@ -146,8 +164,8 @@ def audit_orders(orders: DataFrame, key: str = "order_id") -> DataFrame:
     return stacked.select("c.check", key, "c.bad_rows").where(F.col("bad_rows") > 0)
 
 
-def validate_orders(orders: DataFrame, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
-    """Split raw orders into ``(loaded, quarantine)`` under the table's rules.
+def judge_orders(orders: DataFrame, key: str = "order_id") -> DataFrame:
+    """Distinct raw orders with a ``reason`` for those that break the table's rules, null for the others.
 
     Exact repeats count once. A key is loaded when it has exactly one distinct
     row and that row passes every rule; otherwise each of its distinct rows goes
@@ -159,10 +177,13 @@ def validate_orders(orders: DataFrame, key: str = "order_id") -> tuple[DataFrame
     tagged = distinct.join(per_key, key, "inner")
     reasons = [("duplicate_key", F.col("__quarry_versions") > 1), *_rule_failures()]
     reason = F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in reasons])
-    tagged = tagged.withColumn("reason", reason)
-    loaded = tagged.where(F.col("reason").isNull()).select(*orders.columns)
-    quarantine = tagged.where(F.col("reason").isNotNull()).select(*orders.columns, "reason")
-    return loaded, quarantine
+    return tagged.select(*orders.columns, reason.alias("reason"))
+
+
+def validate_orders(orders: DataFrame, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
+    """:func:`judge_orders` as ``(loaded, quarantine)``; only the latter has the ``reason``."""
+    judged = judge_orders(orders, key)
+    return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
 # Declared column types of the orders table; Spark enforces the VARCHAR lengths on insert.
@@ -188,11 +209,47 @@ def load_typed(loaded: DataFrame, name: str) -> DataFrame:
     return loaded.sparkSession.table(name)
 
 
+def store_keyed(rows: DataFrame, name: str, path: str, key: str = "order_id", buckets: int | None = None) -> DataFrame:
+    """Store ``rows`` at ``path`` as the catalog table ``name``, bucketed and sorted by ``key``.
+
+    Later joins and counts by ``key`` then read the table where it lies, without a shuffle.
+    """
+    spark = rows.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Dealing the rows like the buckets gives one file for each.
+    rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def judge_new_rows(new: DataFrame, stored: DataFrame, key: str = "order_id") -> DataFrame:
+    """``new`` with a ``reason`` for rows that can't be appended to ``stored``, null for the others.
+
+    ``key_taken``: a stored row has the key. ``repeated_key``: several new rows have it.
+    """
+    taken = stored.groupBy(F.col(key).alias("_taken")).agg(F.count(F.lit(1)).alias("_rows"))
+    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
+    reason = F.when(F.col("_taken").isNotNull(), "key_taken").when(copies > 1, "repeated_key")
+    return new.join(taken, F.col(key) == F.col("_taken"), "left").select(*new.columns, reason.alias("reason"))
+
+
+def append_keyed(new: DataFrame, name: str, path: str, key: str = "order_id") -> tuple[DataFrame, DataFrame]:
+    """Append rows whose key is free to the table ``name`` of :func:`store_keyed`.
+
+    Returns the appended and the refused rows, which are stored apart at ``path``;
+    refused ones have a ``reason``.
+    """
+    stored = new.sparkSession.table(name)
+    accepted, refused = store_judged(judge_new_rows(new, stored, key), path)
+    accepted.select(*stored.columns).write.insertInto(name)
+    return accepted, refused
+
+
 def write_clustered(
     orders: DataFrame,
     path: str,
     partition_by: str = "status",
     cluster_by: Sequence[str] = ("customer_id", "order_date"),
+    bloom: Sequence[str] = ("order_id",),
     num_partitions: int | None = None,
 ) -> None:
     """Write ``orders`` partitioned by ``partition_by`` and sorted by ``cluster_by`` inside files.
@@ -210,7 +267,11 @@ def write_clustered(
     # Without a fixed count, adaptive execution sizes the ranges towards its advisory partition size.
     ranged = keyed.repartitionByRange(num_partitions, *order) if num_partitions else keyed.repartitionByRange(*order)
     laid_out = ranged.sortWithinPartitions(*order)
-    laid_out.write.mode("errorifexists").partitionBy(part_col).parquet(path)
+    # Every file spans nearly all order ids, so only Bloom filters let a lookup of ids skip it.
+    writer = laid_out.write.mode("errorifexists").partitionBy(part_col)
+    for column in bloom:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
+    writer.parquet(path)
 
 
 def read_clustered(spark: SparkSession, path: str, partition_by: str = "status") -> DataFrame:

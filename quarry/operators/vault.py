@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import fernet
 from quarry.functions.json_text import parse_json_text
+from quarry.sources.releases import Release, published
 from quarry.sources.tables import read_if_exists
 
 STATUSES = ["no_key", "no_document", "bad_token", "bad_signature", "bad_json", "ok"]
@@ -57,7 +58,7 @@ def encrypt_documents(docs: DataFrame, keys: DataFrame, content_col: str = "cont
     joined = docs.select("doc_id", content_col).join(keys.select("doc_id", "key"), "doc_id", "inner")
     with_iv = joined.withColumn("__quarry_iv", fernet.random_bytes(16, F.col("doc_id")))
     token = fernet.encrypt(
-        F.encode(F.col(content_col), "UTF-8"),
+        F.col(content_col).cast("binary"),
         F.col("key"),
         F.col("__quarry_iv"),
         F.unix_seconds(F.current_timestamp()),
@@ -65,14 +66,14 @@ def encrypt_documents(docs: DataFrame, keys: DataFrame, content_col: str = "cont
     return with_iv.select("doc_id", "key", token.alias("token"))
 
 
-def decrypt_documents(docs: DataFrame, keys: DataFrame, token_col: str = "content") -> DataFrame:
+def open_documents(docs: DataFrame, keys: DataFrame, token_col: str = "content") -> DataFrame:
     """``doc_id, status, content, key`` for every id in either table.
 
     status is the first that applies: ``no_key``, ``no_document``,
     ``bad_token`` (not base64, wrong version or length), ``bad_signature``
     (no key of the id authenticates the token), ``bad_json`` (plaintext not
-    UTF-8 JSON) or ``ok``. ``content`` is the plaintext JSON text for ok rows;
-    ``key`` is the stored key that authenticated the token.
+    UTF-8 JSON) or ``ok``. ``content`` is the plaintext as text, bytes unchanged, and ``key``
+    the stored key that authenticated the token; both are null where none did.
     """
     d = docs.select("doc_id", F.col(token_col).alias("__quarry_token"))
     k = keys.select("doc_id", "key")
@@ -122,8 +123,12 @@ def decrypt_documents(docs: DataFrame, keys: DataFrame, token_col: str = "conten
         .when(~F.col("valid.json_ok"), F.lit("bad_json"))
         .otherwise(F.lit("ok"))
     )
-    out = per_id.select("doc_id", status.alias("status"), F.col("valid.content").alias("content"), F.col("valid.key").alias("key"))
-    return out.select(
+    return per_id.select("doc_id", status.alias("status"), F.col("valid.content").alias("content"), F.col("valid.key").alias("key"))
+
+
+def decrypt_documents(docs: DataFrame, keys: DataFrame, token_col: str = "content") -> DataFrame:
+    """:func:`open_documents` with ``content`` and ``key`` for ok rows only."""
+    return open_documents(docs, keys, token_col).select(
         "doc_id",
         "status",
         F.when(F.col("status") == "ok", F.col("content")).alias("content"),
@@ -131,6 +136,52 @@ def decrypt_documents(docs: DataFrame, keys: DataFrame, token_col: str = "conten
     )
 
 
+READABLE = ["ok", "bad_json"]  # statuses of documents that their key opens
+
+
+def rotate_keys(docs: DataFrame, keys: DataFrame, root: str) -> DataFrame:
+    """Give every readable document a new key: ``doc_id, status, key, token`` per document.
+
+    ``status`` is that of the stored document. Unreadable ones keep their token
+    and have no key. The new keys are stored first, below ``root``, then the new
+    tokens; these are opened with the new keys and compared with the old
+    plaintexts, and only then published. A run that stops before can be repeated:
+    it finds its keys again, and until it is through :func:`current_vault`
+    gives the old documents and keys, which are never changed. A finished
+    rotation is not repeated; the next one needs another ``root``.
+    """
+    spark = docs.sparkSession
+    done = published(spark, root)
+    if done:
+        return spark.read.parquet(done["documents"])
+    stored = docs.select("doc_id", F.col("content").alias("old_token"))
+    opened = open_documents(docs, keys).select("doc_id", "status", "content")
+    readable = opened.where(F.col("status").isin(READABLE))
+    new_keys = issue_keys(readable, spark.createDataFrame([], "doc_id string, key binary"), f"{root}/keys")
+
+    release = Release(spark, root)
+    fresh = encrypt_documents(readable, new_keys).withColumn("token", F.col("token").cast("binary"))
+    rotated = stored.join(opened.select("doc_id", "status"), "doc_id").join(fresh, "doc_id", "left")
+    rotated.select("doc_id", "status", "key", F.coalesce("token", "old_token").alias("token")).write.parquet(release.path("documents"))
+
+    written = spark.read.parquet(release.outputs["documents"]).where("key IS NOT NULL")
+    reopened = open_documents(written.select("doc_id", F.col("token").alias("content")), written).select("doc_id", F.col("content").alias("again"))
+    lost = readable.join(reopened, "doc_id", "left").where(~F.col("content").eqNullSafe(F.col("again")))
+    if not lost.isEmpty():
+        raise RuntimeError("new tokens do not open to the old documents; nothing was published")
+    release.publish()
+    return spark.read.parquet(release.outputs["documents"])
+
+
+def current_vault(docs: DataFrame, keys: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Documents (``doc_id, content``) and keys to read now: the rotated ones once :func:`rotate_keys` is through."""
+    done = published(docs.sparkSession, root)
+    if not done:
+        return docs.select("doc_id", "content"), keys.select("doc_id", "key")
+    rotated = docs.sparkSession.read.parquet(done["documents"])
+    return rotated.select("doc_id", F.col("token").alias("content")), rotated.where("key IS NOT NULL").select("doc_id", "key")
+
+
 def key_audit(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``doc_id, issue``: documents without keys, keys without documents, ids with several keys."""
     doc_ids = docs.select("doc_id").distinct()

@@ -80,6 +80,11 @@ def euler_classification_connected(spark: SparkSession, base_dir: str) -> DataFr
     return graph.euler_classification_connected(*_inputs(spark, base_dir))
 
 
+def euler_missing_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fewest edges to add to each graph without an Euler circuit so that it gets one."""
+    return graph.missing_edges(*_inputs(spark, base_dir))
+
+
 def euler_trail_construction(spark: SparkSession, base_dir: str) -> DataFrame:
     """One walk using every edge once for each graph that has an Euler circuit or path."""
     return graph.euler_trails(*_inputs(spark, base_dir))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import literature as lit
 from quarry.session import work_path
+from quarry.sources.json_arrays import keyword_records, read_files
 from quarry.sources.medline import parse_records
+from quarry.sources.releases import Release, store_judged
 from quarry.sources.tables import read_table
 
 RECORD_COLUMNS = ["record_id", "pmid", "title", "abstract", "year", "authors", "keywords"]
@@ -40,8 +42,9 @@ def medline_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """PMID and keyword list per record, written as JSON Lines."""
     parsed = parsed_records(spark, base_dir)
     out = parsed.where(F.col("pmid").isNotNull()).select("record_id", "pmid", F.col("keywords").alias("ot"))
-    out.write.mode("errorifexists").json(work_path(spark, "medline_keywords_json"))
-    return out
+    path = work_path(spark, "medline_keywords_json")
+    out.write.mode("errorifexists").json(path)
+    return spark.read.schema(out.schema).json(path)
 
 
 def cleaned_keywords(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,21 +54,63 @@ def cleaned_keywords(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Dat
 
 def keyword_etl(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed PMID and keyword-list table from the JSON export; unreadable lines are rejected."""
-    kept, rejects = cleaned_keywords(spark, base_dir)
-    rejects.write.mode("errorifexists").parquet(work_path(spark, "keyword_records_rejects"))
-    path = work_path(spark, "keyword_records_clean")
-    kept.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    judged = lit.judge_keyword_json(read_table(spark, base_dir, "keyword_records"))
+    kept, _ = store_judged(judged, work_path(spark, "keyword_records"))
+    return kept.select("line_no", "pmid", "ot")
+
+
+def load_keyword_files(spark: SparkSession, path: str, root: str | None = None, key: str = "file") -> DataFrame:
+    """``key, position, pmid, ot`` from files at ``path`` that each hold a JSON array of keyword records.
+
+    Files and elements that can't be read are stored apart with a reason. Both
+    tables lie in the folder that the newest release below ``root`` names ``elements``.
+    """
+    release = Release(spark, root or work_path(spark, "keyword_files"))
+    kept, _ = store_judged(keyword_records(read_files(spark, path), key), release.path("elements"))
+    release.publish()
+    return kept.drop("json")
+
+
+def literature_keyword_load(
+    spark: SparkSession, base_dir: str, phrase: str = SEARCH_PHRASE, year: int = SEARCH_YEAR, root: str | None = None
+) -> DataFrame:
+    """Keyword table of the publications that a search finds, each taken from its latest record.
+
+    The matching records are stored as JSON and read back, their ids and
+    keywords are stored as JSON and read back, and the keyword table and its SQL
+    statements come from those. The outputs ``records``, ``keywords``, ``table``
+    and ``statements`` are published together below ``root``.
+    """
+    release = Release(spark, root or work_path(spark, "keyword_load"))
+    scratch = work_path(spark, "parsed_records")
+    _with_pmid(spark, base_dir).write.parquet(scratch)
+    parsed = spark.read.parquet(scratch)
+    chosen = lit.latest_records(parsed).join(lit.search(parsed, phrase, year), "pmid", "left_semi").select("record_id")
+    found = parsed.join(chosen, "record_id", "left_semi").select(*RECORD_COLUMNS)
+    found.write.option("ignoreNullFields", "false").json(release.path("records"))
+
+    records = spark.read.schema(found.schema).json(release.outputs["records"])
+    keywords = records.select("pmid", F.coalesce("keywords", F.array().cast("array<string>")).alias("ot"))
+    keywords.write.json(release.path("keywords"))
+
+    spark.read.schema(keywords.schema).json(release.outputs["keywords"]).write.parquet(release.path("table"))
+    table = spark.read.parquet(release.outputs["table"])
+    _write_statements(lit.insert_statements(table, "pmid"), release.path("statements"))
+    release.publish()
+    return table
+
+
+def _write_statements(statements: DataFrame, path: str) -> None:
+    """One text with all statements in order. Each ends in a newline, which the text writer adds back."""
+    text = F.regexp_replace("statement", r"\n$", "")
+    statements.orderBy("batch_no").select(text.alias("value")).write.mode("errorifexists").text(path)
 
 
 def keyword_sql_export(spark: SparkSession, base_dir: str, batch_size: int = 100) -> DataFrame:
     """Batched multi-row INSERT statements for the cleaned keyword table, written as a text file."""
     kept, _ = cleaned_keywords(spark, base_dir)
     statements = lit.insert_statements(kept, "line_no", batch_size)
-    path = work_path(spark, "pubmed_inserts_sql")
-    # Each statement ends in a newline, which the text writer adds back as its line separator.
-    text = F.regexp_replace("statement", r"\n$", "")
-    statements.orderBy("batch_no").select(text.alias("value")).write.mode("errorifexists").text(path)
+    _write_statements(statements, work_path(spark, "pubmed_inserts_sql"))
     return statements
 
 

@@ -138,6 +138,23 @@ GROUP BY f.measurement_concept_id, c.concept_name
 """
 
 
+def significant_weight_loss(spark: SparkSession, base_dir: str, percent: float = 5, days: int = 180) -> DataFrame:
+    """Persons who lost ``percent`` or more of their body weight within ``days`` days."""
+    _, facts, concepts = _inputs(spark, base_dir)
+    return m.significant_losses(facts, concepts, percent, days)
+
+
+SIGNIFICANT_WEIGHT_LOSS_SQL = """
+WITH r AS (
+  SELECT DISTINCT person_id, measurement_date AS d, value_as_number AS v FROM measurement_facts
+  WHERE value_as_number > 0 AND measurement_date IS NOT NULL
+    AND measurement_concept_id IN (SELECT concept_id FROM concepts WHERE lower(concept_name) LIKE '%body weight%'))
+SELECT b.person_id, min(b.d) AS first_date, max(CAST(100 * (a.v - b.v) AS DOUBLE) / CAST(a.v AS DOUBLE)) AS max_loss_percent
+FROM r a JOIN r b ON a.person_id = b.person_id AND b.d - a.d BETWEEN 1 AND 180
+WHERE 100 * (a.v - b.v) >= 5 * a.v GROUP BY b.person_id
+"""
+
+
 def person_weight_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per person: span, count and range of body-weight readings in the fact table."""
     _, facts, concepts = _inputs(spark, base_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import keyed, orders, sketches
 from quarry.session import work_path
+from quarry.sources.releases import store_judged
 from quarry.sources.tables import read_table, table_path
 
 
@@ -207,12 +208,37 @@ SELECT * FROM (
 
 def order_load_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw orders that pass the table rules; quarantine the rest with a reason."""
-    loaded, quarantine = orders.validate_orders(_orders(spark, base_dir))
-    quarantine.write.mode("errorifexists").parquet(work_path(spark, "shop_orders_quarantine"))
+    loaded, _ = store_judged(orders.judge_orders(_orders(spark, base_dir)), work_path(spark, "shop_orders_judged"))
     path = work_path(spark, "shop_orders_typed")
     name = "shop_orders_typed_" + path.rsplit("-", 1)[-1]
     orders.create_orders_table(spark, name, path)
-    return orders.load_typed(loaded, name)
+    orders.load_typed(loaded, name)
+    spark.sql(f"DROP TABLE {name}")  # leaves the files, which the caller may register under a name of their own
+    return spark.read.parquet(path)
+
+
+def generated_orders_append(spark: SparkSession, base_dir: str, n: int = 200_000) -> DataFrame:
+    """Append ``n`` generated orders to a stored copy of the orders; ids already taken are refused.
+
+    Returns every generated order and whether it was appended.
+    """
+    path = work_path(spark, "shop_orders_keyed")
+    name = "shop_orders_keyed_" + path.rsplit("-", 1)[-1]
+    orders.store_keyed(_orders(spark, base_dir), name, path)
+    new = orders.generate_orders(spark, n).withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    new = new.withColumn("customer_id", F.col("customer_id").cast("long"))
+    appended, refused = orders.append_keyed(new, name, work_path(spark, "generated_orders"))
+    spark.sql(f"DROP TABLE {name}")  # leaves the files
+    columns = [c for c in orders.ORDER_COLUMNS if c != "created_at"]
+    return appended.select(*columns, F.lit(True).alias("appended")).unionAll(refused.select(*columns, F.lit(False).alias("appended")))
+
+
+GENERATED_ORDERS_APPEND_SQL = """
+SELECT n + 1 AS order_id, n % 5000 + 1 AS customer_id, DATE '2024-01-01' + CAST(n % 365 AS INT) AS order_date,
+       CAST((37 * n) % 50000 + 100 AS INT) AS amount_cents, ['new', 'paid', 'shipped', 'closed'][n % 4 + 1] AS status,
+       'row ' || n AS notes, n + 1 NOT IN (SELECT order_id FROM shop_orders) AS appended
+FROM range(200000) t(n)
+"""
 
 
 ORDER_LOAD_VALIDATED_SQL = """

@@ -97,6 +97,14 @@ def vault_key_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def vault_key_rotation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Re-encrypt every readable document under a new key; unreadable ones stay as they are.
+
+    Pass the same ``root`` again to resume a rotation that was stopped.
+    """
+    return vault.rotate_keys(*_inputs(spark, base_dir), root or work_path(spark, "vault_rotation"))
+
+
 def vault_roundtrip_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encrypt every record document under a new key, decrypt it again and compare the JSON."""
     docs, tokens = _encrypt_records(spark, base_dir, work_path(spark, "roundtrip_keys"))

@@ -36,6 +36,19 @@ FROM c
 """
 
 
+def word_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each word directly follows another in the text files, across line ends."""
+    return keyed.word_pairs(read_table(spark, base_dir, "text_lines"))
+
+
+WORD_PAIR_COUNTS_SQL = """
+WITH t AS (SELECT source, line_id, unnest(string_split(line, ' ')) AS word, generate_subscripts(string_split(line, ' '), 1) AS i
+           FROM text_lines WHERE line IS NOT NULL),
+p AS (SELECT word, lead(word) OVER (PARTITION BY source ORDER BY line_id, i) AS next_word FROM t)
+SELECT word, next_word, count(*) AS n_pairs FROM p WHERE next_word IS NOT NULL GROUP BY word, next_word
+"""
+
+
 def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most frequent words with counts off by at most 0.1% of all tokens."""
     lines = read_table(spark, base_dir, "text_lines").select("line")

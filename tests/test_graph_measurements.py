@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -168,3 +170,53 @@ def test_change_from_baseline_persons(spark):
     }
     legacy = {(r.person_id, r.days_between) for r in measurements.change_from_baseline(mart, facts, concepts, date_diff="yyyymmdd").collect()}
     assert (1, 73) in legacy
+
+
+def least_additions(edges):
+    """Fewest edges that give a graph an Euler circuit, by trying all sets of growing size."""
+    nodes = sorted({v for e in edges for v in e})
+    pairs = [(a, b) for a in nodes for b in nodes if a <= b]
+
+    def has_circuit(all_edges):
+        ends = Counter(v for e in all_edges for v in e)
+        reached, todo = {nodes[0]}, [nodes[0]]
+        while todo:
+            v = todo.pop()
+            for a, b in all_edges:
+                for there in ((b,) if a == v else ()) + ((a,) if b == v else ()):
+                    if there not in reached:
+                        reached.add(there)
+                        todo.append(there)
+        return len(reached) == len(nodes) and all(n % 2 == 0 for n in ends.values())
+
+    return next(n for n in range(len(nodes) + 1) if any(has_circuit([*edges, *more]) for more in combinations_with_replacement(pairs, n)))
+
+
+def test_missing_edges_are_the_fewest(spark):
+    rng = random.Random(8)
+    spec = {f"g{i}": [tuple(rng.choice("ABCDE") for _ in "ab") for _ in range(rng.randint(1, 6))] for i in range(40)}
+    spec |= {"bridges": ["AB", "AB", "AC", "AC", "AD", "BD", "CD"], "triangles": ["AB", "BC", "CA", "DE", "EF", "FD"], "loops": ["AA", "BB"]}
+    rows = [(g, i, *e) for g, own in spec.items() for i, e in enumerate(own)]
+    edges = spark.createDataFrame(rows, "graph_id string, edge_id long, src string, dst string").repartition(3)
+    nodes = spark.createDataFrame([("alone", "A"), ("g1", "Z")], "graph_id string, node_id string")
+    added = defaultdict(list)
+    for r in graph.missing_edges(edges, nodes).collect():
+        added[r.graph_id].append(r)
+    for name, own in spec.items():
+        assert sorted(r.n for r in added[name]) == list(range(least_additions([tuple(e) for e in own]))), name
+    both = edges.unionAll(spark.createDataFrame([(g, 1000 + r.n, r.from_node, r.to_node) for g, new in added.items() for r in new], edges.schema))
+    assert {r.verdict for r in graph.euler_classification_connected(both, nodes).collect()} == {"circuit"}
+    assert len(added["bridges"]) == len(added["triangles"]) == len(added["loops"]) == 2 and not added["alone"]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_missing_edges_of_tables(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    edges, nodes = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("graph_edges", "graph_nodes"))
+    added = graph_plans.euler_missing_edges(spark, base)
+    before = {r.graph_id: r for r in graph.euler_classification_connected(edges, nodes).collect()}
+    counts = {r.graph_id: r["count"] for r in added.groupBy("graph_id").count().collect()}
+    assert set(counts) == {g for g, r in before.items() if r.verdict != "circuit"}
+    assert all(counts[g] == r.odd_count / 2 for g, r in before.items() if g in counts and r.edge_components == 1)
+    both = edges.select("graph_id", "edge_id", "src", "dst").unionAll(added.selectExpr("graph_id", "-1L - n", "from_node", "to_node"))
+    assert graph.euler_classification_connected(both, nodes).where("verdict != 'circuit'").count() == 0

@@ -195,3 +195,41 @@ def test_profile_counts_files_without_rows(spark, tmp_path):
     size = sum(f.stat().st_size for f in (tmp_path / "t").glob("part-*"))
     (row,) = orders.table_profile(spark, {"t": path}).collect()
     assert tuple(row) == ("t", 3, 2, size)
+
+
+def scans(df):
+    """Operators of a plan's text that read files or move rows, from the top down."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line.strip(" +-:*()0123456789")[:60] for line in plan.split("== Initial Plan ==")[0].split("\n") if "Exchange" in line or "FileScan" in line]
+
+
+def test_new_rows_meet_stored_keys_without_moving_the_stored_table(spark, tmp_path):
+    stored = orders.store_keyed(orders.generate_orders(spark, 3000).where("order_id % 3 = 0"), "kept_orders", str(tmp_path / "kept"), buckets=16)
+    new = orders.generate_orders(spark, 4000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    moved = scans(orders.judge_new_rows(new, stored))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any("FileScan" in line for line in moved)
+    assert sum("Exchange" in line for line in moved) == 1  # the new rows'
+    appended, refused = orders.append_keyed(new.unionAll(new.where("order_id = 4000")), "kept_orders", str(tmp_path / "first"))
+    assert (appended.count(), refused.where("reason = 'key_taken'").count(), refused.where("reason = 'repeated_key'").count()) == (2999, 1000, 2)
+    assert spark.table("kept_orders").count() == 3999
+    again, refused = orders.append_keyed(new.where("order_id < 4000"), "kept_orders", str(tmp_path / "second"))
+    assert (again.count(), refused.count()) == (0, 3999)
+    spark.sql("DROP TABLE kept_orders")
+
+
+def test_lookups_of_absent_ids_read_next_to_nothing(spark, tmp_path):
+    rows = orders.generate_orders(spark, 200_000).where("order_id % 2 = 0").withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    orders.write_clustered(rows, str(tmp_path / "t"))
+    table = orders.read_clustered(spark, str(tmp_path / "t"))
+
+    wanted = spark.createDataFrame([(2,), (50_000,), (199_999,), (None,)], "id long")
+    assert {r.order_id for r in orders.many_lookup(table, "order_id", wanted).collect()} == {2, 50_000}
+    found = orders.many_lookup(table, "order_id", spark.createDataFrame([(i,) for i in (1, 77_777, 199_999)], "id long"))
+    assert found.collect() == []
+    plan = found._jdf.queryExecution().executedPlan()
+    plan = plan.executedPlan() if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else plan
+    (scan,) = [plan.collectLeaves().apply(i) for i in range(plan.collectLeaves().size())]
+    assert scan.metrics().apply("numOutputRows").value() < 20_000

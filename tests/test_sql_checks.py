@@ -26,6 +26,9 @@ CASES = {
     "order_amount_increment": (orders.order_amount_increment, orders.ORDER_AMOUNT_INCREMENT_SQL),
     "order_table_audit": (orders.order_table_audit, orders.ORDER_TABLE_AUDIT_SQL),
     "order_load_validated": (orders.order_load_validated, orders.ORDER_LOAD_VALIDATED_SQL),
+    "generated_orders_append": (orders.generated_orders_append, orders.GENERATED_ORDERS_APPEND_SQL),
+    "word_pair_counts": (words.word_pair_counts, words.WORD_PAIR_COUNTS_SQL),
+    "significant_weight_loss": (measurements.significant_weight_loss, measurements.SIGNIFICANT_WEIGHT_LOSS_SQL),
     "orders_layout_write": (orders.orders_layout_write, orders.ORDERS_LAYOUT_WRITE_SQL),
     "change_from_baseline": (measurements.change_from_baseline, measurements.CHANGE_FROM_BASELINE_SQL),
     "change_from_baseline_numeric_dates": (

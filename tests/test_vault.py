@@ -159,3 +159,51 @@ def test_second_run_issues_no_new_keys(spark, odd_dir, tmp_path):
     assert any(r.is_new for r in first) and multiset(first) == multiset(second)
     keys = [{r.doc_id: bytes(r.key) for r in plans.vault_encrypt_documents(spark, odd_dir).collect()} for _ in range(2)]
     assert keys[0] and keys[0] == keys[1]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_rotation_keeps_every_plaintext(spark, data_root, folder):
+    base = f"{data_root}/{folder}"
+    docs, keys = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("vault_docs", "vault_keys"))
+    old = {r.doc_id: r for r in vault.open_documents(docs, keys).where("status != 'no_document'").collect()}
+    rows = {r.doc_id: r for r in plans.vault_key_rotation(spark, base).collect()}
+    stored = {r.doc_id: bytes(r.content) for r in docs.collect()}
+    assert {i: r.status for i, r in rows.items()} == {i: r.status for i, r in old.items()}
+    fresh = [bytes(r.key) for r in rows.values() if r.key]
+    assert len(set(fresh)) == len(fresh) and not set(fresh) & {bytes(r.key) for r in keys.collect()}
+    new_docs = spark.createDataFrame([(i, r.token) for i, r in rows.items()], "doc_id string, content binary")
+    new_keys = spark.createDataFrame([(i, r.key) for i, r in rows.items() if r.key], "doc_id string, key binary")
+    again = {r.doc_id: r for r in vault.open_documents(new_docs, new_keys).collect()}
+    for i, r in rows.items():
+        readable = r.status in vault.READABLE
+        assert readable == (r.key is not None)
+        if readable:
+            assert (again[i].status, again[i].content) == (old[i].status, old[i].content)
+        else:
+            assert bytes(r.token) == stored[i]
+
+
+def test_rotation_can_stop_after_any_step(spark, odd_dir, tmp_path, monkeypatch):
+    docs, keys = (spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("vault_docs", "vault_keys"))
+    root = str(tmp_path / "rotation")
+
+    def readable():
+        opened = vault.open_documents(*vault.current_vault(docs, keys, root))
+        return {r.doc_id: r.content for r in opened.where(F.col("status").isin(vault.READABLE)).collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    before, new_keys = readable(), None
+    for step in ("encrypt_documents", "Release.path", "Release.publish"):  # after the keys, before the tokens, before publishing
+        with monkeypatch.context() as patch:
+            patch.setattr(f"quarry.operators.vault.{step}", stop)
+            with pytest.raises(RuntimeError, match="stopped"):
+                vault.rotate_keys(docs, keys, root)
+        stored = multiset(spark.read.parquet(f"{root}/keys").collect())
+        assert readable() == before and stored == (new_keys or stored)
+        new_keys = stored
+    done = multiset(vault.rotate_keys(docs, keys, root).collect())
+    assert readable() == before
+    assert multiset(spark.read.parquet(f"{root}/keys").collect()) == new_keys
+    assert multiset(vault.rotate_keys(docs, keys, root).collect()) == done
