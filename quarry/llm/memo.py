@@ -1,15 +1,36 @@
-"""Encoding texts word by word, looking each distinct word up once."""
+"""Bounded memory for functions over texts: batches cut by size, and words encoded once each."""
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MEMO_WORDS = 150_000  # words kept between batches
 
 
+SLICE_BYTES = 1 << 20
+
+
+def light_slices(batches: Iterable[pa.RecordBatch], text: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices whose column number ``text`` has about ``limit`` bytes, or in single rows.
+
+    What a task used is given back to the system at its end, as Spark keeps the process for later tasks.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes + 64) // limit
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield batch.slice(a, b - a)
+    del batches
+    pa.default_memory_pool().release_unused()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import byte_symbols, shared_file
+from quarry.llm.memo import light_slices
 from quarry.session import ship_package, work_path
 
 SEARCH_STEPS = 20_000
@@ -66,7 +67,7 @@ def pieces(docs: DataFrame, vocab_path: str, capacity: int, end_id: int, keep_id
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(SparkFiles.get(vocab_file))
-        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
+        for batch in light_slices(batches, 1):
             rows, ids = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")

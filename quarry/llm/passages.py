@@ -23,9 +23,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.memo import light_slices
 from quarry.session import ship_package, work_path
 
 GRAM = 16  # bytes in the grams that name a window
@@ -203,15 +204,21 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
     own = docs.select(doc, F.hash(value).alias("tag"), value.cast("binary").alias("text"))
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc", "tag", "start", "windows", "name", "digest", "twice"]
-        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
-            row, *found = name_runs(*_text_bytes(batch.column(2)), length)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), *map(pa.array, found)], names)
-
-    named = own.mapInArrow(runs, "doc long, tag int, start long, windows long, name long, digest long, twice boolean")
-    recurs = named.groupBy("name").agg(F.sum(F.when(F.col("twice"), 2).otherwise(1)).alias("n")).where("n > 1").select("name")
+        for batch in light_slices(batches, 2):
+            row, start, windows, name, digest, twice = name_runs(*_text_bytes(batch.column(2)), length)
+            # One number for the last three columns keeps the shuffled rows short.
+            columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), *map(pa.array, (name, digest, start << 32 | windows << 1 | twice))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "tag", "name", "digest", "run"])
+
+    # Runs whose name occurs once stand alone among the rows sorted by name.
+    named = own.mapInArrow(runs, "doc long, tag int, name long, digest long, run long")
+    by_name = Window.partitionBy("name").orderBy("name")
+    twice = F.col("run").bitwiseAND(1) == 1
+    beside = F.coalesce(F.lag("name").over(by_name), F.lead("name").over(by_name))
     path = work_path(spark, "runs")
-    named.join(recurs, "name", "left_semi").write.parquet(path)
+    named.withColumn("beside", beside).where(twice | F.col("beside").isNotNull()).select(
+        "doc", "tag", F.shiftright("run", 32).alias("start"), F.shiftright(F.col("run").bitwiseAND(0xFFFFFFFF), 1).alias("windows"), "name", "digest", twice.alias("twice")
+    ).write.parquet(path)
     suspects = spark.read.parquet(path)
 
     # Where each distinct segment occurs first. Those that share their name with others are to be compared.
@@ -225,7 +232,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
-        for batch in (b.slice(i, 200) for b in batches for i in range(0, b.num_rows, 200)):
+        for batch in light_slices(batches, 2):
             rows = []
             for d, tag, data, found in zip(*(c.to_pylist() for c in batch.columns)):
                 rows += [(r["name"], data[r["start"] : r["start"] + r["windows"] + length - 1], d, tag, r["start"]) for r in found]
@@ -278,7 +285,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
 
     def finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
-        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+        for batch in light_slices(batches, at):
             removed, left = [], []
             for data, found in zip(batch.column(at).cast(pa.binary()).to_pylist(), batch.columns[-1].to_pylist()):
                 gone = merge_spans([(s["from"], s["to"]) for s in found or ()])

@@ -59,10 +59,14 @@ def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return warc.read(index, root).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+TRUSTED_DOCS = 100_000  # documents labelled as good to learn from, at most; their ids take some 2 MB
+
+
 def _quality_ratios(spark: SparkSession, base_dir: str, docs: DataFrame) -> np.ndarray:
-    """N-gram ratios of documents labelled as good to all documents."""
-    good = read_table(spark, base_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    return quality.fit(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
+    """N-gram ratios of up to ``TRUSTED_DOCS`` documents labelled as good, picked by a hash of their ids, to all documents."""
+    good = read_table(spark, base_dir, "labels").where("quality = 1").select("doc_id").distinct()
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCS).withColumn("good", F.lit(True))
+    return quality.fit(docs.select("text", "doc_id").join(F.broadcast(good), "doc_id", "left"), F.col("good"))
 
 
 def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -145,10 +149,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
     return scored.where("_toxicity < 0.7").select(*docs.columns)
 
 
+def _own_names(docs: DataFrame) -> tuple[DataFrame, list[F.Column]]:
+    """``docs`` with prefixed column names, which no result column can clash with, and the way back."""
+    return docs.toDF(*[f"_own_{c}" for c in docs.columns]), [F.col(f"_own_{c}").alias(c) for c in docs.columns]
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and resemble those labelled as good."""
-    scored = quality.score(docs, _quality_ratios(spark, base_dir, docs), name="llr")
-    return scored.where(~quality.base_failed() & (F.col("llr") >= quality.THRESHOLD)).select(*docs.columns)
+    own, back = _own_names(docs)
+    scored = quality.score(own, _quality_ratios(spark, base_dir, docs), text="_own_text")
+    return scored.where(~quality.base_failed() & (F.col("llr") >= quality.THRESHOLD)).select(*back)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -166,13 +176,16 @@ def _whole_characters(piece: F.Column) -> F.Column:
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents without passages of 100 bytes or more that occur earlier; halves of cut characters go too."""
-    cut = passages.cut_repeats(docs)
+    own, back = _own_names(docs)
+    cut = passages.cut_repeats(own, key="_own_doc_id", text="_own_text").withColumn("text", F.col("_own_text"))
     data = F.col("text").cast("binary")
     starts = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.to"))
     ends = F.concat(F.col("removed.from"), F.array(F.octet_length("text").cast("long")))
     pieces = F.zip_with(starts, ends, lambda a, b: _whole_characters(F.substring(data, (a + 1).cast("int"), (b - a).cast("int"))))
     text = F.when(F.size("removed") > 0, F.array_join(pieces, "")).otherwise(F.coalesce("text", F.lit("")))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    cut = cut.withColumn("_own_text", text)
+    counted = cut.withColumn("_own_n_chars", F.length("_own_text").cast("long")) if "n_chars" in docs.columns else cut
+    return counted.select(*back)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, base_dir: str, vocab_path: str | None = None) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.memo import light_slices
 from quarry.session import ship_package
 
 BUCKETS = 1 << 16
@@ -114,7 +115,7 @@ def fit(docs: DataFrame, trusted: Column, text: str = "text") -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, memo = np.zeros((2, BUCKETS), np.int64), _Words()
-        for batch in batches:
+        for batch in light_slices(batches, 0):
             for value, good in zip(batch.column(0), batch.column(1).to_pylist()):
                 if len(memo) > MEMO_WORDS:
                     memo = _Words()
@@ -155,7 +156,7 @@ def score(docs: DataFrame, ratios: np.ndarray, text: str = "text", name: str = "
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _Words()
-        for batch in batches:
+        for batch in light_slices(batches, at):
             stats, means = [], []
             for value in batch.column(at):
                 if len(memo) > MEMO_WORDS:

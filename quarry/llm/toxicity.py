@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.memo import light_slices
 from quarry.session import ship_package
 
 SAMPLE_DOCS = 1500  # labelled documents of each kind to learn from, at most
@@ -249,13 +250,12 @@ def score(docs: DataFrame, model: Crf, text: str = "text", score_name: str = "sc
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _Emissions(model)
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
-                if len(memo) > MEMO_WORDS:
-                    memo.clear()
-                scores, spans = tag_texts(model, part.column(at).to_pylist(), memo)
-                added = [pa.array(scores, pa.float64()), pa.array(spans, span_type)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, score_name, spans_name])
+        for part in light_slices(batches, at):
+            if len(memo) > MEMO_WORDS:
+                memo.clear()
+            scores, spans = tag_texts(model, part.column(at).to_pylist(), memo)
+            added = [pa.array(scores, pa.float64()), pa.array(spans, span_type)]
+            yield pa.RecordBatch.from_arrays([*part.columns, *added], [*part.schema.names, score_name, spans_name])
 
     schema = kept.withColumns({score_name: F.lit(None).cast("double"), spans_name: F.lit(None).cast(SPANS)}).schema
     return kept.mapInArrow(run, schema)
