@@ -64,9 +64,12 @@ def test_licence_titles_tags_and_wrapped_headers_are_found(spark):
 
 def test_every_licence_of_a_line_is_named(spark):
     texts = ["Released under the MIT License. Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: GPL-2.0-or-later OR Apache-2.0"]
+    listed = ["GPL-3.0-only", "Apache-2.0", "BSD-3-Clause", "MPL-1.1", "ISC", "CC-BY-4.0", "EPL-2.0"]
+    texts.append("# SPDX-License-Identifier: (" + " OR ".join(listed) + ")")
     texts += [f"ordinary text number {i}\nand more of it" for i in range(60)]
     found = licences.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.family) for r in found} == {(0, "MIT"), (0, "Apache-2.0"), (1, "GPL-2.0"), (1, "Apache-2.0")}
+    want = {(0, "MIT"), (0, "Apache-2.0"), (1, "GPL-2.0"), (1, "Apache-2.0")}
+    assert {(r.doc_id, r.family) for r in found} == want | {(2, family.removesuffix("-only")) for family in listed}
 
 
 def test_archives_give_back_every_page(spark):
