@@ -1,4 +1,4 @@
-"""Bounded memory for functions over texts: batches cut by size, and words encoded once each."""
+"""Bounded memory and disk for jobs over texts: batches cut by size, words encoded once each, shuffle files removed early."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from quarry.session import work_path
 
 MEMO_WORDS = 150_000  # words kept between batches
 
@@ -31,6 +34,22 @@ def light_slices(batches: Iterable[pa.RecordBatch], text: int, limit: int = SLIC
     pa.default_memory_pool().release_unused()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a new folder and read back.
+
+    The shuffle files behind them are removed as soon as the table is written,
+    not when the garbage collector gets to it, so that steps don't add up on disk.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    path, before = work_path(spark, name), spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return spark.read.parquet(path)
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 

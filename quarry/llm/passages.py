@@ -26,12 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.memo import light_slices
-from quarry.session import ship_package, work_path
+from quarry.llm.memo import light_slices, stored
+from quarry.session import ship_package
 
 GRAM = 16  # bytes in the grams that name a window
 CHUNK_BYTES = 1 << 20  # segments transformed together
 SORTED = 32  # prefix length that sorting settles; extension goes on from there
+CACHED_BYTES = 1 << 17  # text named at once; arrays eight times as large stay in a processor's cache
 BASE = 0x9E3779B97F4A7C15
 _ODD = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]
 
@@ -204,7 +205,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
     own = docs.select(doc, F.hash(value).alias("tag"), value.cast("binary").alias("text"))
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in light_slices(batches, 2):
+        for batch in light_slices(batches, 2, CACHED_BYTES):
             row, start, windows, name, digest, twice = name_runs(*_text_bytes(batch.column(2)), length)
             # One number for the last three columns keeps the shuffled rows short.
             columns = [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), *map(pa.array, (name, digest, start << 32 | windows << 1 | twice))]
@@ -215,18 +216,15 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
     by_name = Window.partitionBy("name").orderBy("name")
     twice = F.col("run").bitwiseAND(1) == 1
     beside = F.coalesce(F.lag("name").over(by_name), F.lead("name").over(by_name))
-    path = work_path(spark, "runs")
-    named.withColumn("beside", beside).where(twice | F.col("beside").isNotNull()).select(
+    suspects = named.withColumn("beside", beside).where(twice | F.col("beside").isNotNull()).select(
         "doc", "tag", F.shiftright("run", 32).alias("start"), F.shiftright(F.col("run").bitwiseAND(0xFFFFFFFF), 1).alias("windows"), "name", "digest", twice.alias("twice")
-    ).write.parquet(path)
-    suspects = spark.read.parquet(path)
+    )
+    suspects = stored(suspects, "runs")
 
     # Where each distinct segment occurs first. Those that share their name with others are to be compared.
     place = F.struct("doc", "tag", "start", "windows")
     distinct = suspects.groupBy("name", "digest").agg(F.min(place).alias("first"), F.max("twice").alias("twice"))
-    path = work_path(spark, "segments")
-    distinct.select("name", "first.*", "twice").write.parquet(path)
-    distinct = spark.read.parquet(path)
+    distinct = stored(distinct.select("name", "first.*", "twice"), "segments")
     contested = distinct.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("any")).where("n > 1 or any").select("name")
     wanted = distinct.join(contested, "name", "left_semi").groupBy("doc", "tag").agg(F.collect_list(F.struct("start", "windows", "name")).alias("runs"))
 
@@ -270,6 +268,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
     judged = segments.repartition("name").sortWithinPartitions("name").mapInArrow(
         judge, "doc long, tag int, start long, spans array<struct<from:long,to:long>>"
     )
+    judged = stored(judged, "judged")
     # A run that is no segment's first occurrence is removed whole.
     run = ["doc", "tag", "start"]
     first = distinct.select(*run).join(judged, run, "left").select(*run, F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType)).alias("spans"))
