@@ -30,7 +30,7 @@ from quarry.llm.memo import light_slices, stored
 from quarry.session import ship_package
 
 GRAM = 16  # bytes in the grams that name a window
-CHUNK_BYTES = 1 << 20  # segments transformed together
+CHUNK_BYTES = 1 << 17  # segments transformed together, few enough for their arrays to stay in a processor's cache
 SORTED = 32  # prefix length that sorting settles; extension goes on from there
 CACHED_BYTES = 1 << 17  # text named at once; arrays eight times as large stay in a processor's cache
 BASE = 0x9E3779B97F4A7C15
@@ -251,7 +251,7 @@ def cut_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text: s
             return pa.RecordBatch.from_arrays([*map(pa.array, rows.values()), pa.array(spans, kind)], [*rows, "spans"])
 
         held: list[pa.RecordBatch] = []
-        for batch in (b.slice(i, 2000) for b in batches for i in range(0, b.num_rows, 2000)):
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             if sum(b.nbytes for b in held) >= CHUNK_BYTES:
                 # Segments of one name stay together: cut where the name changes.
                 names = batch.column(0).to_numpy()
