@@ -119,7 +119,7 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scan_licences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Licence families named in every document, with the lines that name them."""
+    """Licence families found in every document, with the lines that name them; only notices with an ``overlap`` are confirmed by a template."""
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     found = licences.find(docs).groupBy("doc_id").agg(
         F.array_sort(F.collect_set("family")).alias("families"),
