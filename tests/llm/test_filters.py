@@ -72,6 +72,23 @@ def test_every_licence_of_a_line_is_named(spark):
     assert {(r.doc_id, r.family) for r in found} == want | {(2, family.removesuffix("-only")) for family in listed}
 
 
+def test_licence_paragraphs_are_classified_wherever_they_stand(spark):
+    filler = " ".join(f"plain{i % 50}" for i in range(5000))
+    terms = "Unless required by applicable law or agreed to in writing, software\ndistributed under the License is distributed on an AS IS basis."
+    reworded = "Unless required by applicable rules, software distributed under the License is distributed on an AS IS basis."
+    texts = [f"{filler}\n{terms}\n{filler}", reworded, filler, terms, terms]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, terms), (None, None)]
+    ordinary = [(i, f"ordinary text number {i} of the software and the work\nis on a list to read") for i in range(60)]
+    schema = "doc_id long, text string"
+    found = licences.find(spark.createDataFrame(rows, schema), ordinary=spark.createDataFrame(ordinary, schema))
+    got = sorted((r.doc_id, r.line, r.family, r.notice is not None) for r in found.collect())
+    assert got == [(0, 1, "Apache-2.0", True), (1, 0, "Apache-2.0", False), (3, 0, "Apache-2.0", True), (4, 0, "Apache-2.0", True)]
+
+
+def test_licences_of_an_empty_table(spark):
+    assert licences.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/ä b", "same"), (2, None, "same"), (3, "http://c", "é\r\n\r\nWARC/1.1"), (4, "http://d", None), (5, "http://e", "")]
     root = work_path(spark, "warc-test")
