@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.graph import component_labels
 
+SALTS = 64  # tasks that share the rows of a large group
+
 
 def cells(members: DataFrame, group: str, node: str, block: int) -> DataFrame:
     """``members`` once per cell: adds ``cell`` and ``second``, and sorts each partition by cell.
@@ -25,10 +27,15 @@ def cells(members: DataFrame, group: str, node: str, block: int) -> DataFrame:
     in a cell of two blocks and null in a cell of one, whose rows all meet.
     """
     sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
-    blocks = F.ceil(F.col("_size") / block).cast("int")
+    # Only larger groups need their size, and their rows are dealt over many tasks to learn it.
+    large = sizes.where(F.col("_size") > block).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(node, F.lit("salt")), F.lit(SALTS)).cast("int")
+    blocks = F.coalesce(F.ceil(F.col("_size") / block), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64(node, F.lit("block")), F.col("_blocks")).cast("int")
     met = (
-        members.join(sizes, group)
+        members.where(F.col(group).isNotNull())
+        .withColumn("_salt", salt)
+        .join(large, [group, "_salt"], "left")
         .withColumn("_blocks", blocks)
         .withColumn("_own", own)
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))

@@ -32,6 +32,8 @@ from quarry.session import ship_package
 
 ARCHIVE_BYTES = 1 << 30  # begin a new archive beyond this size
 GAP_BYTES = 1 << 16  # fetch two records at once if no more than this lies between them
+TASK_BYTES = 1 << 25  # compressed records that one task reads back, about
+SALTS = 16  # tasks that share the pages of a frequent payload
 FETCH_BYTES = 1 << 23  # most bytes fetched at once, unless one record is longer
 INDEX = "archive string, offset long, length long, page_id long, url string, payload_digest string, record_type string"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -101,8 +103,10 @@ def mark_revisits(pages: DataFrame, payload: str = "html", min_bytes: int = 0) -
     """
     own = pages.select("page_id", "url", F.coalesce(F.col(payload), F.lit("")).alias("payload"))
     own = own.withColumn("digest", F.sha1("payload"))
-    holders = own.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"))
-    joined = own.join(holders, "digest", "left")
+    same = own.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("n"))
+    # The pages of a frequent payload are dealt over many tasks; payloads of a single page need no partner.
+    holders = same.where("n > 1").select("digest", "holder", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    joined = own.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int")).join(holders, ["digest", "salt"], "left")
     return joined.select("page_id", "url", "payload", F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder")).alias("first"))
 
 
@@ -180,5 +184,7 @@ def read(index: DataFrame, root: str) -> DataFrame:
         if source:
             source.close()
 
-    wanted = index.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    stored = index.agg(F.sum("length")).first()[0] or 0
+    tasks = stored // TASK_BYTES + 1
+    wanted = index.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
     return wanted.sortWithinPartitions("archive", "offset").mapInArrow(run, RECORD)

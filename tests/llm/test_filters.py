@@ -104,6 +104,27 @@ def test_archives_give_back_every_page(spark):
         assert got[i].payload is None or bytes(got[i].payload) == payload
 
 
+def test_pages_of_a_frequent_payload_are_shared_by_many_tasks(spark, monkeypatch):
+    pages = spark.range(4000).select(
+        F.col("id").alias("page_id"), F.lit("http://a").alias("url"), F.when(F.col("id") % 2 == 0, "same").otherwise(F.col("id").cast("string")).alias("html")
+    )
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        marked = warc.mark_revisits(pages).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert {r.page_id: r["first"] for r in marked} == {i: 3998 if i % 2 == 0 and i != 3998 else None for i in range(4000)}
+    assert np.bincount([r.task for r in marked]).max() < 2000
+    monkeypatch.setattr(warc, "TASK_BYTES", 100_000)
+    root = work_path(spark, "warc-test")
+    back = warc.read(warc.write(pages, root), root).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in back) == 4000 and max(r["count"] for r in back) < 2000
+
+
 def test_shards_are_contiguous_gapless_and_even(spark):
     rows = spark.range(0, 1000, 1, 7).withColumn("n", F.col("id") % 13 + 1)
     got = sharding.balanced_shards(rows, F.col("n"), 8).orderBy("id").collect()
