@@ -19,9 +19,11 @@ from quarry.operators.graph import component_labels
 SALTS = 64  # tasks that share the rows of a large group
 
 
-def cells(members: DataFrame, group: str, node: str, block: int) -> DataFrame:
+def cells(members: DataFrame, group: str, node: str, block: int, carried: DataFrame | None = None) -> DataFrame:
     """``members`` once per cell: adds ``cell`` and ``second``, and sorts each partition by cell.
 
+    ``carried`` has further columns by ``node``; as they are joined last, wide ones move only once more.
+
     Groups of up to ``block`` rows have one cell. Of larger ones, each row
     meets every block once. ``second`` is true for the rows of the later block
     in a cell of two blocks and null in a cell of one, whose rows all meet.
@@ -44,6 +46,8 @@ def cells(members: DataFrame, group: str, node: str, block: int) -> DataFrame:
     second = F.when(F.col("_own") != F.col("_other"), F.col("_own") > F.col("_other"))
     # In the cell of a block with itself its rows appear once; in a cell of two blocks both bring theirs.
     out = met.select(cell.alias("cell"), second.alias("second"), *members.columns)
+    if carried is not None:
+        out = out.join(carried, node).select(*out.columns, *[c for c in carried.columns if c != node])
     return out.repartition("cell").sortWithinPartitions("cell")
 
 

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from quarry.llm.clusters import across, cells, components, each_cell, roots
-from quarry.session import ship_package, work_path
+from quarry.llm.memo import stored
+from quarry.session import ship_package
 
 BANDS, ROWS = 25, 5
 STEP = 25  # MinHash values compared before each decision
@@ -154,6 +155,19 @@ def similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     return linked
 
 
+def meetings(sets: DataFrame) -> DataFrame:
+    """``band, node`` for the sets that share a band with others; bands with the same members count once.
+
+    Near copies agree on most of their bands, and comparing the same sets again finds nothing new.
+    """
+    places = sets.select("node", F.explode("bands").alias("band"))
+    members = [F.min("node").alias("lo"), F.max("node").alias("hi"), F.count(F.lit(1)).alias("n")]
+    members += [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    shared = places.groupBy("band").agg(*members).where("lo < hi")
+    once = shared.groupBy(*[c for c in shared.columns if c != "band"]).agg(F.min("band").alias("band"))
+    return places.join(once.select("band"), "band", "left_semi")
+
+
 def join(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_links, class_id`` for every row of ``docs``.
 
@@ -187,21 +201,13 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "
             columns = [pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *columns], ["key", "text_hash", "node", "bands", "signature"])
 
-    path = work_path(spark, "signatures")
-    own.mapInArrow(sign, f"key {own.schema['key'].dataType.simpleString()}, text_hash long, node long, bands array<long>, signature binary").write.parquet(path)
-    signed = spark.read.parquet(path)
-    path = work_path(spark, "sets")
+    signed = own.mapInArrow(sign, f"key {own.schema['key'].dataType.simpleString()}, text_hash long, node long, bands array<long>, signature binary")
+    signed = stored(signed, "signatures")
     # Nulls come first in Spark's order, but a row with a key is to stand for its copies.
     first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "text_hash", "bands", "signature")).alias("first")
-    signed.where("node is not null").groupBy("node").agg(first, F.count(F.lit(1)).alias("copies")).select(
-        "node", "copies", "first.*"
-    ).write.parquet(path)
-    stored = spark.read.parquet(path)
-    sets = stored.select("node", "no_key", "key", "text_hash", "copies")
-
-    places = stored.select("node", F.explode("bands").alias("band"))
-    shared = places.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo < hi").select("band")
-    met = places.join(shared, "band", "left_semi")
+    distinct = stored(signed.where("node is not null").groupBy("node").agg(first, F.count(F.lit(1)).alias("copies")).select("node", "copies", "first.*"), "sets")
+    sets = distinct.select("node", "no_key", "key", "text_hash", "copies")
+    met = stored(meetings(distinct), "meetings")
 
     def connect(cell: pa.Table) -> pa.RecordBatch | None:
         nodes = cell.column("node").to_numpy()
@@ -210,8 +216,8 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "
         leaf = np.flatnonzero(root != np.arange(len(root)))
         return pa.RecordBatch.from_arrays([pa.array(nodes[leaf]), pa.array(nodes[root[leaf]])], ["a", "b"]) if len(leaf) else None
 
-    candidates = cells(met.join(stored.select("node", "signature"), "node").select("band", "node", "signature"), "band", "node", 4 * BLOCK)
-    labels = components(candidates.mapInArrow(lambda b: each_cell(b, connect), "a long, b long"))
+    candidates = cells(met, "band", "node", 4 * BLOCK, distinct.select("node", "signature"))
+    labels = stored(components(stored(candidates.mapInArrow(lambda b: each_cell(b, connect), "a long, b long"), "candidates")), "clusters")
 
     def verify(cell: pa.Table) -> pa.RecordBatch | None:
         shingler = Shingler(size)
@@ -226,10 +232,12 @@ def classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, key: str = "
         links = linked @ cell.column("copies").to_numpy()
         return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[roots(linked)]), pa.array(links)], ["a", "b", "links"])
 
-    clustered = labels.join(sets, "node").join(own.select("text_hash", "text").distinct(), "text_hash").select("component", "node", "copies", "text")
-    path = work_path(spark, "links")
-    cells(clustered, "component", "node", BLOCK).mapInArrow(lambda b: each_cell(b, verify), "a long, b long, links long").write.parquet(path)
-    found = spark.read.parquet(path)
+    # The row that stands for a set brings the text; copies of it are left out before texts move on.
+    wanted = labels.join(sets, "node").select("node", F.xxhash64("key").alias("key_hash"), "text_hash")
+    texts = own.select(F.xxhash64("key").alias("key_hash"), "text_hash", "text").join(wanted, ["key_hash", "text_hash"]).distinct()
+    clustered = labels.join(sets, "node").select("component", "node", "copies")
+    compared = cells(clustered, "component", "node", BLOCK, texts.select("node", "text"))
+    found = stored(compared.mapInArrow(lambda b: each_cell(b, verify), "a long, b long, links long"), "links")
 
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     per_set = sets.join(links, "node", "left").join(components(found.select("a", "b")), "node", "left").select(

@@ -163,9 +163,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 def drop_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each near-duplicate class: the one with the smallest id."""
-    first = ngram_join.classes(docs).where("is_first").select(F.col("doc_id").alias("_first"), F.col("text_hash").alias("_hash"))
-    same = docs["doc_id"].eqNullSafe(first["_first"]) & (F.xxhash64(docs["text"]) == first["_hash"])
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    own, back = _own_names(docs)
+    own = own.withColumns({"key_hash": F.xxhash64("_own_doc_id"), "text_hash": F.xxhash64("_own_text")})
+    first = ngram_join.classes(docs).where("is_first").select(F.xxhash64("doc_id").alias("key_hash"), "text_hash")
+    # Joined by plain columns, repeated rows lie together already, so that texts move once.
+    kept = own.join(first, ["key_hash", "text_hash"], "left_semi")
+    return kept.dropDuplicates(["key_hash", "text_hash", "_own_doc_id", "_own_text"]).select(*back)
 
 
 def _whole_characters(piece: F.Column) -> F.Column:

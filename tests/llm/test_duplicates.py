@@ -103,3 +103,9 @@ def test_empty_tables(spark):
     assert passages.cut_repeats(docs).collect() == []
     rows = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_duplicates(rows, "vec_id", "embedding", "label").collect() == []
+
+
+def test_bands_with_the_same_members_are_compared_once(spark):
+    rows = [(1, [10, 11, 12, 13]), (2, [10, 11, 12, 14]), (3, [10, 15, 16, 14]), (4, [17, 18, 19, 20])]
+    met = ngram_join.meetings(spark.createDataFrame(rows, "node long, bands array<long>")).collect()
+    assert sorted((r.band, r.node) for r in met) == [(10, 1), (10, 2), (10, 3), (11, 1), (11, 2), (14, 2), (14, 3)]
