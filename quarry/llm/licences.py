@@ -4,9 +4,9 @@ Every text is read in passages of 128 words that overlap, so that each notice
 stands whole in one of them, however its lines are wrapped. A multinomial
 logistic regression on words and word pairs gives every passage a licence
 family or the class "unknown". It learns from the notices below, each with
-single words left out in turn, alone and within ordinary passages of the corpus,
-and from ordinary passages alone. How probable a licence must be is
-calibrated on passages that training did not see.
+single words left out in turn, alone and within ordinary passages,
+and from all passages of texts without a notice alone. How probable a licence must be is
+calibrated on all of them too.
 
 Passages that give notice of a licence are then compared with the notices. Each has words that
 tell its licence from others; near them must stand all telling words and most
@@ -22,17 +22,15 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, NGram, StopWordsRemover, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from quarry.session import work_path
+from quarry.llm.memo import stored
 
 OVERLAP = 0.7  # share of a notice's distinct words that confirms its family
 SURE = 0.95  # probability of any licence from which a family that is likelier than not is named without a notice
-SAMPLE = 2000  # documents to take ordinary passages from for learning, and as many to calibrate on
 LENGTH, STEP = 128, 80  # words in a passage, and from one passage to the next; the longest notice fits into what they share
 OTHER = "unknown"
 
@@ -155,19 +153,29 @@ def notices(spark: SparkSession) -> DataFrame:
     })
 
 
+def _features(words: Column, known: DataFrame) -> Column:
+    """Those of ``words`` that any notice uses, without common words that tell no licence from others."""
+    common = StopWordsRemover.loadDefaultStopWords("english")
+    used = known.select(F.explode("notice_words").alias("word")).where(~F.col("word").isin(common)).union(known.select(F.explode("telling")))
+    used = sorted(r[0] for r in used.distinct().collect())
+    return F.filter(words, lambda w: w.isin(used))
+
+
 def passages(docs: DataFrame, known: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, _text, start, own, words``: all words of the texts in overlapping passages.
+    """``key, _text, start, line, own, words``: all words of the texts in overlapping passages.
 
-    ``own`` holds each word with its line, counted from 0, ``start`` how many
-    words stand before, and ``words`` those that any notice uses.
+    ``start`` is how many words stand before, ``line`` the line of the first
+    word, counted from 0, and ``words`` are those to classify by. ``own`` holds
+    each word with its line, in passages with a word by which notices are looked for.
     """
-    used = [r[0] for r in known.select(F.explode("notice_words")).distinct().collect()]
+    anchors = F.array(*[F.lit(r[0]) for r in known.select("anchor").distinct().collect()])
     lines = F.transform(F.split(F.col(text), "\n"), lambda t, i: F.transform(words(t), lambda w: F.struct(w.alias("word"), i.alias("line"))))
     split = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.xxhash64(text).alias("_text"), F.flatten(lines).alias("_words"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - 1 - (LENGTH - STEP), F.lit(0)), F.lit(STEP))
     cut = F.transform(starts, lambda s: F.struct(s.alias("start"), F.slice("_words", s + 1, F.lit(LENGTH)).alias("own")))
-    in_notices = F.filter(F.col("own.word"), lambda w: w.isin(used))
-    return split.select("key", "_text", F.inline(cut)).where(F.size("own") > 0).withColumn("words", in_notices)
+    read = split.select("key", "_text", F.inline(cut)).where(F.size("own") > 0).withColumn("words", _features(F.col("own.word"), known))
+    own = F.when(F.arrays_overlap("words", anchors), F.col("own"))
+    return read.select("key", "_text", "start", F.col("own")[0]["line"].alias("line"), own.alias("own"), "words")
 
 
 def confirm(read: DataFrame, known: DataFrame, overlap: float = OVERLAP, probability: Column | None = None) -> DataFrame:
@@ -184,7 +192,7 @@ def confirm(read: DataFrame, known: DataFrame, overlap: float = OVERLAP, probabi
         (F.col("start") + at).alias("at"), F.element_at("own", at).alias("anchored"), (at - first(at)).alias("before"),
         F.slice("own", first(at), F.lit(2 * reach + 1)).alias("around"),
     ))
-    found = read.select(*[c for c in read.columns if c not in ("own", "words")], F.inline(around))
+    found = read.where("own is not null").select(*[c for c in read.columns if c not in ("own", "words", "line")], F.inline(around))
     begin = F.greatest(F.col("before") - F.col("ahead") - F.col("room"), F.lit(0))
     end = F.col("before") - F.col("ahead") + F.size("notice_words") + F.col("room")
     share = F.size(F.array_intersect("notice_words", "near")) / F.size(F.array_distinct("notice_words"))
@@ -214,46 +222,46 @@ def tagged(docs: DataFrame, key: str, text: str) -> DataFrame:
     return named.select("key", "line", "family", F.lit(1.0).alias("overlap"), notice.alias("notice"))
 
 
-def _ordinary(docs: DataFrame, known: DataFrame, key: str, text: str, sample: int) -> DataFrame:
-    """``words, _slot``: a passage from each of up to ``2 * sample`` documents, picked by a hash of their keys, without those that hold a notice."""
-    picked = docs.select(F.col(key).alias("_picked")).distinct().orderBy(F.xxhash64("_picked"), "_picked").limit(2 * sample)
-    own = docs.select(key, text).join(F.broadcast(picked), F.col(key) == F.col("_picked"), "left_semi")
-    read = passages(own, known, key, text).withColumn("_order", F.xxhash64("_text", "start"))
-    one = read.groupBy("key").agg(F.min_by(F.struct("_text", "start", "own", "words"), "_order").alias("_one")).select("key", "_one.*").persist()
-    plain = one.join(confirm(one, known), ["key", "_text"], "left_anti")
-    # At most ``2 * sample`` rows.
-    return plain.select("words", (F.row_number().over(Window.orderBy(F.xxhash64("key"), "key")) - 1).alias("_slot"))
+def _ordinary(read: DataFrame, known: DataFrame) -> DataFrame:
+    """``words, n``: the words of all passages from texts without a confirmed notice, and how many passages have them."""
+    plain = read.join(confirm(read, known).select("key", "_text").distinct(), ["key", "_text"], "left_anti")
+    return plain.groupBy("words").agg(F.count(F.lit(1)).alias("n"))
 
 
-def train(docs: DataFrame, known: DataFrame, key: str, text: str, sample: int = SAMPLE) -> tuple[PipelineModel, list[str], float]:
-    """Fit the classifier; returns it with its families in order and the calibrated least probability of a licence."""
-    spark = docs.sparkSession
+def train(read: DataFrame, known: DataFrame) -> tuple[PipelineModel, list[str], float]:
+    """Fit the classifier on all passages; returns it with its families in order and the calibrated least probability of a licence."""
+    spark = read.sparkSession
     families = [OTHER, *NOTICES]
-    ordinary = _ordinary(docs, known, key, text, sample).persist()
-    learnt, unseen = ordinary.where("_slot % 2 = 0"), ordinary.where("_slot % 2 = 1")
+    ordinary = stored(_ordinary(read, known), "ordinary-passages")
     whole = known.select("family", "notice_words", F.explode(F.sequence(F.lit(0), F.size("notice_words"))).alias("_left_out"))
-    noisy = whole.select("family", F.filter("notice_words", lambda w, i: i + 1 != F.col("_left_out")).alias("words"))
-    slot = 2 * F.pmod(F.xxhash64("family", "words"), F.lit(max(learnt.count(), 1)))
-    around = learnt.select(F.col("words").alias("_before"), F.col("_slot").cast("long").alias("_slot"))
-    within = noisy.withColumn("_slot", slot).join(F.broadcast(around), "_slot").select("family", F.concat("_before", "words").alias("words"))
+    left = F.filter("notice_words", lambda w, i: i + 1 != F.col("_left_out"))
+    noisy = [tuple(r) for r in whole.select("family", _features(left, known)).collect()]
+    noisy = spark.createDataFrame([(i, *r) for i, r in enumerate(noisy)], "_slot long, family string, words array<string>").persist()
+    # Every ordinary passage takes in a notice; where there are few, each takes several in turn, so that all notices have their place.
+    notices, distinct, total = noisy.count(), max(ordinary.count(), 1), ordinary.agg(F.sum("n")).first()[0] or 1
+    turns = -(-notices // distinct)
+    slot = F.pmod(F.xxhash64("words") % notices + F.col("_turn") * distinct, F.lit(notices))
+    around = ordinary.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))).select(F.col("words").alias("_before"), "n", slot.alias("_slot"))
+    within = around.join(F.broadcast(noisy), "_slot").select("family", F.concat("_before", "words").alias("words"), (F.col("n") * notices / total / turns).alias("weight"))
     # Talk about licences that names none.
     talk = ["The driver lost the license", "All rights reserved", "Copyright 2020 by the authors", "Version 2.0 of the work", "A public license for the general public"]
-    vague = spark.createDataFrame([(t,) for t in talk], "text string").select(words(F.col("text")).alias("words"))
-    other = learnt.select("words").unionByName(vague).select(F.lit(OTHER).alias("family"), "words")
+    vague = spark.createDataFrame([(t,) for t in talk], "text string").select(_features(words(F.col("text")), known).alias("words"), F.lit(1.0).alias("weight"))
+    # However large the corpus, ordinary passages weigh no more than the notices.
+    other = ordinary.select("words", (F.col("n") * min(1.0, notices / total)).alias("weight")).unionByName(vague).withColumn("family", F.lit(OTHER))
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    rows = noisy.unionByName(within).unionByName(other).withColumn("label", label.cast("double")).coalesce(1).persist()
-    steps = [
+    rows = noisy.select("family", "words", F.lit(1.0).alias("weight")).unionByName(within).unionByName(other).withColumn("label", label.cast("double"))
+    vectors = Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        CountVectorizer(inputCol="words", outputCol="word_vector", binary=True, minDF=2, vocabSize=1 << 13),
-        CountVectorizer(inputCol="pairs", outputCol="pair_vector", binary=True, minDF=2, vocabSize=1 << 13),
+        CountVectorizer(inputCol="words", outputCol="word_vector", binary=True, minDF=2),
+        CountVectorizer(inputCol="pairs", outputCol="pair_vector", binary=True, minDF=2),
         VectorAssembler(inputCols=["word_vector", "pair_vector"], outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=30, regParam=0.001, standardization=False),
-    ]
-    model = Pipeline(stages=steps).fit(rows)
-    licence = 1 - vector_to_array("probability")[0]
-    highest = model.transform(unseen).agg(F.percentile(licence, 0.999)).first()[0]
-    rows.unpersist()
-    ordinary.unpersist()
+    ]).fit(noisy)
+    regression = LogisticRegression(family="multinomial", maxIter=30, regParam=0.001, standardization=False, weightCol="weight")
+    model = PipelineModel([*vectors.stages, regression.fit(vectors.transform(rows).select("features", "label", "weight"))])
+    # Four digits, so that counts of each value suffice.
+    licence = F.round(1 - vector_to_array("probability")[0], 4)
+    highest = model.transform(ordinary).agg(F.percentile(licence, 0.999, F.col("n"))).first()[0]
+    noisy.unpersist()
     return model, families, min(0.9, max(0.5, highest or 0.0))
 
 
@@ -269,11 +277,10 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", overlap: floa
     """
     spark = docs.sparkSession
     known = notices(spark).persist()
-    model, families, least = train(docs if ordinary is None else ordinary, known, key, text)
-    scored = model.transform(passages(docs, known, key, text)).withColumn("_p", vector_to_array("probability"))
-    path = work_path(spark, "licence-passages")
-    scored.where(1 - F.col("_p")[0] >= least).select("key", "_text", "start", "own", "_p").write.parquet(path)
-    named = spark.read.parquet(path)
+    read = stored(passages(docs, known, key, text), "passages")
+    model, families, least = train(read if ordinary is None else stored(passages(ordinary, known, key, text), "passages"), known)
+    scored = model.transform(read).withColumn("_p", vector_to_array("probability"))
+    named = stored(scored.where(1 - F.col("_p")[0] >= least).select("key", "_text", "start", "line", "own", "_p"), "licence-passages")
     all_families = F.array(*map(F.lit, families))
     own = F.element_at("_p", F.array_position(all_families, F.col("family")).cast("int"))
     confirmed = confirm(named, known, overlap, own)
@@ -281,7 +288,7 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", overlap: floa
     alone = (
         named.where((1 - F.col("_p")[0] >= SURE) & (highest > 0.5))
         .join(confirmed.select("key", "_text").distinct(), ["key", "_text"], "left_anti")
-        .select("key", F.col("own")[0]["line"].alias("line"), F.element_at(all_families, F.array_position("_p", highest).cast("int")).alias("family"), highest.alias("probability"))
+        .select("key", "line", F.element_at(all_families, F.array_position("_p", highest).cast("int")).alias("family"), highest.alias("probability"))
     )
     found = confirmed.select("key", "line", "family", "overlap", "notice", "probability")
     found = found.unionByName(tagged(docs, key, text), allowMissingColumns=True).unionByName(alone, allowMissingColumns=True)

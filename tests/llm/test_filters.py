@@ -85,6 +85,14 @@ def test_licence_paragraphs_are_classified_wherever_they_stand(spark):
     assert got == [(0, 1, "Apache-2.0", True), (1, 0, "Apache-2.0", False), (3, 0, "Apache-2.0", True), (4, 0, "Apache-2.0", True)]
 
 
+def test_the_licence_classifier_learns_from_all_texts(spark):
+    known = licences.notices(spark)
+    texts = ["software " * 300, "MIT License", *["a public work"] * 5000]
+    read = licences.passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known, "doc_id", "text")
+    got = {tuple(r.words): r.n for r in licences._ordinary(read, known).collect()}
+    assert got == {("software",) * 128: 3, ("software",) * 60: 1, ("public", "work"): 5000}
+
+
 def test_licences_of_an_empty_table(spark):
     assert licences.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
