@@ -1,5 +1,11 @@
 """Euler walks of multigraphs without holding a graph in one task.
 
+Edges are first laid out by graph, and every task joins the edges it holds into
+as few trails as possible (:func:`local_trails`). A graph that lies inside one
+task is finished there: it has a walk exactly if a single trail is left. Graphs
+spread over several tasks, of any size, are reduced to pieces of their trails
+(:func:`trail_pieces`), each of which stands for one edge in the steps below.
+
 For a connected graph whose vertices all have even degree (a path graph gets
 a temporary edge between its two odd vertices first):
 
@@ -25,15 +31,164 @@ a temporary edge between its two odd vertices first):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import component_labels
 from quarry.operators.ranking import with_group_position
-from quarry.session import checkpoint_dir
+from quarry.session import checkpoint_dir, ship_package
 
 VIRTUAL_EDGE = -1
 
+# Edges of one graph that a task joins at a time; a graph with more is cut into chunks.
+CHUNK_EDGES = 200_000
+
+_TRAIL_COLUMNS = ["graph_id", "whole", "chunk", "trail", "pos", "edge_id", "from_node", "to_node", "joint", "first"]
+
+
+def _fewest_trails(edges: list[tuple]) -> list[list[tuple]]:
+    """Trails of ``(edge_id, from_node, to_node)`` that together use each of ``edges`` once.
+
+    Temporary edges (without an id) pair the vertices of odd degree, so that
+    closed walks exist; these are then cut at the temporary edges.
+    """
+    at = defaultdict(list)
+    for i, (_, a, b) in enumerate(edges):
+        at[a].append(i)
+        at[b].append(i)
+    odd = [v for v, ends in at.items() if len(ends) % 2]
+    edges = edges + [(None, a, b) for a, b in zip(odd[::2], odd[1::2], strict=True)]
+    for i in range(len(edges) - len(odd) // 2, len(edges)):
+        at[edges[i][1]].append(i)
+        at[edges[i][2]].append(i)
+    used = bytearray(len(edges))
+    trails = []
+    for start in at:
+        stack, walk = [(start, None)], []
+        while stack:
+            v = stack[-1][0]
+            ends = at[v]
+            while ends and used[ends[-1]]:
+                ends.pop()
+            if ends:
+                i = ends.pop()
+                used[i] = 1
+                e, a, b = edges[i]
+                stack.append((b if v == a else a, e))
+            else:
+                walk.append(stack.pop())
+        steps = [(e, v, w) for (v, e), (w, _) in zip(walk, walk[1:], strict=False)]
+        gaps = [i for i, step in enumerate(steps) if step[0] is None]
+        if gaps:
+            steps = steps[gaps[0] + 1 :] + steps[: gaps[0] + 1]
+            gaps = [i - gaps[0] - 1 for i in gaps[1:]] + [len(steps) - 1]
+            trails += [steps[i + 1 : j] for i, j in zip([-1, *gaps], gaps, strict=False)]
+        elif steps:
+            trails.append(steps)
+    return trails
+
+
+def _joints(trails: list[list[tuple]]) -> set:
+    """Vertices at which ``trails`` meet, just enough of them to connect all trails that hang together."""
+    parent = list(range(len(trails)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    met, joints = {}, set()
+    for i, trail in enumerate(trails):
+        for v in (trail[0][1], *(step[2] for step in trail)):
+            a, b = find(i), find(met.setdefault(v, i))
+            if a != b:
+                parent[a] = b
+                joints.add(v)
+    return joints
+
+
+def _chunk_rows(graph_id, whole: bool, chunk: int, edges: list[tuple]) -> list[tuple]:
+    trails = _fewest_trails(edges)
+    if whole:
+        # All edges of the graph are here: more than one trail means that it has no Euler walk.
+        return [(graph_id, True, chunk, 0, i, *step, False, False) for i, step in enumerate(trails[0])] if len(trails) == 1 else []
+    joints, left, rows = _joints(trails), set(), []
+    for t, trail in enumerate(trails):
+        left_here = set()
+        for i, step in enumerate(trail):
+            v = step[1]
+            rows.append((graph_id, False, chunk, t, i, *step, v in joints and v not in left_here, v not in left))
+            left_here.add(v)
+            left.add(v)
+    return rows
+
+
+def _trails_of_partition(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Trails of a partition's edges, which come graph by graph.
+
+    The first and the last graph of a partition may go on in its neighbours, so
+    only those between them are known to be whole.
+    """
+    chunk = TaskContext.get().partitionId() << 32
+    graph_id, whole, held, rows = None, False, [], []
+    for pdf in batches:
+        for g, *edge in zip(pdf["graph_id"], pdf["edge_id"], pdf["src"], pdf["dst"], strict=True):
+            if g != graph_id or len(held) == CHUNK_EDGES:
+                rows += _chunk_rows(graph_id, whole and g != graph_id, chunk, held)
+                whole = graph_id is not None and g != graph_id
+                graph_id, held, chunk = g, [], chunk + 1
+            held.append(tuple(edge))
+        if rows:
+            yield pd.DataFrame(rows, columns=_TRAIL_COLUMNS)
+            rows = []
+    if held:
+        yield pd.DataFrame(_chunk_rows(graph_id, False, chunk, held), columns=_TRAIL_COLUMNS)
+
+
+def local_trails(edges: DataFrame) -> DataFrame:
+    """Edges joined into trails within tasks; one row per edge, without whole graphs that have no Euler walk.
+
+    ``whole`` graphs have one trail, their walk, numbered by ``pos``. Other
+    graphs have trails per ``chunk``. There ``joint`` marks steps that leave a
+    vertex through which trails of the chunk hang together, and ``first`` the
+    first step of the chunk that leaves its vertex.
+    """
+    checkpoint_dir(edges.sparkSession)
+    ship_package(edges.sparkSession)
+    kind = dict(edges.dtypes)
+    # Edges between the same vertices stay close, so that large graphs give long trails as well.
+    order = ["graph_id", F.least("src", "dst"), F.greatest("src", "dst"), "edge_id"]
+    laid_out = edges.where(F.col("graph_id").isNotNull()).select("graph_id", "edge_id", "src", "dst")
+    return laid_out.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+        _trails_of_partition,
+        f"graph_id {kind['graph_id']}, whole boolean, chunk long, trail int, pos long, edge_id {kind['edge_id']}, "
+        f"from_node {kind['src']}, to_node {kind['src']}, joint boolean, first boolean",
+    ).checkpoint(eager=True)
+
+
+def trail_pieces(trails: DataFrame) -> DataFrame:
+    """``trails`` with ``piece``, the id of the first edge of its piece, and ``offset``, the place in it.
+
+    Trails are cut where they would otherwise lose touch: at joints, and once
+    per chunk at every vertex that other chunks of the graph have too. Taking
+    each piece for one edge then keeps a graph's parities and connectedness.
+    """
+    ends = trails.select("graph_id", "chunk", F.explode(F.array("from_node", "to_node")).alias("from_node"))
+    shared = ends.groupBy("graph_id", "from_node").agg(F.min("chunk").alias("lo"), F.max("chunk").alias("hi")).where("lo < hi")
+    starts = (F.col("pos") == 0) | F.col("joint") | (F.col("first") & F.col("lo").isNotNull())
+    # A trail has no more edges than a chunk, so this window is bounded.
+    so_far = Window.partitionBy("graph_id", "chunk", "trail").orderBy("pos")
+    start = F.last(F.when(starts, F.struct("edge_id", "pos")), ignorenulls=True).over(so_far)
+    return trails.join(shared, ["graph_id", "from_node"], "left").withColumn("start", start).select(
+        "graph_id", F.col("start.edge_id").alias("piece"), (F.col("pos") - F.col("start.pos")).alias("offset"), "edge_id", "from_node", "to_node"
+    )
+
 
 def _dart(e: str, s: str) -> F.Column:
     return F.concat(F.col(e).cast("string"), F.lit(":"), F.col(s).cast("string"))
@@ -129,12 +284,12 @@ def _merge_round(kept: DataFrame) -> DataFrame:
 
 
 def _rank(circuit: DataFrame, starts: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``g, e, s, step``: position of every dart on its graph's circuit from ``starts`` (``g, e, s``)."""
+    """``g, e, s, step``: the ``length`` of all darts before each one on its graph's circuit from ``starts`` (``g, e, s``)."""
     first = starts.select("g", F.col("e").alias("ne"), F.col("s").alias("ns"), F.lit(True).alias("is_start"))
     cut = circuit.join(first, ["g", "ne", "ns"], "left").select(
         "g", "e", "s",
         F.when(F.col("is_start").isNull(), F.struct("ne", "ns")).alias("nxt"),
-        F.when(F.col("is_start").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("dist"),
+        F.col("length").alias("dist"),
     ).checkpoint(eager=True)
     for _ in range(max_rounds):
         if cut.where(F.col("nxt").isNotNull()).limit(1).count() == 0:
@@ -155,21 +310,23 @@ def _rank(circuit: DataFrame, starts: DataFrame, max_rounds: int = 64) -> DataFr
         )
     else:
         raise RuntimeError("list ranking did not finish")
-    sizes = cut.groupBy("g").agg(F.count(F.lit(1)).alias("m"))
-    return cut.join(sizes, "g").select("g", "e", "s", (F.col("m") - 1 - F.col("dist")).alias("step"))
+    sizes = cut.groupBy("g").agg(F.max("dist").alias("m"))
+    return cut.join(sizes, "g").select("g", "e", "s", (F.col("m") - F.col("dist")).alias("step"))
 
 
 def distributed_walks(edges: DataFrame, odd_pairs: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``graph_id, step, edge_id, from_node, to_node`` for connected graphs with an Euler circuit or path.
 
     ``edges``: ``graph_id, edge_id, src, dst`` of the graphs to walk (edge ids
-    not negative). ``odd_pairs``: ``graph_id, a, b`` for each path graph, its
+    not negative). With a column ``length``, an edge takes that many steps and
+    ``step`` is the first of them. ``odd_pairs``: ``graph_id, a, b`` for each path graph, its
     two odd-degree vertices; a path starts at one of them and ends at the other.
     """
     checkpoint_dir(edges.sparkSession)
-    real = edges.select(F.col("graph_id").alias("g"), F.col("edge_id").alias("e"), "src", "dst")
+    length = (F.col("length") if "length" in edges.columns else F.lit(1)).cast("long").alias("length")
+    real = edges.select(F.col("graph_id").alias("g"), F.col("edge_id").alias("e"), "src", "dst", length)
     virtual = odd_pairs.select(
-        F.col("graph_id").alias("g"), F.lit(VIRTUAL_EDGE).cast("long").alias("e"), F.col("a").alias("src"), F.col("b").alias("dst")
+        F.col("graph_id").alias("g"), F.lit(VIRTUAL_EDGE).cast("long").alias("e"), F.col("a").alias("src"), F.col("b").alias("dst"), F.lit(1).cast("long").alias("length")
     )
     all_edges = real.unionByName(virtual)
     succ = _successors(all_edges).checkpoint(eager=True)
@@ -185,7 +342,7 @@ def distributed_walks(edges: DataFrame, odd_pairs: DataFrame, max_rounds: int =
         kept = merged.join(_cycle_labels(merged), ["g", "e", "s"]).checkpoint(eager=True)
     else:
         raise RuntimeError("trails did not merge")
-    circuit = kept.select("g", "e", "s", "ne", "ns")
+    circuit = kept.join(all_edges.select("g", "e", "length"), ["g", "e"]).select("g", "e", "s", "ne", "ns", "length")
     # Paths start right after the temporary edge; circuits at their smallest dart.
     after_virtual = circuit.where(F.col("e") == VIRTUAL_EDGE).select("g", F.col("ne").alias("e"), F.col("ns").alias("s"))
     path_graphs = after_virtual.select("g")

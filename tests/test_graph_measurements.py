@@ -9,8 +9,9 @@ from decimal import Decimal
 from itertools import combinations_with_replacement
 
 import pytest
+from pyspark.sql import functions as F
 
-from quarry.operators import graph, measurements
+from quarry.operators import euler, graph, measurements
 from quarry.plans import graphs as graph_plans
 
 
@@ -135,6 +136,46 @@ def test_euler_walks_on_tables(spark, data_root, folder):
             assert {steps[0].from_node, steps[-1].to_node} == odd
 
 
+def test_only_graphs_cut_between_tasks_need_joins(spark):
+    spec = {f"g{i:04d}": ([("A", "B"), ("B", "C"), ("C", "A")], []) for i in range(1000)}
+    spec |= {"h": SPEC["bridges"], "i": SPEC["two_triangles"]}
+    edges, _ = graph_tables(spark, spec)
+    trails = euler.local_trails(edges.repartition(5)).withColumn("task", F.spark_partition_id())
+    assert trails.where("NOT whole").select("task", "graph_id").distinct().groupBy("task").count().where("count > 2").count() == 0
+    assert trails.where("whole").select("graph_id").distinct().count() > 900
+    assert trails.where("whole AND graph_id IN ('h', 'i')").count() == 0
+
+
+def test_euler_walks_of_graphs_spread_over_tasks(spark):
+    rng = random.Random(5)
+
+    def walk(n, m, closed):
+        v = [f"v{rng.randrange(n)}" for _ in range(m + 1)]
+        return [e if rng.random() < 0.5 else e[::-1] for e in zip(v, v[1:] + v[:1], strict=True)][: m + closed]
+
+    ring = [(f"{i:03d}", f"{(i + 1) % 200:03d}") for i in range(200)]
+    spec = {
+        "circuit": (walk(40, 300, True), ["alone"]), "path": (walk(150, 300, False), []), "ring": (ring, []),
+        "apart": (ring + [("x" + a, "x" + b) for a, b in ring], []), "star": ([("hub", str(i)) for i in range(200)], []),
+    }
+    e, n = graph_tables(spark, spec)
+    edges = defaultdict(dict)
+    for r in e.collect():
+        edges[r.graph_id][r.edge_id] = (r.src, r.dst)
+    # Without merged partitions every graph lies in several tasks.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = euler.local_trails(e).where("NOT whole").groupBy("graph_id").agg(F.count_distinct("chunk").alias("n"))
+        assert {r.graph_id for r in spread.where("n > 1").collect()} >= {"circuit", "path"}
+        walks = check_walks(graph.euler_trails(e, n).collect(), edges)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    verdicts = {r.graph_id: r.verdict for r in graph.euler_classification_connected(e, n).collect()}
+    assert set(walks) == {g for g, v in verdicts.items() if v != "neither"} == {"circuit", "path", "ring"}
+    assert all(len(walks[g]) == len(edges[g]) for g in walks)
+    assert all((walks[g][0].from_node == walks[g][-1].to_node) == (verdicts[g] == "circuit") for g in walks)
+
+
 def D(x):
     return Decimal(str(x)).quantize(Decimal("0.01"))
 
